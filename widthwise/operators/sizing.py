@@ -1,0 +1,22 @@
+"""Size checks before broadcasting.
+
+A side is broadcast only after counting it against a bound; beyond the bound
+the frame is returned unchanged and the join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as it is.
+
+    The count stops early: only ``max_rows + 1`` rows are ever counted.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -70,7 +70,7 @@ def load_lines(
     obs = Observation()
     table = ws.table(name)
     write_table(typed, table, ws.table_path(name), mode=write_mode, observation=obs)
-    return LoadResult(layout.domain, name, table, rejects_table, int(obs.get["rows"]), n_rejects)
+    return LoadResult(layout.domain, name, table, rejects_table, int(obs.get.get("rows", 0)), n_rejects)
 
 
 def load_landing_folder(
@@ -95,3 +95,49 @@ def load_all_domains(
         for lay in layouts
     ]
     return spark.createDataFrame([r.as_row() for r in results], LOAD_SUMMARY_SCHEMA)
+
+
+APPEND_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType(), False),
+        T.StructField("load_order", T.IntegerType(), False),
+        T.StructField("appended_rows", T.LongType(), False),
+        T.StructField("rejected_rows", T.LongType(), False),
+        T.StructField("table_rows_after", T.LongType(), False),
+    ]
+)
+
+
+def landed_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, object]]:
+    """(path, landing time) of every file in a landing folder, in landing order.
+
+    Only file metadata is listed (one row per file); no line reaches the driver.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(landing_dir)
+        .select("path", "modificationTime")
+        .orderBy("modificationTime", "path")
+        .collect()
+    )
+    return [(r["path"], r["modificationTime"]) for r in files]
+
+
+def append_drops(spark: SparkSession, layout: Layout, landing_dir: str, ws: Workspace, table_name: str | None = None) -> DataFrame:
+    """Load the files of a landing folder one drop at a time in append mode, in landing order.
+
+    Nothing is deduplicated: re-sent and repeated lines add rows again.  Returns
+    one row per file with what its load appended and rejected, and the typed
+    table's row count afterwards.
+    """
+    name = table_name or layout.table_name
+    table = ws.table(name)
+    before = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+    rows = []
+    total = before
+    for order, (path, _) in enumerate(landed_files(spark, landing_dir), start=1):
+        res = load_lines(read_landed_text(spark, path), layout, ws, write_mode="append", table_name=name)
+        total += res.loaded_rows
+        rows.append((path.rsplit("/", 1)[-1], order, res.loaded_rows, res.rejected_rows, total))
+    return spark.createDataFrame(rows, APPEND_REPORT_SCHEMA)

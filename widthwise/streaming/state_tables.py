@@ -1,0 +1,65 @@
+"""Versioned tables for micro-batch merges.
+
+A curated table maintained by a stream is written as a new version per
+micro-batch: version ``n`` is computed from version ``n - 1`` and batch ``n``'s
+input only, and stored as partition ``v=n`` with dynamic partition overwrite.
+A retried micro-batch therefore recomputes and replaces the same version, and
+readers see the highest version.  (A Parquet table cannot be overwritten while
+it is being read, and this keeps every write a whole, repeatable step.)
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(T.StructType(list(self.schema.fields) + [T.StructField("v", T.LongType())])).parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+
+    def version(self, v: int) -> DataFrame:
+        """Rows of version ``v``; empty before the first version."""
+        df = self._all()
+        if df is None or v < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return df.filter(F.col("v") == F.lit(v)).select(*self.schema.fieldNames())
+
+    def before(self, v: int) -> DataFrame:
+        """Rows of the highest version below ``v`` (the state a retried or new batch ``v`` starts from)."""
+        df = self._all()
+        if df is None:
+            return self.spark.createDataFrame([], self.schema)
+        prev = df.filter(F.col("v") < F.lit(v)).agg(F.max("v")).first()[0]
+        return self.version(-1 if prev is None else prev)
+
+    def latest_version(self) -> int | None:
+        df = self._all()
+        if df is None:
+            return None
+        return df.agg(F.max("v")).first()[0]
+
+    def latest(self) -> DataFrame:
+        v = self.latest_version()
+        return self.version(-1 if v is None else v)
+
+    def write(self, df: DataFrame, v: int) -> None:
+        (
+            df.select(*self.schema.fieldNames())
+            .withColumn("v", F.lit(v).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("v")
+            .parquet(self.path)
+        )
