@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..domains import DOMAINS, MEMBER, MEDICAL_CLAIMS
+from ..domains import DOMAINS, LINE_TABLES, MEDICAL_CLAIMS, MEMBER
+from ..functions import duck_sql
 from ..functions.columns import name_date, required_key_blank, sender, utc_date, version_order
 from ..functions.decode import decode_columns, decode_field, raw_slice, typed_columns
 from ..layouts import DATE, DATE_SENTINEL
@@ -227,3 +228,64 @@ def member_close_changed(spark: SparkSession, lines_dir: str) -> DataFrame:
     seed = scd2_seed(latest_state(days.filter(F.col("_day") == first_day), MEMBER), first_day)
     source = latest_state(days.filter(F.col("_day") == second_day), MEMBER)
     return scd2_close_changed(seed, source, MEMBER.key, MEMBER.tracked, second_day)
+
+
+# Reference SQL (DuckDB, line tables as views) for the audits above.
+def _each_domain(template) -> str:
+    return "\nUNION ALL\n".join(template(lay) for lay in DOMAINS.values())
+
+
+RECORD_LENGTH_AUDIT_SQL = _each_domain(
+    lambda lay: f"""SELECT '{lay.domain}' AS domain, source_file, {lay.record_length} AS record_length,
+       count(*) AS lines,
+       count(*) FILTER (WHERE length(value) = {lay.record_length}) AS valid_lines,
+       count(*) FILTER (WHERE length(value) < {lay.record_length} AND length(value) > 0) AS short_lines,
+       count(*) FILTER (WHERE length(value) > {lay.record_length}) AS long_lines,
+       count(*) FILTER (WHERE length(value) = 0) AS empty_lines
+FROM {LINE_TABLES[lay.domain]} GROUP BY source_file"""
+)
+
+REJECT_QUARANTINE_ALL_SQL = _each_domain(
+    lambda lay: f"""SELECT '{lay.domain}' AS domain, source_file, value, CAST(length(value) AS INTEGER) AS raw_length
+FROM {LINE_TABLES[lay.domain]} WHERE length(value) <> {lay.record_length}"""
+)
+
+REQUIRED_KEY_CHECK_SQL = _each_domain(
+    lambda lay: f"""SELECT '{lay.domain}' AS domain, source_file, value FROM ({duck_sql.valid_lines_sql(lay)})
+WHERE rtrim({duck_sql.decode_sql(lay.field(lay.required_key))}, ' ') = ''"""
+)
+
+RESENT_RECORD_DETECTION_SQL = _each_domain(
+    lambda lay: f"""SELECT '{lay.domain}' AS domain,
+       {" || '::' || ".join(duck_sql.decode_sql(lay.field(k)) for k in lay.key)} AS record_key,
+       value, count(*) AS occurrences, count(DISTINCT source_file) AS files,
+       arg_min(source_file, (file_modification_time, source_file)) AS first_file
+FROM ({duck_sql.valid_lines_sql(lay)}) GROUP BY value HAVING count(*) >= 2"""
+)
+
+LATE_DROP_DETECTION_SQL = f"""
+WITH files AS (
+  {_each_domain(lambda lay: f"SELECT DISTINCT '{lay.domain}' AS domain, source_file, file_modification_time AS landed_at FROM {LINE_TABLES[lay.domain]}")}
+), named AS (
+  SELECT *, CAST(strptime(regexp_extract(source_file, '_([0-9]{{8}})_S[0-9]{{3}}\\.TXT$', 1), '%Y%m%d') AS DATE) AS name_date,
+         regexp_extract(source_file, '_[0-9]{{8}}_(S[0-9]{{3}})\\.TXT$', 1) AS sender
+  FROM files WHERE regexp_matches(source_file, '_[0-9]{{8}}_S[0-9]{{3}}\\.TXT$')
+)
+SELECT f.domain, f.source_file, f.name_date, f.landed_at,
+       arg_min(g.source_file, (g.name_date, g.source_file)) AS overtaken_by,
+       arg_min(g.landed_at, (g.name_date, g.source_file)) AS overtaken_landed_at
+FROM named f JOIN named g
+  ON f.domain = g.domain AND f.sender = g.sender AND g.name_date > f.name_date AND g.landed_at < f.landed_at
+GROUP BY f.domain, f.source_file, f.name_date, f.landed_at
+"""
+
+DECODE_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{lay.domain}' AS domain, '{f.name}' AS field_name, '{f.audit_kind}' AS kind,
+       count(*) AS checked_values,
+       count(*) FILTER (WHERE ({duck_sql.decode_sql(f)}) IS NULL AND {"substr(value, %d, 8) <> '99999999'" % f.start if f.kind == DATE else "TRUE"}) AS invalid_values,
+       count(*) FILTER (WHERE {"substr(value, %d, 8) = '99999999'" % f.start if f.kind == DATE else "FALSE"}) AS sentinel_values
+FROM ({duck_sql.valid_lines_sql(lay)})"""
+    for lay in DOMAINS.values()
+    for f in lay.columns
+    if f.audit_kind
+)

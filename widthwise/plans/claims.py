@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..domains import DOMAINS
+from ..functions import duck_sql
 from ..functions.columns import is_blank
 from ..operators.history import as_of_join
 from ..operators.sizing import broadcast_if_small
@@ -347,3 +349,41 @@ def pmpm_cost_by_aid_category(spark: SparkSession, lines_dir: str) -> DataFrame:
         paid_col.alias("paid"),
         F.when(member_months_col > 0, paid_col.cast("double") / member_months_col).alias("pmpm"),
     )
+
+
+# Reference SQL (DuckDB, line tables as views) for the exactly-stated reports above.
+_CLAIMS = f"claims AS ({duck_sql.latest_sql(DOMAINS['MEDICAL_CLAIMS'])})"
+_FINANCE = f"finance AS ({duck_sql.latest_sql(DOMAINS['FINANCE'])})"
+_AUTHS = f"auths AS ({duck_sql.latest_sql(DOMAINS['PRIOR_AUTH'])})"
+
+PROVIDER_PAID_BY_MONTH_SQL = f"""WITH {_CLAIMS}
+SELECT "Billing_Provider_ID", CAST(date_trunc('month', "Paid_Date") AS DATE) AS paid_month,
+       count(*) AS claims, sum("Paid_Amount") AS paid, sum("Billed_Amount") AS billed
+FROM claims WHERE "Claim_Status" = 'P' AND "Paid_Date" IS NOT NULL GROUP BY ALL"""
+
+DUPLICATE_CLAIM_DETECTION_SQL = f"""WITH {_CLAIMS},
+c AS (SELECT * FROM claims WHERE "Claim_Status" <> 'R' AND "Claim_Frequency_Code" <> '8'
+      AND rtrim("Member_ID", ' ') <> '' AND rtrim("Billing_Provider_ID", ' ') <> ''
+      AND "From_DOS" IS NOT NULL AND rtrim("Principal_Procedure_Code", ' ') <> '' AND "Billed_Amount" IS NOT NULL),
+g AS (SELECT *, count(*) OVER w AS group_size, min("Claim_ID") OVER w AS first_claim_id FROM c
+      WINDOW w AS (PARTITION BY "Member_ID", "Billing_Provider_ID", "From_DOS", "Principal_Procedure_Code", "Billed_Amount"))
+SELECT "Claim_ID", "Member_ID", "Billing_Provider_ID", "From_DOS", "Principal_Procedure_Code", "Billed_Amount", group_size, first_claim_id
+FROM g WHERE group_size >= 2"""
+
+CLAIM_PAYMENT_RECONCILIATION_SQL = f"""WITH {_CLAIMS}, {_FINANCE},
+net AS (SELECT "Claim_ID", sum("Amount") AS finance_net FROM finance
+        WHERE rtrim("Claim_ID", ' ') <> '' AND "Void_Indicator" <> 'Y' GROUP BY 1),
+j AS (SELECT coalesce(c."Claim_ID", n."Claim_ID") AS "Claim_ID", c."Claim_Status" AS st, c."Claim_ID" IS NOT NULL AS has_claim,
+             n."Claim_ID" IS NOT NULL AS has_txn, c."Paid_Amount" AS claim_paid, n.finance_net
+      FROM claims c FULL JOIN net n ON c."Claim_ID" = n."Claim_ID")
+SELECT "Claim_ID", claim_paid, CAST(finance_net AS DECIMAL(21,2)) AS finance_net,
+       CAST(coalesce(finance_net, 0) - coalesce(claim_paid, 0) AS DECIMAL(22,2)) AS difference,
+       CASE WHEN NOT has_claim THEN 'FINANCE_ONLY' WHEN NOT has_txn THEN 'CLAIM_ONLY'
+            WHEN coalesce(finance_net, 0) - coalesce(claim_paid, 0) = 0 THEN 'MATCH' ELSE 'MISMATCH' END AS status
+FROM j WHERE st = 'P' OR has_txn"""
+
+PRIOR_AUTH_UNIT_USAGE_SQL = f"""WITH {_CLAIMS}, {_AUTHS},
+use AS (SELECT "Prior_Auth_Number" AS pa, count(*) AS n, sum("Units") AS u FROM claims WHERE "Claim_Status" = 'P' GROUP BY 1)
+SELECT a."PA_ID", a."Member_ID", a."Approved_Units", coalesce(n, 0) AS claims, CAST(coalesce(u, 0) AS BIGINT) AS used_units,
+       CASE WHEN a."Approved_Units" IS NULL THEN NULL ELSE coalesce(u, 0) > a."Approved_Units" END AS over_used
+FROM auths a LEFT JOIN use ON use.pa = a."PA_ID" WHERE a."Decision_Status" IN ('A', 'M')"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..domains import DOMAINS, LATEST, LATEST_COMPOSITE, SCD2
+from ..functions import duck_sql
 from ..functions.columns import required_key_blank
 from ..layouts import Layout
 from ..operators.framing import record_length_split
@@ -180,3 +181,12 @@ def curate_drug_rebate_latest(spark: SparkSession, lines_dir: str) -> DataFrame:
 
 def curate_code_tables_latest(spark: SparkSession, lines_dir: str) -> DataFrame:
     return curate_from_dir(spark, lines_dir, "REFERENCE")
+
+
+# Reference SQL (DuckDB, line tables as views): latest state per key of each record type.
+CURATED_LATEST_SQL = {
+    d: duck_sql.latest_sql(lay) for d, lay in DOMAINS.items() if lay.rule == LATEST
+}
+CURATED_CODE_TABLES_SQL = (
+    f"SELECT *, \"Reference_Table_ID\" || '::' || \"Code_Value\" AS \"Reference_Key\" FROM ({duck_sql.latest_sql(DOMAINS['REFERENCE'])})"
+)

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..domains import DOMAINS
+from ..functions import duck_sql
 from ..functions.columns import is_blank
 from ..operators.graph import ancestors
 from .curation import curated
@@ -175,3 +177,59 @@ def code_ancestry(spark: SparkSession, lines_dir: str) -> DataFrame:
         "left_semi",
     )
     return ancestors(links, "Reference_Table_ID", "Code_Value", "Parent_Code")
+
+
+# Reference SQL (DuckDB, line tables as views) for the exactly-stated reports above.
+_FILLS = f"fills AS ({duck_sql.latest_sql(DOMAINS['PHARMACY_CLAIMS'])})"
+_AUTHS = f"auths AS ({duck_sql.latest_sql(DOMAINS['PRIOR_AUTH'])})"
+_FINANCE = f"finance AS ({duck_sql.latest_sql(DOMAINS['FINANCE'])})"
+_REBATES = f"rebates AS ({duck_sql.latest_sql(DOMAINS['DRUG_REBATE'])})"
+_COVERAGES = f"coverages AS ({duck_sql.latest_sql(DOMAINS['TPL'])})"
+
+TOP_DRUGS_BY_PAID_SQL = f"""WITH {_FILLS},
+per_code AS (SELECT "NDC_Code", count(*) AS fills, sum("Paid_Amount") AS paid FROM fills
+             WHERE "Claim_Status" = 'P' AND "Reversal_Indicator" <> 'Y' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY paid DESC NULLS LAST, "NDC_Code") AS INTEGER) AS rank, "NDC_Code", fills, paid
+FROM per_code ORDER BY rank LIMIT 20"""
+
+FISCAL_PERIOD_LEDGER_SQL = f"""WITH {_FINANCE}
+SELECT "Fiscal_Year", "Fiscal_Period", "Fund_Code", "Transaction_Type", count(*) AS transactions,
+       sum("Amount") AS net_amount, sum("Federal_Share_Amount") AS federal_share, sum("State_Share_Amount") AS state_share
+FROM finance WHERE "Void_Indicator" <> 'Y' GROUP BY ALL"""
+
+REBATE_DISPUTE_AGING_SQL = f"""WITH {_REBATES},
+r AS (SELECT *, DATE '2025-01-01' - "Payment_Due_Date" AS age FROM rebates
+      WHERE "Payment_Received_Date" IS NULL OR "Dispute_Indicator" = 'Y')
+SELECT "Labeler_Code",
+       CASE WHEN "Payment_Due_Date" IS NULL THEN 'UNKNOWN' WHEN age <= 0 THEN 'NOT_DUE' WHEN age <= 30 THEN '1-30'
+            WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE 'OVER_90' END AS bucket,
+       count(*) AS open_lines, count(*) FILTER (WHERE "Dispute_Indicator" = 'Y') AS disputed_lines,
+       CAST(sum(coalesce("Rebate_Amount_Invoiced", 0) - coalesce("Rebate_Amount_Collected", 0)) AS DECIMAL(22,2)) AS outstanding
+FROM r GROUP BY ALL"""
+
+PHARMACY_PRIOR_AUTH_MATCH_SQL = f"""WITH {_FILLS}, {_AUTHS}
+SELECT f."Rx_Claim_ID", f."Prior_Auth_Number", f."Member_ID", f."Fill_Date",
+       CASE WHEN a."PA_ID" IS NULL THEN 'NO_AUTH'
+            WHEN a."Member_ID" IS DISTINCT FROM f."Member_ID" THEN 'OTHER_MEMBER'
+            WHEN a."Decision_Status" NOT IN ('A', 'M') THEN 'NOT_APPROVED'
+            WHEN f."Fill_Date" IS NULL OR f."Fill_Date" < a."Start_Date" OR f."Fill_Date" > a."End_Date" THEN 'OUT_OF_DATES'
+            ELSE 'OK' END AS result
+FROM fills f LEFT JOIN auths a ON a."PA_ID" = f."Prior_Auth_Number"
+WHERE rtrim(f."Prior_Auth_Number", ' ') <> ''"""
+
+TPL_COVERAGE_OVERLAPS_SQL = f"""WITH {_COVERAGES},
+t AS (SELECT * FROM coverages WHERE "Effective_Date" IS NOT NULL AND ("Term_Date" IS NULL OR "Term_Date" >= "Effective_Date"))
+SELECT a."Member_ID", a."Coverage_Type", a."TPL_ID" AS tpl_id_1, b."TPL_ID" AS tpl_id_2,
+       greatest(a."Effective_Date", b."Effective_Date") AS overlap_start,
+       CASE WHEN a."Term_Date" IS NULL THEN b."Term_Date" WHEN b."Term_Date" IS NULL THEN a."Term_Date"
+            ELSE least(a."Term_Date", b."Term_Date") END AS overlap_end
+FROM t a JOIN t b ON a."Member_ID" = b."Member_ID" AND a."Coverage_Type" = b."Coverage_Type" AND a."TPL_ID" < b."TPL_ID"
+WHERE (b."Term_Date" IS NULL OR a."Effective_Date" <= b."Term_Date") AND (a."Term_Date" IS NULL OR b."Effective_Date" <= a."Term_Date")"""
+
+PHARMACY_REFILL_GAPS_SQL = f"""WITH {_FILLS},
+f AS (SELECT *, lag("Rx_Claim_ID") OVER w AS prev_id, lag("Fill_Date") OVER w AS prev_date, lag("Days_Supply") OVER w AS prev_days
+      FROM fills WHERE "Claim_Status" = 'P' AND "Reversal_Indicator" <> 'Y' AND "Fill_Date" IS NOT NULL AND "Days_Supply" IS NOT NULL
+      WINDOW w AS (PARTITION BY "Member_ID", "GCN_Sequence_Number" ORDER BY "Fill_Date", "Rx_Claim_ID"))
+SELECT "Member_ID", "GCN_Sequence_Number", "Rx_Claim_ID", prev_id AS previous_rx_claim_id, "Fill_Date",
+       CAST("Fill_Date" - (prev_date + prev_days) AS INTEGER) AS gap_days
+FROM f WHERE prev_id IS NOT NULL AND "Fill_Date" - (prev_date + prev_days) > 30"""
