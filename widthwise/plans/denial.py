@@ -30,7 +30,7 @@ OUTCOME_COLUMNS = (
     "TPL_Amount", "Adjustment_Reason_Code", "EOB_Code", "Paid_Date", "Check_EFT_Number", "Last_Update_Date",
 )
 
-CATEGORICAL = ["Claim_Type", "Place_Of_Service", "Claim_Frequency_Code", "Modifier_1", "COB_Indicator", "diag_chapter", "proc_prefix"]
+CATEGORICAL = ["Claim_Type", "Place_Of_Service", "Claim_Frequency_Code", "Modifier_1", "COB_Indicator", "diag_chapter"]
 NUMERIC = [
     "billed", "units", "receipt_lag", "service_days", "has_auth", "member_found", "member_eligible",
     "provider_found", "provider_enrolled", "diag_known", "proc_known", "proc_needs_auth", "auth_missing",
@@ -76,7 +76,6 @@ def claim_features(spark: SparkSession, lines_dir: str) -> DataFrame:
         F.col("Processed_Date").isNull().alias("_no_processed"),
         *[F.coalesce(F.col(x), F.lit("")).alias(x) for x in CATEGORICAL[:5]],
         F.substring("Principal_Diagnosis_Code", 1, 1).alias("diag_chapter"),
-        F.substring("Principal_Procedure_Code", 1, 2).alias("proc_prefix"),
         F.log1p(F.coalesce(F.col("Billed_Amount").cast("double"), F.lit(0.0))).alias("billed"),
         F.coalesce(F.col("Units").cast("double"), F.lit(0.0)).alias("units"),
         F.coalesce(F.datediff("Received_Date", "From_DOS").cast("double"), F.lit(-1.0)).alias("receipt_lag"),
@@ -101,7 +100,7 @@ def claim_denial_model(spark: SparkSession, lines_dir: str, seed: int = 7) -> Da
     score = feats.filter(F.col("scoring"))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=seed)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, maxBins=128, seed=seed)
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
     scored = model.transform(score)
     return scored.select("Claim_ID", vector_to_array("probability")[1].alias("denial_score"))
