@@ -8,7 +8,7 @@ ANSI mode, and never runs Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,8 @@ def decode_date(raw: Column) -> Column:
     """``yyyyMMdd`` to a date; the all-nines sentinel and anything not a real date give NULL.
 
     The regex guard and the round trip make the result independent of parser
-    leniency settings: only eight digits naming a real calendar day pass.
+    leniency settings: only eight digits naming a real calendar day pass, and
+    ``try_to_date`` never raises under ANSI mode.
     """
     parsed = F.try_to_date(raw, "yyyyMMdd")
     ok = raw.rlike(_EIGHT_DIGITS) & (raw != F.lit(DATE_SENTINEL))
@@ -90,8 +91,8 @@ def _apply_sign(value: Column, sign: Column | None) -> Column:
     return F.when(sign == F.lit("-"), -value).otherwise(value)
 
 
-def decode_field(field: Field, value: str | Column = "value") -> Column:
-    raw = raw_slice(field, value)
+def decode_raw(field: Field, raw: Column) -> Column:
+    """Decode a field's already-cut characters."""
     if field.kind == TEXT:
         return decode_text(raw)
     if field.kind == DIGITS:
@@ -107,6 +108,11 @@ def decode_field(field: Field, value: str | Column = "value") -> Column:
     raise ValueError(f"unknown kind {field.kind}")
 
 
+def decode_field(field: Field, value: str | Column = "value") -> Column:
+    """One field decoded straight from the line (for filters and single lookups)."""
+    return decode_raw(field, raw_slice(field, value))
+
+
 def typed_columns(layout: Layout, value: str | Column = "value") -> list[Column]:
     """One aliased decoder per non-filler field, in layout order."""
     return [decode_field(f, value).alias(f.name) for f in layout.columns]
@@ -115,3 +121,23 @@ def typed_columns(layout: Layout, value: str | Column = "value") -> list[Column]
 def decode_columns(layout: Layout, names, value: str | Column = "value") -> list[Column]:
     """Decoders for a subset of fields, aliased by name."""
     return [decode_field(layout.field(n), value).alias(n) for n in names]
+
+
+def _slice_name(field: Field) -> str:
+    return f"__raw_{field.name}"
+
+
+def decode_frame(df: DataFrame, layout: Layout, value: str | Column = "value", keep=(), names=None) -> DataFrame:
+    """Typed columns of ``layout`` (or the fields ``names``), plus ``keep`` columns, in two projections.
+
+    The first projection cuts each field's characters once; the second decodes
+    them.  Decoders read their slice several times (validity tests, then the
+    value), and Catalyst does not share subexpressions across conditional
+    branches, so cutting once keeps each character walk of the line to one per
+    field.  Both projections still fuse into one generated stage.
+    """
+    fields = [layout.field(n) for n in names] if names else list(layout.columns)
+    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
+    cut = df.select(*[raw_slice(f, value).alias(_slice_name(f)) for f in fields], *keep_cols)
+    kept = cut.columns[len(fields):]
+    return cut.select(*[decode_raw(f, F.col(_slice_name(f))).alias(f.name) for f in fields], *kept)

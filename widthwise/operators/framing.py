@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import typed_columns
+from ..functions.decode import decode_frame
 from ..layouts import Layout
 
 
@@ -26,7 +26,7 @@ def record_length_split(lines: DataFrame, record_length: int) -> tuple[DataFrame
 
 def layout_projection(lines: DataFrame, layout: Layout, keep=()) -> DataFrame:
     """Cut each line into the layout's named, decoded columns (fillers omitted), plus ``keep`` columns."""
-    return lines.select(*typed_columns(layout), *keep)
+    return decode_frame(lines, layout, keep=keep)
 
 
 def fixed_width_scan(lines: DataFrame, layout: Layout, keep=()) -> tuple[DataFrame, DataFrame]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import null_safe_differs, utc_date
-from ..functions.decode import decode_field, decode_columns, typed_columns
+from ..functions.decode import decode_columns, decode_field, decode_frame
 from ..layouts import Layout
 
 
@@ -180,7 +180,7 @@ def scd2_replay(valid_lines: DataFrame, layout: Layout, keys=None, tracked=None,
     )
     ends = F.lead(h.effective).over(runs)
     dated = versions.select("*", ends.alias(h.end))
-    return dated.select(*typed_columns(layout, "_src"), h.effective, h.end, F.col(h.end).isNull().alias(h.current))
+    return decode_frame(dated, layout, value="_src", keep=[h.effective, h.end, F.col(h.end).isNull().alias(h.current)])
 
 
 def tracked_changes_per_file(valid_lines: DataFrame, layout: Layout, keys=None, tracked=None) -> DataFrame:

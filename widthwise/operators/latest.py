@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import version_order
-from ..functions.decode import decode_columns, typed_columns
+from ..functions.decode import decode_columns, decode_frame
 from ..layouts import Layout
 
 ORDER = "_version"
@@ -33,7 +33,7 @@ def latest_lines(lines: DataFrame, layout: Layout, keys=None) -> DataFrame:
 
 def decode_latest(latest: DataFrame, layout: Layout, extra: list[Column] | tuple = ()) -> DataFrame:
     """Typed rows of the winning lines (all layout columns, in layout order)."""
-    return latest.select(*typed_columns(layout, F.col(f"{ORDER}.value")), *extra)
+    return decode_frame(latest, layout, value=F.col(f"{ORDER}.value"), keep=extra)
 
 
 def latest_state(lines: DataFrame, layout: Layout, keys=None) -> DataFrame:

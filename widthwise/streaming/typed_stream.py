@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import required_key_blank
-from ..functions.decode import typed_columns
+from ..functions.decode import decode_frame
 from ..layouts import Layout
 from .raw_ingest import raw_stream
 
@@ -67,8 +67,8 @@ def typed_batch_writer(
             good = batch.filter(valid)
             blank = required_key_blank(layout)
             write_batch_partition(good.filter(blank).select(*RAW_COLUMNS), targets.quarantine, batch_id)
-            typed = good.filter(~blank).select(
-                *typed_columns(layout), "source_file", F.current_timestamp().alias("silver_load_timestamp")
+            typed = decode_frame(
+                good.filter(~blank), layout, keep=["source_file", F.current_timestamp().alias("silver_load_timestamp")]
             )
             write_batch_partition(typed, targets.typed, batch_id)
         finally:
