@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from ..layouts import DATE, DATE_SENTINEL, DECIMAL, DIGITS, FILLER, INT, TEXT, Field, Layout
 
 _DIGITS_ONLY = "^[0-9]+$"
+# Built decoder columns per (Spark context, field or layout, value column): building one
+# costs a dozen calls into the JVM, and the same layouts are decoded again and again.
+_COLUMN_CACHE: dict = {}
 _EIGHT_DIGITS = "^[0-9]{8}$"
 
 
@@ -110,7 +113,13 @@ def decode_raw(field: Field, raw: Column) -> Column:
 
 def decode_field(field: Field, value: str | Column = "value") -> Column:
     """One field decoded straight from the line (for filters and single lookups)."""
-    return decode_raw(field, raw_slice(field, value))
+    if not isinstance(value, str):
+        return decode_raw(field, raw_slice(field, value))
+    key = _context_key() + ("field", field, value)
+    col = _COLUMN_CACHE.get(key)
+    if col is None:
+        col = _COLUMN_CACHE[key] = decode_raw(field, raw_slice(field, value))
+    return col
 
 
 def typed_columns(layout: Layout, value: str | Column = "value") -> list[Column]:
@@ -127,17 +136,38 @@ def _slice_name(field: Field) -> str:
     return f"__raw_{field.name}"
 
 
+def _context_key() -> tuple:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return (id(sc), sc.applicationId if sc else None)
+
+
+def _cached_columns(layout: Layout, fields: tuple[Field, ...], value: str) -> tuple[list[Column], list[Column]]:
+    key = _context_key() + (layout.fields, fields, value)
+    hit = _COLUMN_CACHE.get(key)
+    if hit is None:
+        cuts = [raw_slice(f, value).alias(_slice_name(f)) for f in fields]
+        decodes = [decode_raw(f, F.col(_slice_name(f))).alias(f.name) for f in fields]
+        hit = _COLUMN_CACHE[key] = (cuts, decodes)
+    return hit
+
+
 def decode_frame(df: DataFrame, layout: Layout, value: str | Column = "value", keep=(), names=None) -> DataFrame:
     """Typed columns of ``layout`` (or the fields ``names``), plus ``keep`` columns, in two projections.
 
     The first projection cuts each field's characters once; the second decodes
     them.  Decoders read their slice several times (validity tests, then the
-    value), and Catalyst does not share subexpressions across conditional
-    branches, so cutting once keeps each character walk of the line to one per
+    value), so cutting once keeps each character walk of the line to one per
     field.  Both projections still fuse into one generated stage.
     """
-    fields = [layout.field(n) for n in names] if names else list(layout.columns)
+    fields = tuple(layout.field(n) for n in names) if names else tuple(layout.columns)
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    cut = df.select(*[raw_slice(f, value).alias(_slice_name(f)) for f in fields], *keep_cols)
+    if isinstance(value, str):
+        cuts, decodes = _cached_columns(layout, fields, value)
+    else:
+        cuts = [raw_slice(f, value).alias(_slice_name(f)) for f in fields]
+        decodes = [decode_raw(f, F.col(_slice_name(f))).alias(f.name) for f in fields]
+    cut = df.select(*cuts, *keep_cols)
     kept = cut.columns[len(fields):]
-    return cut.select(*[decode_raw(f, F.col(_slice_name(f))).alias(f.name) for f in fields], *kept)
+    return cut.select(*decodes, *kept)

@@ -33,7 +33,8 @@ def latest_lines(lines: DataFrame, layout: Layout, keys=None) -> DataFrame:
 
 def decode_latest(latest: DataFrame, layout: Layout, extra: list[Column] | tuple = ()) -> DataFrame:
     """Typed rows of the winning lines (all layout columns, in layout order)."""
-    return decode_frame(latest, layout, value=F.col(f"{ORDER}.value"), keep=extra)
+    flat = latest.select(F.col(f"{ORDER}.value").alias("value"), *extra)
+    return decode_frame(flat, layout, keep=flat.columns[1:])
 
 
 def latest_state(lines: DataFrame, layout: Layout, keys=None) -> DataFrame:

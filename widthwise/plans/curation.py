@@ -13,6 +13,7 @@ quarantined with their file.  Each curated table is written once per run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,25 +126,29 @@ CURATION_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def curate_all_domains(spark: SparkSession, lines_dir: str) -> DataFrame:
+def curate_all_domains(spark: SparkSession, lines_dir: str, parallel_types: int = 9) -> DataFrame:
     """Curate every record type by its rule, writing nine curated tables; one summary row each.
 
     ``source_keys`` counts distinct keys among valid non-blank-key lines,
     ``current_rows`` the current versions (all rows for latest-state tables).
+    Record types are independent, so their jobs are submitted together.
     """
     ws = Workspace(spark)
-    summaries = []
-    for layout in DOMAINS.values():
+
+    def curate(layout: Layout) -> tuple:
         lines = read_domain_lines(spark, lines_dir, layout)
         res = curate_lines(lines, layout, ws)
         table = spark.table(res.table)
         if layout.rule == SCD2:
             counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_current")).alias("current")).first()
-            source_keys = counts["current"]
             rows, current = counts["rows"], counts["current"]
+            source_keys = table.select(*layout.key).distinct().count()
         else:
             rows = current = source_keys = table.count()
-        summaries.append((layout.domain, layout.rule, int(source_keys), int(rows), int(current), res.blank_key_lines))
+        return (layout.domain, layout.rule, int(source_keys), int(rows), int(current), res.blank_key_lines)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_types)) as pool:
+        summaries = list(pool.map(curate, DOMAINS.values()))
     return spark.createDataFrame(summaries, CURATION_SUMMARY_SCHEMA)
 
 

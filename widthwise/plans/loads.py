@@ -11,6 +11,7 @@ twice (once per output table) and never a third time to report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,7 +82,13 @@ def load_landing_folder(
 
 
 def load_all_domains(
-    spark: SparkSession, landing_root: str, ws: Workspace, domain: str = "ALL", write_mode: str = "overwrite", folders: dict | None = None
+    spark: SparkSession,
+    landing_root: str,
+    ws: Workspace,
+    domain: str = "ALL",
+    write_mode: str = "overwrite",
+    folders: dict | None = None,
+    parallel_types: int = 9,
 ) -> DataFrame:
     """Load one record type (named in any case) or ``ALL`` of them from ``<landing_root>/<folder>``.
 
@@ -90,10 +97,13 @@ def load_all_domains(
     """
     layouts = resolve(domain)
     folders = folders or {}
-    results = [
-        load_landing_folder(spark, lay, f"{landing_root.rstrip('/')}/{folders.get(lay.domain, lay.table_name)}", ws, write_mode)
-        for lay in layouts
-    ]
+
+    def load(lay: Layout) -> LoadResult:
+        return load_landing_folder(spark, lay, f"{landing_root.rstrip('/')}/{folders.get(lay.domain, lay.table_name)}", ws, write_mode)
+
+    # Record types are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(layouts)))) as pool:
+        results = list(pool.map(load, layouts))
     return spark.createDataFrame([r.as_row() for r in results], LOAD_SUMMARY_SCHEMA)
 
 
