@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..domains import DOMAINS, LINE_TABLES, MEDICAL_CLAIMS, MEMBER
 from ..functions import duck_sql
 from ..functions.columns import name_date, required_key_blank, sender, utc_date, version_order
-from ..functions.decode import decode_columns, decode_field, raw_slice, typed_columns
+from ..functions.decode import decode_columns, decode_field, decode_raw, raw_slice, typed_columns
 from ..layouts import DATE, DATE_SENTINEL
 from ..operators.framing import record_length_split
 from ..operators.history import scd2_close_changed, scd2_seed, tracked_changes_per_file
@@ -76,33 +76,49 @@ def required_key_check(spark: SparkSession, lines_dir: str) -> DataFrame:
 def decode_field_audit(spark: SparkSession, lines_dir: str) -> DataFrame:
     """Per record type and date or numeric field: values checked, undecodable, and open-date sentinels.
 
-    One aggregation per record type computes every field's counters in a single
-    pass; the counters are then turned into one row per field.
+    Each valid line is unfolded into (field, characters) rows, one group of
+    fields per decoder (dates; integers; decimals of one precision, scale and
+    sign), so every decoder is one small expression applied to many rows; the
+    counts are partial aggregates per field, and only those are shuffled.
     """
 
     def build(lines, lay):
         good = valid_lines(lines, lay)
         fields = [f for f in lay.columns if f.audit_kind]
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for i, f in enumerate(fields):
-            raw = raw_slice(f)
-            sentinel = (raw == F.lit(DATE_SENTINEL)) if f.kind == DATE else F.lit(False)
-            aggs.append(F.count_if(decode_field(f).isNull() & ~sentinel).alias(f"_bad{i}"))
-            aggs.append(F.count_if(sentinel).alias(f"_sen{i}"))
-        counted = good.agg(*aggs)
-        rows = F.array(
+        classes: dict[tuple, int] = {}
+        for f in fields:
+            classes.setdefault((f.kind, f.precision, f.scale, f.signed), len(classes))
+        reps = {i: next(f for f in fields if (f.kind, f.precision, f.scale, f.signed) == c) for c, i in classes.items()}
+        cells = F.array(
             *[
                 F.struct(
                     F.lit(f.name).alias("field_name"),
-                    F.lit(f.audit_kind).alias("kind"),
-                    F.col(f"_bad{i}").alias("invalid_values"),
-                    F.col(f"_sen{i}").alias("sentinel_values"),
+                    F.lit(classes[(f.kind, f.precision, f.scale, f.signed)]).alias("cls"),
+                    raw_slice(f).alias("raw"),
                 )
-                for i, f in enumerate(fields)
+                for f in fields
             ]
         )
-        return counted.select(F.col("_n").alias("checked_values"), F.inline(rows)).select(
-            F.lit(lay.domain).alias("domain"), "field_name", "kind", "checked_values", "invalid_values", "sentinel_values"
+        rows = good.select(F.inline(cells))
+        raw = F.col("raw")
+        undecodable = None
+        for i, rep in reps.items():
+            test = decode_raw(rep, raw).isNull() & ~((raw == F.lit(DATE_SENTINEL)) if rep.kind == DATE else F.lit(False))
+            undecodable = F.when(F.col("cls") == i, test) if undecodable is None else undecodable.when(F.col("cls") == i, test)
+        date_classes = [i for i, rep in reps.items() if rep.kind == DATE]
+        sentinel = F.col("cls").isin(date_classes) & (raw == F.lit(DATE_SENTINEL)) if date_classes else F.lit(False)
+        counted = rows.groupBy("field_name").agg(
+            F.count(F.lit(1)).alias("checked_values"),
+            F.count_if(undecodable).alias("invalid_values"),
+            F.count_if(sentinel).alias("sentinel_values"),
+        )
+        # fields of a type with no valid line still get a row, with zero counts
+        names = spark.createDataFrame([(f.name, f.audit_kind) for f in fields], "field_name string, kind string")
+        return names.join(counted, ["field_name"], "left").select(
+            F.lit(lay.domain).alias("domain"),
+            "field_name",
+            "kind",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("checked_values", "invalid_values", "sentinel_values")],
         )
 
     return per_domain(spark, lines_dir, build)
