@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from widthwise.functions.decode import decode_date, decode_decimal, decode_integer, decode_text, decode_identifier
 from widthwise.layouts import Layout, parse_spec
-from widthwise.operators.framing import fixed_width_scan, record_length_split
+from widthwise.operators.framing import fixed_width_scan
 
 CASES = [
     # (decoder, input, expected)

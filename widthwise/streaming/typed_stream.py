@@ -118,6 +118,3 @@ def read_typed(spark: SparkSession, layout: Layout, targets: TypedTargets) -> Da
             raise
         return spark.createDataFrame([], schema)
 
-
-def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
