@@ -24,6 +24,9 @@ CASES = [
     ("duplicate_claim_detection", claims.duplicate_claim_detection, claims.DUPLICATE_CLAIM_DETECTION_SQL),
     ("claim_payment_reconciliation", claims.claim_payment_reconciliation, claims.CLAIM_PAYMENT_RECONCILIATION_SQL),
     ("prior_auth_unit_usage", claims.prior_auth_unit_usage, claims.PRIOR_AUTH_UNIT_USAGE_SQL),
+    ("claim_code_validation", claims.claim_code_validation, claims.CLAIM_CODE_VALIDATION_SQL),
+    ("tpl_coordination_check", claims.tpl_coordination_check, claims.TPL_COORDINATION_CHECK_SQL),
+    ("rebate_utilization_reconciliation", pharmacy.rebate_utilization_reconciliation, pharmacy.REBATE_UTILIZATION_RECONCILIATION_SQL),
     ("top_drugs_by_paid", pharmacy.top_drugs_by_paid, pharmacy.TOP_DRUGS_BY_PAID_SQL),
     ("fiscal_period_ledger", pharmacy.fiscal_period_ledger, pharmacy.FISCAL_PERIOD_LEDGER_SQL),
     ("rebate_dispute_aging", pharmacy.rebate_dispute_aging, pharmacy.REBATE_DISPUTE_AGING_SQL),

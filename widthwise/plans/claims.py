@@ -387,3 +387,28 @@ use AS (SELECT "Prior_Auth_Number" AS pa, count(*) AS n, sum("Units") AS u FROM
 SELECT a."PA_ID", a."Member_ID", a."Approved_Units", coalesce(n, 0) AS claims, CAST(coalesce(u, 0) AS BIGINT) AS used_units,
        CASE WHEN a."Approved_Units" IS NULL THEN NULL ELSE coalesce(u, 0) > a."Approved_Units" END AS over_used
 FROM auths a LEFT JOIN use ON use.pa = a."PA_ID" WHERE a."Decision_Status" IN ('A', 'M')"""
+
+_CODES = f"codes AS ({duck_sql.latest_sql(DOMAINS['REFERENCE'])})"
+_COVERAGES = f"coverages AS ({duck_sql.latest_sql(DOMAINS['TPL'])})"
+
+CLAIM_CODE_VALIDATION_SQL = f"""WITH {_CLAIMS}, {_CODES},
+fields AS (
+  {" UNION ALL ".join(f"SELECT \"Claim_ID\", \"From_DOS\", '{f}' AS code_field, \"{f}\" AS code, '{t}' AS tbl FROM claims" for f, t in CODE_FIELDS)}
+),
+checked AS (
+  SELECT f.*, c."Code_Value" IS NOT NULL AS found, c."Effective_Date" AS eff, c."Termination_Date" AS term
+  FROM fields f LEFT JOIN codes c ON c."Reference_Table_ID" = f.tbl AND c."Code_Value" = f.code
+  WHERE rtrim(f.code, ' ') <> ''
+)
+SELECT "Claim_ID", code_field, code,
+       CASE WHEN NOT found THEN 'UNKNOWN_CODE' WHEN "From_DOS" IS NULL THEN 'NO_DATE'
+            WHEN "From_DOS" < eff OR "From_DOS" > term THEN 'NOT_EFFECTIVE' END AS status
+FROM checked
+WHERE NOT found OR "From_DOS" IS NULL OR "From_DOS" < eff OR "From_DOS" > term"""
+
+TPL_COORDINATION_CHECK_SQL = f"""WITH {_CLAIMS}, {_COVERAGES}
+SELECT c."Claim_ID", t."TPL_ID", c."Member_ID", c."From_DOS", t."Carrier_Code", c."Paid_Amount"
+FROM claims c JOIN coverages t ON t."Member_ID" = c."Member_ID"
+WHERE c."Claim_Status" = 'P' AND (c."TPL_Amount" IS NULL OR c."TPL_Amount" = 0) AND c."From_DOS" IS NOT NULL
+  AND t."Coverage_Type" = 'MD' AND t."Verification_Status" = 'V'
+  AND t."Effective_Date" <= c."From_DOS" AND (t."Term_Date" IS NULL OR c."From_DOS" <= t."Term_Date")"""

@@ -233,3 +233,15 @@ f AS (SELECT *, lag("Rx_Claim_ID") OVER w AS prev_id, lag("Fill_Date") OVER w AS
 SELECT "Member_ID", "GCN_Sequence_Number", "Rx_Claim_ID", prev_id AS previous_rx_claim_id, "Fill_Date",
        CAST("Fill_Date" - (prev_date + prev_days) AS INTEGER) AS gap_days
 FROM f WHERE prev_id IS NOT NULL AND "Fill_Date" - (prev_date + prev_days) > 30"""
+
+REBATE_UTILIZATION_RECONCILIATION_SQL = f"""WITH {_FILLS}, {_REBATES},
+used AS (SELECT "NDC_Code" AS ndc, CAST(year("Fill_Date") AS INTEGER) AS y, CAST(quarter("Fill_Date") AS INTEGER) AS q,
+                count(*) AS claim_count, sum("Quantity_Dispensed") AS claim_units
+         FROM fills WHERE "Claim_Status" = 'P' AND "Reversal_Indicator" <> 'Y' AND "Fill_Date" IS NOT NULL GROUP BY ALL),
+inv AS (SELECT "NDC_Code" AS ndc, "Rebate_Year" AS y,
+               CASE WHEN regexp_full_match("Rebate_Quarter", '[0-9]') THEN CAST("Rebate_Quarter" AS INTEGER) END AS q,
+               sum("Units_Reimbursed") AS invoiced_units, CAST(sum("Number_Of_Prescriptions") AS BIGINT) AS invoiced_prescriptions
+        FROM rebates GROUP BY ALL)
+SELECT coalesce(u.ndc, i.ndc) AS "NDC_Code", coalesce(u.y, i.y) AS year, coalesce(u.q, i.q) AS quarter,
+       u.claim_count, u.claim_units, i.invoiced_units, i.invoiced_prescriptions
+FROM used u FULL JOIN inv i ON u.ndc = i.ndc AND u.y = i.y AND u.q = i.q"""
