@@ -121,6 +121,9 @@ def test_reject_report_is_capped_but_every_reject_is_stored(spark):
     res2 = load_lines(df, lay, ws)
     assert spark.table(res2.table).count() == 3
     assert spark.table(res2.rejects_table).count() == 3000
+    from widthwise.tables import business_column_scan
+
+    assert business_column_scan(spark, res2.table).columns == ["Id", "Amount"]
 
 
 def test_layout_validation():

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..domains import DOMAINS
 from ..functions.columns import file_name
 from ..layouts import Layout
+from ..tables import create_table_if_absent
 
 RAW_SCHEMA = T.StructType(
     [
@@ -86,13 +87,40 @@ def start_raw_ingest(
     )
 
 
-def ingest_available(spark: SparkSession, landing_dirs: dict[str, str], raw_root: str, checkpoint_root: str) -> None:
+def declare_raw_table(spark: SparkSession, table: str, raw_root: str) -> None:
+    """The raw table with declared types, one partition (folder) per record type."""
+    create_table_if_absent(
+        spark,
+        table,
+        RAW_SCHEMA,
+        raw_root,
+        partition_by=("domain",),
+        comment="Landed extract lines, unchanged, with file provenance; append-only",
+        column_comments={
+            "value": "the line, terminator removed",
+            "record_length": "length of the line in characters",
+            "source_file": "name of the landed file",
+            "file_modification_time": "when the file landed",
+            "ingest_timestamp": "when the line was written here",
+            "domain": "record type",
+        },
+    )
+
+
+def ingest_available(
+    spark: SparkSession, landing_dirs: dict[str, str], raw_root: str, checkpoint_root: str, table: str | None = None
+) -> None:
     """Drain every record type's landing folder once, then stop (one checkpoint per type)."""
+    if table is not None:
+        declare_raw_table(spark, table, raw_root)
     queries = [start_raw_ingest(spark, DOMAINS[d], path, raw_root, checkpoint_root) for d, path in landing_dirs.items()]
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    if table is not None:
+        for d in landing_dirs:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (domain='{d}')")
 
 
 def read_raw(spark: SparkSession, raw_root: str, domains=None) -> DataFrame:

@@ -17,32 +17,68 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import required_key_blank
 from ..functions.decode import decode_frame
 from ..layouts import Layout
-from .raw_ingest import raw_stream
+from ..tables import create_table_if_absent
+from .raw_ingest import STORED_RAW_SCHEMA, raw_stream
 
 RAW_COLUMNS = ["value", "record_length", "source_file", "file_modification_time", "ingest_timestamp", "domain"]
 
 
 @dataclass(frozen=True)
 class TypedTargets:
-    """Folders of the typed, rejects and quarantine tables of one typed stream."""
+    """Folders (and, once declared, catalog tables) of the typed, rejects and quarantine
+    outputs of one typed stream."""
 
     typed: str
     rejects: str
     quarantine: str
+    tables: tuple[str, str, str] | None = None
 
     @classmethod
-    def under(cls, root: str) -> "TypedTargets":
+    def under(cls, root: str, namespace: str | None = None, name: str | None = None) -> "TypedTargets":
         root = root.rstrip("/")
-        return cls(f"{root}/typed", f"{root}/rejects", f"{root}/quarantine")
+        tables = None
+        if namespace and name:
+            tables = (f"{namespace}.{name}", f"{namespace}.{name}_rejects", f"{namespace}.{name}_quarantine")
+        return cls(f"{root}/typed", f"{root}/rejects", f"{root}/quarantine", tables)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this micro-batch's partition of a table (and only it)."""
+def typed_schema(layout: Layout) -> T.StructType:
+    return T.StructType(
+        list(layout.schema.fields)
+        + [
+            T.StructField("source_file", T.StringType(), True),
+            T.StructField("silver_load_timestamp", T.TimestampType(), True),
+        ]
+    )
+
+
+def declare_typed_tables(spark: SparkSession, layout: Layout, targets: TypedTargets) -> None:
+    """Create the three tables with declared types, partitioned by micro-batch id, if absent."""
+    if targets.tables is None:
+        return
+    batch = [T.StructField("batch_id", T.LongType(), True)]
+    schemas = (
+        T.StructType(list(typed_schema(layout).fields) + batch),
+        T.StructType(list(STORED_RAW_SCHEMA.fields) + [T.StructField("domain", T.StringType(), True)] + batch),
+        T.StructType(list(STORED_RAW_SCHEMA.fields) + [T.StructField("domain", T.StringType(), True)] + batch),
+    )
+    comments = (
+        f"Typed {layout.domain} rows decoded from the raw table",
+        f"{layout.domain} raw rows of the wrong record length",
+        f"{layout.domain} valid raw rows whose required key is blank",
+    )
+    for table, path, schema, comment in zip(targets.tables, (targets.typed, targets.rejects, targets.quarantine), schemas, comments):
+        create_table_if_absent(spark, table, schema, path, partition_by=("batch_id",), comment=comment)
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, table: str | None = None) -> None:
+    """Replace this micro-batch's partition of a table (and only it), then register it."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -50,6 +86,8 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+    if table is not None:
+        df.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={int(batch_id)})")
 
 
 def typed_batch_writer(
@@ -61,16 +99,17 @@ def typed_batch_writer(
         batch = batch.persist()
         try:
             valid = F.col("record_length") == F.lit(layout.record_length)
-            write_batch_partition(batch.filter(~valid).select(*RAW_COLUMNS), targets.rejects, batch_id)
+            tables = targets.tables or (None, None, None)
+            write_batch_partition(batch.filter(~valid).select(*RAW_COLUMNS), targets.rejects, batch_id, tables[1])
             if on_rejects_written is not None:
                 on_rejects_written(batch_id)
             good = batch.filter(valid)
             blank = required_key_blank(layout)
-            write_batch_partition(good.filter(blank).select(*RAW_COLUMNS), targets.quarantine, batch_id)
+            write_batch_partition(good.filter(blank).select(*RAW_COLUMNS), targets.quarantine, batch_id, tables[2])
             typed = decode_frame(
                 good.filter(~blank), layout, keep=["source_file", F.current_timestamp().alias("silver_load_timestamp")]
             )
-            write_batch_partition(typed, targets.typed, batch_id)
+            write_batch_partition(typed, targets.typed, batch_id, tables[0])
         finally:
             batch.unpersist()
 
@@ -86,6 +125,7 @@ def start_typed_stream(
     on_rejects_written: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Drain new raw rows of ``layout``'s record type into its typed targets, then stop."""
+    declare_typed_tables(spark, layout, targets)
     return (
         raw_stream(spark, raw_root, layout)
         .writeStream.foreachBatch(typed_batch_writer(layout, targets, on_rejects_written))
@@ -102,15 +142,7 @@ def run_typed_stream(spark: SparkSession, layout: Layout, raw_root: str, targets
 
 def read_typed(spark: SparkSession, layout: Layout, targets: TypedTargets) -> DataFrame:
     """The typed table without its micro-batch partition column."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        list(layout.schema.fields)
-        + [
-            T.StructField("source_file", T.StringType(), True),
-            T.StructField("silver_load_timestamp", T.TimestampType(), True),
-        ]
-    )
+    schema = typed_schema(layout)
     try:
         return spark.read.parquet(targets.typed).select(*schema.fieldNames())
     except Exception as exc:
