@@ -9,9 +9,9 @@
   history run: the latest-state table of all files so far is updated, the keys
   the file touched are compared with the current versions, and the next history
   version is written whole.
-* :func:`start_landing_volume_stream`: per-file line counts in complete mode;
-  state is one row per landed file, so late files are counted on their landing
-  day and nothing is dropped for lateness.
+* :func:`start_landing_volume_stream`: per-file line counts, final per
+  micro-batch because a file never spans two; late files count on their
+  landing day and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ def valid_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
 def start_latest_state_stream(
     spark: SparkSession, layout: Layout, landing_dir: str, state_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> tuple[StreamingQuery, VersionedTable]:
+    """Keep the latest version of every key current as files land (state: one row per key).
+
+    The state store's partition count is fixed by ``spark.sql.shuffle.partitions``
+    when the checkpoint is first used; size it for the key count, not the batch.
+    """
     lines = landed_text_stream(spark, landing_dir, max_files_per_trigger)
     keys = list(layout.key)
     latest = latest_lines(valid_keyed(lines, layout), layout, keys)
@@ -80,6 +85,7 @@ def start_history_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        new_state = None
         try:
             valid = batch.filter(F.length("value") == F.lit(layout.record_length))
             blank = required_key_blank(layout)
@@ -103,8 +109,9 @@ def start_history_stream(
                 return
             source = decode_latest(new_state.join(touched.select(*keys), keys, "left_semi"), layout)
             dims.write(scd2_merge(prev_dim, source, keys, tracked, landed), batch_id)
-            new_state.unpersist()
         finally:
+            if new_state is not None:
+                new_state.unpersist()
             batch.unpersist()
 
     q = (
@@ -129,23 +136,30 @@ VOLUME_SCHEMA = T.StructType(
 def start_landing_volume_stream(
     spark: SparkSession, layout: Layout, landing_dir: str, out_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Per landed file of one record type: its landing day, lines and valid lines (complete output)."""
+    """Per landed file of one record type: its landing day, lines and valid lines.
+
+    The file source hands every file whole to exactly one micro-batch, so each
+    micro-batch's per-file counts are final: they are aggregated as a batch job
+    and written as that micro-batch's partition (dynamic overwrite, so a retry
+    replaces them).  No state store is needed and nothing is dropped for
+    lateness; a late file simply counts on its own landing day.
+    """
     lines = landed_text_stream(spark, landing_dir)
-    per_file = lines.groupBy(utc_date("file_modification_time").alias("landing_day"), "source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.length("value") == F.lit(layout.record_length)).alias("valid_lines"),
-    )
 
-    def replace(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(out_path)
-
-    return (
-        per_file.writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def count(batch: DataFrame, batch_id: int) -> None:
+        per_file = batch.groupBy(utc_date("file_modification_time").alias("landing_day"), "source_file").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.length("value") == F.lit(layout.record_length)).alias("valid_lines"),
+        )
+        (
+            per_file.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(out_path)
+        )
+
+    return lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def landing_daily_volume(spark: SparkSession, per_file_paths: dict[str, str]) -> DataFrame:
