@@ -144,3 +144,21 @@ def test_composite_keys_are_compared_by_part(spark):
     out = curated_frame(df, lay).collect()
     assert len(out) == 3
     assert sorted(r["Reference_Key"] for r in out) == ["A::B::C", "A::B::C", "DIAG::C"]
+
+
+def test_repeated_source_keys_are_refused(spark):
+    schema = "id string, status string"
+    target = spark.createDataFrame([("1", "paid")], schema)
+    source = spark.createDataFrame([("2", "void"), ("2", "paid")], schema)
+    with pytest.raises(ValueError, match="repeated"):
+        merge_latest_state(target, source, ["id"])
+
+
+def test_blank_keys_are_refused_or_pass(spark):
+    from widthwise.functions.columns import refuse_blank_keys
+
+    ok = spark.createDataFrame([("1",), (" 2",)], "id string")
+    assert refuse_blank_keys(ok, "id") is ok
+    for bad in ([("1",), ("   ",)], [("1",), (None,)]):
+        with pytest.raises(ValueError, match="blank"):
+            refuse_blank_keys(spark.createDataFrame(bad, "id string"), "id")

@@ -65,3 +65,13 @@ def version_order(layout: Layout, value: str = "value") -> Column:
 def null_safe_differs(left: Column, right: Column) -> Column:
     """NULL equals NULL; NULL against a value is a difference."""
     return ~left.eqNullSafe(right)
+
+
+def refuse_blank_keys(df, key: str):
+    """Return ``df`` unchanged if no row has a blank or NULL ``key``; otherwise raise.
+
+    The strict counterpart of quarantining: use it where one bad row must stop a write.
+    """
+    if df.filter(is_blank(F.col(key))).limit(1).count() > 0:
+        raise ValueError(f"rows with a blank {key} cannot be written")
+    return df

@@ -42,10 +42,22 @@ def latest_state(lines: DataFrame, layout: Layout, keys=None) -> DataFrame:
     return decode_latest(latest_lines(lines, layout, keys), layout)
 
 
-def merge_latest_state(target: DataFrame, source: DataFrame, keys) -> DataFrame:
+def repeated_keys(df: DataFrame, keys) -> DataFrame:
+    """Keys that occur on more than one row."""
+    keys = list(keys)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+
+
+def merge_latest_state(target: DataFrame, source: DataFrame, keys, require_unique: bool = True) -> DataFrame:
     """Upsert: a matched key takes the source row whole (NULLs included), new keys are
-    inserted, keys absent from the source are kept.  Keys compare with ``=``."""
+    inserted, keys absent from the source are kept.  Keys compare with ``=``.
+
+    A source holding a key twice has no defined winner: it is refused (reduce it
+    first with :func:`latest_state`, which orders versions).
+    """
     keys = list(keys)
+    if require_unique and repeated_keys(source, keys).limit(1).count() > 0:
+        raise ValueError(f"source holds repeated keys {keys}; pick one version per key before merging")
     kept = target.join(source.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(source)
 
