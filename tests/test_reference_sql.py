@@ -2,7 +2,7 @@
 
 import pytest
 
-from widthwise.plans import audits, claims, curation, pharmacy
+from widthwise.plans import audits, claims, curation, members, pharmacy
 
 from compare import assert_same_rows, data_dir, duck_connection
 
@@ -14,6 +14,17 @@ CASES = [
     ("curate_tpl_latest", curation.curate_tpl_latest, curation.CURATED_LATEST_SQL["TPL"]),
     ("curate_drug_rebate_latest", curation.curate_drug_rebate_latest, curation.CURATED_LATEST_SQL["DRUG_REBATE"]),
     ("curate_code_tables_latest", curation.curate_code_tables_latest, curation.CURATED_CODE_TABLES_SQL),
+    ("curate_member_history", curation.curate_member_history, curation.CURATED_HISTORY_SQL["MEMBER"]),
+    ("curate_provider_history", curation.curate_provider_history, curation.CURATED_HISTORY_SQL["PROVIDER"]),
+    ("member_snapshot_as_of", members.member_snapshot_as_of, members.MEMBER_SNAPSHOT_AS_OF_SQL),
+    ("member_months_by_aid_category", members.member_months_by_aid_category, members.MEMBER_MONTHS_BY_AID_CATEGORY_SQL),
+    ("pcp_panel_load", members.pcp_panel_load, members.PCP_PANEL_LOAD_SQL),
+    ("claims_member_as_of", claims.claims_member_as_of, claims.CLAIMS_MEMBER_AS_OF_SQL),
+    ("claims_provider_as_of", claims.claims_provider_as_of, claims.CLAIMS_PROVIDER_AS_OF_SQL),
+    ("claims_eligibility_check", claims.claims_eligibility_check, claims.CLAIMS_ELIGIBILITY_CHECK_SQL),
+    ("claims_provider_enrollment_check", claims.claims_provider_enrollment_check, claims.CLAIMS_PROVIDER_ENROLLMENT_CHECK_SQL),
+    ("member_utilization_summary", claims.member_utilization_summary, claims.MEMBER_UTILIZATION_SUMMARY_SQL),
+    ("pmpm_cost_by_aid_category", claims.pmpm_cost_by_aid_category, claims.PMPM_COST_BY_AID_CATEGORY_SQL),
     ("record_length_audit", audits.record_length_audit, audits.RECORD_LENGTH_AUDIT_SQL),
     ("reject_quarantine_all", audits.reject_quarantine_all, audits.REJECT_QUARANTINE_ALL_SQL),
     ("required_key_check", audits.required_key_check, audits.REQUIRED_KEY_CHECK_SQL),

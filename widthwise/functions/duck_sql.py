@@ -69,3 +69,35 @@ FROM (
     ORDER BY file_modification_time DESC, {lud} DESC NULLS LAST, source_file DESC, value DESC) AS rn
   FROM ({keyed_lines_sql(layout)})
 ) WHERE rn = 1"""
+
+
+def history_sql(layout: Layout) -> str:
+    """Type-2 history by brute force: for every landed file that holds a key, the key's
+    latest line among all files landed up to it (a join, not a running window), then a
+    version wherever a tracked column differs from the previous run's source."""
+    key = decode_sql(layout.field(layout.key[0]))
+    lud = decode_sql(layout.field("Last_Update_Date"))
+    names = ", ".join(f'"{f.name}"' for f in layout.columns)
+    changed = " OR ".join(f'"{t}" IS DISTINCT FROM lag("{t}") OVER w' for t in layout.tracked)
+    return f"""
+WITH lines AS (
+  SELECT {key} AS k, {lud} AS lud, file_modification_time AS fmt, source_file AS src, value FROM ({keyed_lines_sql(layout)})
+), runs AS (
+  SELECT DISTINCT k, fmt, src FROM lines
+), sourced AS (
+  SELECT r.k, r.fmt AS run_fmt, r.src AS run_src, l.value,
+         row_number() OVER (PARTITION BY r.k, r.fmt, r.src
+                            ORDER BY l.fmt DESC, l.lud DESC NULLS LAST, l.src DESC, l.value DESC) AS rn
+  FROM runs r JOIN lines l ON l.k = r.k AND (l.fmt < r.fmt OR (l.fmt = r.fmt AND l.src <= r.src))
+), typed AS (
+  SELECT k, run_fmt, run_src, {typed_select(layout)} FROM sourced WHERE rn = 1
+), flagged AS (
+  SELECT *, row_number() OVER w AS run_no, ({changed}) AS changed FROM typed
+  WINDOW w AS (PARTITION BY k ORDER BY run_fmt, run_src)
+), versions AS (
+  SELECT *, CAST(timezone('UTC', run_fmt) AS DATE) AS effective_date FROM flagged WHERE run_no = 1 OR changed
+)
+SELECT {names}, effective_date,
+       lead(effective_date) OVER (PARTITION BY k ORDER BY run_fmt, run_src) AS end_date,
+       lead(effective_date) OVER (PARTITION BY k ORDER BY run_fmt, run_src) IS NULL AS is_current
+FROM versions"""

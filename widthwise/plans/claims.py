@@ -412,3 +412,65 @@ FROM claims c JOIN coverages t ON t."Member_ID" = c."Member_ID"
 WHERE c."Claim_Status" = 'P' AND (c."TPL_Amount" IS NULL OR c."TPL_Amount" = 0) AND c."From_DOS" IS NOT NULL
   AND t."Coverage_Type" = 'MD' AND t."Verification_Status" = 'V'
   AND t."Effective_Date" <= c."From_DOS" AND (t."Term_Date" IS NULL OR c."From_DOS" <= t."Term_Date")"""
+
+_MEMBER_HISTORY = f"hist AS ({duck_sql.history_sql(DOMAINS['MEMBER'])})"
+_PROVIDER_HISTORY = f"phist AS ({duck_sql.history_sql(DOMAINS['PROVIDER'])})"
+_FILLS = f"fills AS ({duck_sql.latest_sql(DOMAINS['PHARMACY_CLAIMS'])})"
+
+CLAIMS_MEMBER_AS_OF_SQL = f"""WITH {_CLAIMS}, {_MEMBER_HISTORY}
+SELECT c."Claim_ID", c."Member_ID", c."From_DOS", h."Aid_Category", h."Eligibility_Status", h."MCO_Plan_ID",
+       h."PCP_Provider_ID", h."County_Code", h.effective_date AS member_effective_date
+FROM claims c LEFT JOIN hist h ON h."Member_ID" = c."Member_ID" AND h.effective_date <= c."From_DOS"
+  AND (h.end_date IS NULL OR c."From_DOS" < h.end_date)"""
+
+CLAIMS_PROVIDER_AS_OF_SQL = f"""WITH {_CLAIMS}, {_PROVIDER_HISTORY}
+SELECT c."Claim_ID", c."Billing_Provider_ID", c."From_DOS", h."Provider_Name", h."Specialty_Code_1", h."Status",
+       h."Group_Affiliation_ID", h.effective_date AS provider_effective_date
+FROM claims c LEFT JOIN phist h ON h."Provider_ID" = c."Billing_Provider_ID" AND h.effective_date <= c."From_DOS"
+  AND (h.end_date IS NULL OR c."From_DOS" < h.end_date)"""
+
+CLAIMS_ELIGIBILITY_CHECK_SQL = f"""WITH {_CLAIMS}, {_MEMBER_HISTORY},
+cur AS (SELECT "Member_ID", "Eligibility_Start", "Eligibility_End" FROM hist WHERE is_current)
+SELECT c."Claim_ID", c."Member_ID", c."From_DOS",
+       CASE WHEN m."Member_ID" IS NULL THEN 'NO_MEMBER'
+            WHEN c."From_DOS" IS NULL OR m."Eligibility_Start" IS NULL THEN 'UNKNOWN'
+            WHEN m."Eligibility_Start" <= c."From_DOS" AND (m."Eligibility_End" IS NULL OR c."From_DOS" <= m."Eligibility_End") THEN 'ELIGIBLE'
+            ELSE 'NOT_ELIGIBLE' END AS eligibility_result
+FROM claims c LEFT JOIN cur m ON m."Member_ID" = c."Member_ID\""""
+
+CLAIMS_PROVIDER_ENROLLMENT_CHECK_SQL = f"""WITH {_CLAIMS}, {_PROVIDER_HISTORY},
+cur AS (SELECT "Provider_ID", "Enrollment_Date", "Termination_Date" FROM phist WHERE is_current)
+SELECT c."Claim_ID", c."Billing_Provider_ID", c."From_DOS",
+       CASE WHEN p."Provider_ID" IS NULL THEN 'NO_PROVIDER'
+            WHEN c."From_DOS" IS NULL OR p."Enrollment_Date" IS NULL THEN 'UNKNOWN'
+            WHEN p."Enrollment_Date" <= c."From_DOS" AND (p."Termination_Date" IS NULL OR c."From_DOS" <= p."Termination_Date") THEN 'ENROLLED'
+            ELSE 'NOT_ENROLLED' END AS enrollment_result
+FROM claims c LEFT JOIN cur p ON p."Provider_ID" = c."Billing_Provider_ID\""""
+
+MEMBER_UTILIZATION_SUMMARY_SQL = f"""WITH {_CLAIMS}, {_MEMBER_HISTORY}, {_FILLS}, {_AUTHS},
+med AS (SELECT "Member_ID", count(*) AS n, sum("Paid_Amount") AS paid FROM claims WHERE "Claim_Status" = 'P' GROUP BY 1),
+rx AS (SELECT "Member_ID", count(*) AS n, sum("Paid_Amount") AS paid FROM fills
+       WHERE "Claim_Status" = 'P' AND "Reversal_Indicator" <> 'Y' GROUP BY 1),
+pa AS (SELECT "Member_ID", count(*) AS n FROM auths GROUP BY 1)
+SELECT h."Member_ID", h."Aid_Category", coalesce(med.n, 0) AS medical_claims,
+       CAST(coalesce(med.paid, 0) AS DECIMAL(21,2)) AS medical_paid, coalesce(rx.n, 0) AS rx_fills,
+       CAST(coalesce(rx.paid, 0) AS DECIMAL(19,2)) AS rx_paid, coalesce(pa.n, 0) AS authorizations
+FROM hist h LEFT JOIN med ON med."Member_ID" = h."Member_ID" LEFT JOIN rx ON rx."Member_ID" = h."Member_ID"
+LEFT JOIN pa ON pa."Member_ID" = h."Member_ID"
+WHERE h.is_current"""
+
+PMPM_COST_BY_AID_CATEGORY_SQL = f"""WITH {_CLAIMS}, {_MEMBER_HISTORY},
+months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2024-02-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+mm AS (SELECT month, "Aid_Category", count(DISTINCT "Member_ID") AS member_months
+       FROM months JOIN hist ON effective_date <= month AND (end_date IS NULL OR month < end_date)
+       WHERE "Eligibility_Status" = 'A' GROUP BY ALL),
+paid AS (SELECT CAST(date_trunc('month', c."From_DOS") AS DATE) AS month, h."Aid_Category", sum(c."Paid_Amount") AS paid
+         FROM claims c JOIN hist h ON h."Member_ID" = c."Member_ID" AND h.effective_date <= c."From_DOS"
+           AND (h.end_date IS NULL OR c."From_DOS" < h.end_date)
+         WHERE c."Claim_Status" = 'P' AND c."From_DOS" IS NOT NULL
+           AND date_trunc('month', c."From_DOS") BETWEEN DATE '2024-02-01' AND DATE '2024-12-01'
+         GROUP BY ALL)
+SELECT coalesce(mm.month, paid.month) AS month, coalesce(mm."Aid_Category", paid."Aid_Category") AS "Aid_Category",
+       coalesce(mm.member_months, 0) AS member_months, CAST(coalesce(paid.paid, 0) AS DECIMAL(21,2)) AS paid,
+       CASE WHEN coalesce(mm.member_months, 0) > 0 THEN CAST(coalesce(paid.paid, 0) AS DOUBLE) / mm.member_months END AS pmpm
+FROM mm FULL JOIN paid ON mm.month = paid.month AND mm."Aid_Category" = paid."Aid_Category\""""

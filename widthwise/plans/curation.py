@@ -195,3 +195,4 @@ CURATED_LATEST_SQL = {
 CURATED_CODE_TABLES_SQL = (
     f"SELECT *, \"Reference_Table_ID\" || '::' || \"Code_Value\" AS \"Reference_Key\" FROM ({duck_sql.latest_sql(DOMAINS['REFERENCE'])})"
 )
+CURATED_HISTORY_SQL = {d: duck_sql.history_sql(lay) for d, lay in DOMAINS.items() if lay.rule == SCD2}

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..domains import MEMBER
+from ..domains import MEMBER, PROVIDER
+from ..functions import duck_sql
 from ..operators.graph import connected_components, follow_links
 from ..operators.history import valid_on
 from .curation import curated, current_rows
@@ -108,3 +109,27 @@ def pcp_panel_load(spark: SparkSession, lines_dir: str) -> DataFrame:
         cap,
         F.when(cap.isNull(), F.lit(None).cast("boolean")).otherwise((cap > 0) & (F.col("members") > cap)).alias("over_capacity"),
     )
+
+
+# Reference SQL (DuckDB, line tables as views) for the history-based reports above.
+_MEMBER_HISTORY = f"hist AS ({duck_sql.history_sql(MEMBER)})"
+_PROVIDER_HISTORY = f"phist AS ({duck_sql.history_sql(PROVIDER)})"
+_MEMBER_COLUMNS = ", ".join(f'"{c}"' for c in MEMBER.column_names)
+
+MEMBER_SNAPSHOT_AS_OF_SQL = f"""WITH {_MEMBER_HISTORY}
+SELECT {_MEMBER_COLUMNS}, effective_date FROM hist
+WHERE effective_date <= DATE '2024-07-15' AND (end_date IS NULL OR DATE '2024-07-15' < end_date)"""
+
+MEMBER_MONTHS_BY_AID_CATEGORY_SQL = f"""WITH {_MEMBER_HISTORY},
+months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2024-02-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m))
+SELECT month, "Aid_Category", count(DISTINCT "Member_ID") AS members
+FROM months JOIN hist ON effective_date <= month AND (end_date IS NULL OR month < end_date)
+WHERE "Eligibility_Status" = 'A' GROUP BY ALL"""
+
+PCP_PANEL_LOAD_SQL = f"""WITH {_MEMBER_HISTORY}, {_PROVIDER_HISTORY},
+m AS (SELECT "PCP_Provider_ID", count(*) AS members FROM hist
+      WHERE is_current AND "Eligibility_Status" = 'A' AND rtrim("PCP_Provider_ID", ' ') <> '' GROUP BY 1),
+p AS (SELECT "Provider_ID", "Panel_Capacity" FROM phist WHERE is_current)
+SELECT m."PCP_Provider_ID", m.members, p."Provider_ID" IS NOT NULL AS known_provider, p."Panel_Capacity",
+       CASE WHEN p."Panel_Capacity" IS NULL THEN NULL ELSE p."Panel_Capacity" > 0 AND m.members > p."Panel_Capacity" END AS over_capacity
+FROM m LEFT JOIN p ON p."Provider_ID" = m."PCP_Provider_ID\""""
