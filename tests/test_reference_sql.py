@@ -25,6 +25,17 @@ CASES = [
     ("claims_provider_enrollment_check", claims.claims_provider_enrollment_check, claims.CLAIMS_PROVIDER_ENROLLMENT_CHECK_SQL),
     ("member_utilization_summary", claims.member_utilization_summary, claims.MEMBER_UTILIZATION_SUMMARY_SQL),
     ("pmpm_cost_by_aid_category", claims.pmpm_cost_by_aid_category, claims.PMPM_COST_BY_AID_CATEGORY_SQL),
+    ("curate_all_domains", curation.curate_all_domains, curation.CURATE_ALL_DOMAINS_SQL),
+    ("member_history_seed", audits.member_history_seed, audits.MEMBER_HISTORY_SEED_SQL),
+    ("member_close_changed", audits.member_close_changed, audits.MEMBER_CLOSE_CHANGED_SQL),
+    ("member_tracked_changes", audits.member_tracked_changes, audits.MEMBER_TRACKED_CHANGES_SQL),
+    ("claim_version_history", audits.claim_version_history, audits.CLAIM_VERSION_HISTORY_SQL),
+    ("billed_amount_outliers", claims.billed_amount_outliers, claims.BILLED_AMOUNT_OUTLIERS_SQL),
+    ("approx_members_per_provider", claims.approx_members_per_provider, claims.APPROX_MEMBERS_PER_PROVIDER_SQL),
+    ("frequent_utilizers_approx", claims.frequent_utilizers_approx, claims.FREQUENT_UTILIZERS_APPROX_SQL),
+    ("code_ancestry", pharmacy.code_ancestry, pharmacy.CODE_ANCESTRY_SQL),
+    ("provider_group_rollup", members.provider_group_rollup, members.PROVIDER_GROUP_ROLLUP_SQL),
+    ("member_identity_clusters", members.member_identity_clusters, members.MEMBER_IDENTITY_CLUSTERS_SQL),
     ("record_length_audit", audits.record_length_audit, audits.RECORD_LENGTH_AUDIT_SQL),
     ("reject_quarantine_all", audits.reject_quarantine_all, audits.REJECT_QUARANTINE_ALL_SQL),
     ("required_key_check", audits.required_key_check, audits.REQUIRED_KEY_CHECK_SQL),

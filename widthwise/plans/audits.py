@@ -305,3 +305,78 @@ FROM ({duck_sql.valid_lines_sql(lay)})"""
     for f in lay.columns
     if f.audit_kind
 )
+
+
+def _member_lines_sql() -> str:
+    key = duck_sql.decode_sql(MEMBER.field("Member_ID"))
+    lud = duck_sql.decode_sql(MEMBER.field("Last_Update_Date"))
+    return (
+        f"SELECT {key} AS k, {lud} AS lud, file_modification_time AS fmt, source_file AS src, value, "
+        f"CAST(timezone('UTC', file_modification_time) AS DATE) AS day FROM ({duck_sql.keyed_lines_sql(MEMBER)})"
+    )
+
+
+def _member_latest_on(day_sql: str) -> str:
+    return f"""SELECT {duck_sql.typed_select(MEMBER)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY fmt DESC, lud DESC NULLS LAST, src DESC, value DESC) AS rn
+  FROM ({_member_lines_sql()}) WHERE day = ({day_sql})) WHERE rn = 1"""
+
+
+_FIRST_DAY = f"SELECT min(day) FROM ({_member_lines_sql()})"
+_SECOND_DAY = f"SELECT min(day) FROM ({_member_lines_sql()}) WHERE day > ({_FIRST_DAY})"
+_MEMBER_NAMES = ", ".join(f'"{c}"' for c in MEMBER.column_names)
+
+MEMBER_HISTORY_SEED_SQL = f"""SELECT {_MEMBER_NAMES}, ({_FIRST_DAY}) AS effective_date, CAST(NULL AS DATE) AS end_date, TRUE AS is_current
+FROM ({_member_latest_on(_FIRST_DAY)})"""
+
+MEMBER_CLOSE_CHANGED_SQL = f"""WITH seed AS ({MEMBER_HISTORY_SEED_SQL}), src AS ({_member_latest_on(_SECOND_DAY)}),
+marked AS (
+  SELECT seed.*, src."Member_ID" IS NOT NULL AND ({" OR ".join(f'seed."{t}" IS DISTINCT FROM src."{t}"' for t in MEMBER.tracked)}) AS changed
+  FROM seed LEFT JOIN src ON src."Member_ID" = seed."Member_ID"
+)
+SELECT {", ".join(f'"{c}"' for c in MEMBER.column_names)}, effective_date,
+       CASE WHEN changed THEN ({_SECOND_DAY}) ELSE end_date END AS end_date, NOT changed AS is_current
+FROM marked"""
+
+MEMBER_TRACKED_CHANGES_SQL = f"""WITH lines AS ({_member_lines_sql()}),
+files AS (SELECT DISTINCT k, fmt, src FROM lines),
+cur AS (
+  SELECT f.k, f.fmt, f.src, l.value, row_number() OVER (PARTITION BY f.k, f.fmt, f.src ORDER BY l.lud DESC NULLS LAST, l.value DESC) AS rn
+  FROM files f JOIN lines l ON l.k = f.k AND l.fmt = f.fmt AND l.src = f.src
+),
+prev AS (
+  SELECT f.k, f.fmt, f.src, l.value,
+         row_number() OVER (PARTITION BY f.k, f.fmt, f.src ORDER BY l.fmt DESC, l.lud DESC NULLS LAST, l.src DESC, l.value DESC) AS rn
+  FROM files f JOIN lines l ON l.k = f.k AND (l.fmt < f.fmt OR (l.fmt = f.fmt AND l.src < f.src))
+),
+pairs AS (
+  SELECT c.src AS source_file, c.k AS "Member_ID",
+         list_filter([{", ".join(f"CASE WHEN ({duck_sql.decode_sql(MEMBER.field(t), 'c.value')}) IS DISTINCT FROM ({duck_sql.decode_sql(MEMBER.field(t), 'p.value')}) THEN '{t}' END" for t in [f.name for f in MEMBER.columns if f.name in MEMBER.tracked])}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM cur c JOIN prev p ON p.k = c.k AND p.fmt = c.fmt AND p.src = c.src
+  WHERE c.rn = 1 AND p.rn = 1
+)
+SELECT * FROM pairs WHERE len(changed_columns) > 0"""
+
+
+def _claim_version_history_sql() -> str:
+    lay = MEDICAL_CLAIMS
+    lud = duck_sql.decode_sql(lay.field("Last_Update_Date"))
+    struct = "{" + ", ".join(f"'{f.name}': \"{f.name}\"" for f in lay.columns) + "}"
+    return f"""WITH typed AS (
+  SELECT {duck_sql.typed_select(lay)}, {lud} AS lud, file_modification_time AS fmt, source_file AS src, value
+  FROM ({duck_sql.keyed_lines_sql(lay)})
+), keyed AS (SELECT *, CAST(to_json({struct}) AS VARCHAR) AS vk FROM typed),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "Claim_ID", vk ORDER BY fmt, lud NULLS FIRST, src, value) AS rn_first,
+            row_number() OVER (PARTITION BY "Claim_ID" ORDER BY fmt DESC, lud DESC NULLS LAST, src DESC, value DESC) AS rn_latest
+  FROM keyed
+), latest AS (SELECT "Claim_ID", vk FROM ranked WHERE rn_latest = 1),
+firsts AS (SELECT * FROM ranked WHERE rn_first = 1)
+SELECT f."Claim_ID",
+       CAST(row_number() OVER (PARTITION BY f."Claim_ID" ORDER BY f.fmt, f.lud NULLS FIRST, f.src, f.value) AS INTEGER) AS version_number,
+       f.src AS first_source_file, f."Claim_Frequency_Code", f."Claim_Status", f."Paid_Amount", f."Last_Update_Date",
+       l.vk IS NOT NULL AS is_latest
+FROM firsts f LEFT JOIN latest l ON l."Claim_ID" = f."Claim_ID" AND l.vk = f.vk"""
+
+
+CLAIM_VERSION_HISTORY_SQL = _claim_version_history_sql()

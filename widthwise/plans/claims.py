@@ -474,3 +474,19 @@ SELECT coalesce(mm.month, paid.month) AS month, coalesce(mm."Aid_Category", paid
        coalesce(mm.member_months, 0) AS member_months, CAST(coalesce(paid.paid, 0) AS DECIMAL(21,2)) AS paid,
        CASE WHEN coalesce(mm.member_months, 0) > 0 THEN CAST(coalesce(paid.paid, 0) AS DOUBLE) / mm.member_months END AS pmpm
 FROM mm FULL JOIN paid ON mm.month = paid.month AND mm."Aid_Category" = paid."Aid_Category\""""
+
+BILLED_AMOUNT_OUTLIERS_SQL = f"""WITH {_CLAIMS},
+c AS (SELECT * FROM claims WHERE "Billed_Amount" IS NOT NULL AND rtrim("Principal_Procedure_Code", ' ') <> ''),
+med AS (SELECT "Principal_Procedure_Code" AS code, median(CAST("Billed_Amount" AS DOUBLE)) AS m, count(*) AS n FROM c GROUP BY 1)
+SELECT c."Claim_ID", c."Principal_Procedure_Code", c."Billed_Amount", med.m AS median_billed,
+       CAST(c."Billed_Amount" AS DOUBLE) / med.m AS ratio
+FROM c JOIN med ON med.code = c."Principal_Procedure_Code"
+WHERE med.n >= 20 AND med.m > 0 AND CAST(c."Billed_Amount" AS DOUBLE) > 3 * med.m"""
+
+APPROX_MEMBERS_PER_PROVIDER_SQL = f"""WITH {_CLAIMS}
+SELECT "Billing_Provider_ID", count(DISTINCT "Member_ID") AS approx_members, count(*) AS claims
+FROM claims WHERE rtrim("Member_ID", ' ') <> '' GROUP BY 1"""
+
+FREQUENT_UTILIZERS_APPROX_SQL = f"""WITH {_CLAIMS}
+SELECT "Member_ID", count(*) AS approx_claims FROM claims WHERE rtrim("Member_ID", ' ') <> ''
+GROUP BY 1 ORDER BY approx_claims DESC, "Member_ID" LIMIT 100"""

@@ -196,3 +196,25 @@ CURATED_CODE_TABLES_SQL = (
     f"SELECT *, \"Reference_Table_ID\" || '::' || \"Code_Value\" AS \"Reference_Key\" FROM ({duck_sql.latest_sql(DOMAINS['REFERENCE'])})"
 )
 CURATED_HISTORY_SQL = {d: duck_sql.history_sql(lay) for d, lay in DOMAINS.items() if lay.rule == SCD2}
+
+
+def _curate_all_sql() -> str:
+    parts = []
+    for d, lay in DOMAINS.items():
+        keys = ", ".join(duck_sql.decode_sql(lay.field(k)) for k in lay.key)
+        blank = f"rtrim({duck_sql.decode_sql(lay.field(lay.required_key))}, ' ') = ''"
+        if lay.rule == SCD2:
+            rows = f"(SELECT count(*) FROM ({duck_sql.history_sql(lay)}))"
+            current = f"(SELECT count(*) FILTER (WHERE is_current) FROM ({duck_sql.history_sql(lay)}))"
+        else:
+            rows = current = f"(SELECT count(DISTINCT ({keys})) FROM ({duck_sql.keyed_lines_sql(lay)}))"
+        parts.append(
+            f"""SELECT '{d}' AS domain, '{lay.rule}' AS rule,
+       (SELECT count(DISTINCT ({keys})) FROM ({duck_sql.keyed_lines_sql(lay)})) AS source_keys,
+       {rows} AS curated_rows, {current} AS current_rows,
+       (SELECT count(*) FROM ({duck_sql.valid_lines_sql(lay)}) WHERE {blank}) AS blank_key_lines"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CURATE_ALL_DOMAINS_SQL = _curate_all_sql()

@@ -133,3 +133,30 @@ p AS (SELECT "Provider_ID", "Panel_Capacity" FROM phist WHERE is_current)
 SELECT m."PCP_Provider_ID", m.members, p."Provider_ID" IS NOT NULL AS known_provider, p."Panel_Capacity",
        CASE WHEN p."Panel_Capacity" IS NULL THEN NULL ELSE p."Panel_Capacity" > 0 AND m.members > p."Panel_Capacity" END AS over_capacity
 FROM m LEFT JOIN p ON p."Provider_ID" = m."PCP_Provider_ID\""""
+
+PROVIDER_GROUP_ROLLUP_SQL = f"""WITH RECURSIVE {_PROVIDER_HISTORY},
+cur AS (SELECT "Provider_ID" AS id, "Group_Affiliation_ID" AS g FROM phist WHERE is_current),
+links AS (SELECT a.id AS node, a.g AS parent FROM cur a JOIN cur b ON b.id = a.g WHERE rtrim(a.g, ' ') <> '' AND a.g <> a.id),
+walk AS (
+  SELECT node AS start, parent AS cur, 1 AS steps, [node, parent] AS path FROM links
+  UNION ALL
+  SELECT w.start, l.parent, w.steps + 1, list_append(w.path, l.parent)
+  FROM walk w JOIN links l ON l.node = w.cur WHERE NOT list_contains(w.path, l.parent)
+),
+ends AS (SELECT w.*, l.parent AS nxt FROM walk w LEFT JOIN links l ON l.node = w.cur)
+SELECT start AS "Provider_ID",
+       CASE WHEN nxt IS NULL THEN cur ELSE list_min(list_slice(path, list_position(path, nxt), len(path))) END AS top_group_id,
+       CAST(CASE WHEN nxt IS NULL THEN steps ELSE steps + 1 END AS INTEGER) AS chain_length,
+       nxt IS NOT NULL AS cycle
+FROM ends WHERE nxt IS NULL OR list_contains(path, nxt)"""
+
+MEMBER_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {_MEMBER_HISTORY},
+cur AS (SELECT "Member_ID", "SSN", "Medicaid_ID" FROM hist WHERE is_current),
+edges AS (
+  SELECT "Member_ID" AS m, 'S:' || "SSN" AS a FROM cur WHERE trim("SSN") <> '' AND NOT regexp_full_match("SSN", '0+')
+  UNION SELECT "Member_ID", 'M:' || "Medicaid_ID" FROM cur WHERE trim("Medicaid_ID") <> ''
+),
+pairs AS (SELECT DISTINCT e1.m AS a, e2.m AS b FROM edges e1 JOIN edges e2 ON e1.a = e2.a),
+reach(m, r) AS (SELECT a, b FROM pairs UNION SELECT reach.m, pairs.b FROM reach JOIN pairs ON pairs.a = reach.r),
+comp AS (SELECT m, min(r) AS cluster_id, count(DISTINCT r) AS cluster_size FROM reach GROUP BY m)
+SELECT m AS "Member_ID", cluster_id, cluster_size FROM comp WHERE cluster_size >= 2"""

@@ -245,3 +245,17 @@ inv AS (SELECT "NDC_Code" AS ndc, "Rebate_Year" AS y,
 SELECT coalesce(u.ndc, i.ndc) AS "NDC_Code", coalesce(u.y, i.y) AS year, coalesce(u.q, i.q) AS quarter,
        u.claim_count, u.claim_units, i.invoiced_units, i.invoiced_prescriptions
 FROM used u FULL JOIN inv i ON u.ndc = i.ndc AND u.y = i.y AND u.q = i.q"""
+
+CODE_ANCESTRY_SQL = f"""WITH RECURSIVE codes AS ({duck_sql.latest_sql(DOMAINS['REFERENCE'])}),
+links AS (
+  SELECT c."Reference_Table_ID" AS t, c."Code_Value" AS c, c."Parent_Code" AS p
+  FROM codes c JOIN codes q ON q."Reference_Table_ID" = c."Reference_Table_ID" AND q."Code_Value" = c."Parent_Code"
+  WHERE rtrim(c."Parent_Code", ' ') <> '' AND c."Parent_Code" <> c."Code_Value"
+),
+walk AS (
+  SELECT t, c AS start, p AS cur, 1 AS depth, [c, p] AS path FROM links
+  UNION ALL
+  SELECT w.t, w.start, l.p, w.depth + 1, list_append(w.path, l.p)
+  FROM walk w JOIN links l ON l.t = w.t AND l.c = w.cur WHERE NOT list_contains(w.path, l.p)
+)
+SELECT t AS "Reference_Table_ID", start AS "Code_Value", cur AS ancestor_code, CAST(depth AS INTEGER) AS depth FROM walk"""
