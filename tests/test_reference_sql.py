@@ -36,6 +36,8 @@ CASES = [
     ("code_ancestry", pharmacy.code_ancestry, pharmacy.CODE_ANCESTRY_SQL),
     ("provider_group_rollup", members.provider_group_rollup, members.PROVIDER_GROUP_ROLLUP_SQL),
     ("member_identity_clusters", members.member_identity_clusters, members.MEMBER_IDENTITY_CLUSTERS_SQL),
+    ("claim_lag_percentiles", claims.claim_lag_percentiles, claims.CLAIM_LAG_PERCENTILES_SQL),
+    ("pa_decision_turnaround", pharmacy.pa_decision_turnaround, pharmacy.PA_DECISION_TURNAROUND_SQL),
     ("record_length_audit", audits.record_length_audit, audits.RECORD_LENGTH_AUDIT_SQL),
     ("reject_quarantine_all", audits.reject_quarantine_all, audits.REJECT_QUARANTINE_ALL_SQL),
     ("required_key_check", audits.required_key_check, audits.REQUIRED_KEY_CHECK_SQL),

@@ -35,21 +35,40 @@ def provider_paid_by_month(spark: SparkSession, lines_dir: str) -> DataFrame:
     )
 
 
-def claim_lag_percentiles(spark: SparkSession, lines_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile of days from service to receipt, per claim type.
+def exact_percentiles_by(df: DataFrame, group, value: str, percents) -> DataFrame:
+    """Exact percentiles per group: for p in ``percents``, the smallest value L such that at
+    least p percent of the group's values are <= L.
 
-    ``percentile_approx`` is a mergeable sketch: each task summarizes its rows and
-    the summaries are merged, with rank error at most 1/``accuracy``.
+    Rows are reduced to (group, value, count) first, so the per-group running
+    sum runs over distinct values (days, here), never over rows; the result is
+    exact and as cheap to distribute as a sketch.
     """
+    group = [group] if isinstance(group, str) else list(group)
+    counted = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group).orderBy(value)
+    ranked = counted.select(
+        *group,
+        value,
+        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum("_c").over(Window.partitionBy(*group)).alias("_n"),
+    )
+    return ranked.groupBy(*group).agg(
+        *[F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(f"_p{p}") for p in percents]
+    )
+
+
+def claim_lag_percentiles(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of days from service to receipt, per claim type (exact)."""
     c = claims(spark, lines_dir).filter(F.col("From_DOS").isNotNull() & F.col("Received_Date").isNotNull())
-    lag = F.datediff("Received_Date", "From_DOS")
-    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
-    return c.groupBy("Claim_Type").agg(F.count(F.lit(1)).alias("claims"), q.alias("_q")).select(
+    lags = c.select("Claim_Type", F.datediff("Received_Date", "From_DOS").alias("lag"))
+    counts = lags.groupBy("Claim_Type").agg(F.count(F.lit(1)).alias("claims"))
+    pct = exact_percentiles_by(lags, "Claim_Type", "lag", (50, 90, 99))
+    return counts.join(pct, "Claim_Type").select(
         "Claim_Type",
         "claims",
-        F.col("_q")[0].cast("double").alias("p50"),
-        F.col("_q")[1].cast("double").alias("p90"),
-        F.col("_q")[2].cast("double").alias("p99"),
+        F.col("_p50").cast("double").alias("p50"),
+        F.col("_p90").cast("double").alias("p90"),
+        F.col("_p99").cast("double").alias("p99"),
     )
 
 
@@ -490,3 +509,14 @@ FROM claims WHERE rtrim("Member_ID", ' ') <> '' GROUP BY 1"""
 FREQUENT_UTILIZERS_APPROX_SQL = f"""WITH {_CLAIMS}
 SELECT "Member_ID", count(*) AS approx_claims FROM claims WHERE rtrim("Member_ID", ' ') <> ''
 GROUP BY 1 ORDER BY approx_claims DESC, "Member_ID" LIMIT 100"""
+
+CLAIM_LAG_PERCENTILES_SQL = f"""WITH {_CLAIMS},
+lags AS (SELECT "Claim_Type", "Received_Date" - "From_DOS" AS lag FROM claims
+         WHERE "From_DOS" IS NOT NULL AND "Received_Date" IS NOT NULL),
+ranked AS (SELECT "Claim_Type", lag, row_number() OVER (PARTITION BY "Claim_Type" ORDER BY lag) AS pos,
+                  count(*) OVER (PARTITION BY "Claim_Type") AS n FROM lags)
+SELECT "Claim_Type", max(n) AS claims,
+       CAST(min(lag) FILTER (WHERE pos * 100 >= n * 50) AS DOUBLE) AS p50,
+       CAST(min(lag) FILTER (WHERE pos * 100 >= n * 90) AS DOUBLE) AS p90,
+       CAST(min(lag) FILTER (WHERE pos * 100 >= n * 99) AS DOUBLE) AS p99
+FROM ranked GROUP BY 1"""

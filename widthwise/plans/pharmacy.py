@@ -156,15 +156,16 @@ def tpl_coverage_overlaps(spark: SparkSession, lines_dir: str) -> DataFrame:
     )
 
 
-def pa_decision_turnaround(spark: SparkSession, lines_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Authorization decision turnaround per urgency and service type: count, mean, 90th percentile."""
+def pa_decision_turnaround(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Authorization decision turnaround per urgency and service type: count, mean, exact 90th percentile."""
+    from .claims import exact_percentiles_by
+
     pa = curated(spark, lines_dir, "PRIOR_AUTH").filter(F.col("Requested_Date").isNotNull() & F.col("Decision_Date").isNotNull())
-    days = F.datediff("Decision_Date", "Requested_Date")
-    return pa.groupBy("Urgency_Indicator", "Service_Type").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg(days).alias("mean_days"),
-        F.percentile_approx(days, 0.9, accuracy).cast("double").alias("p90_days"),
-    )
+    days = pa.select("Urgency_Indicator", "Service_Type", F.datediff("Decision_Date", "Requested_Date").alias("days"))
+    keys = ["Urgency_Indicator", "Service_Type"]
+    stats = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"), F.avg("days").alias("mean_days"))
+    p90 = exact_percentiles_by(days, keys, "days", (90,))
+    return stats.join(p90, keys).select(*keys, "requests", "mean_days", F.col("_p90").cast("double").alias("p90_days"))
 
 
 def code_ancestry(spark: SparkSession, lines_dir: str) -> DataFrame:
@@ -259,3 +260,12 @@ walk AS (
   FROM walk w JOIN links l ON l.t = w.t AND l.c = w.cur WHERE NOT list_contains(w.path, l.p)
 )
 SELECT t AS "Reference_Table_ID", start AS "Code_Value", cur AS ancestor_code, CAST(depth AS INTEGER) AS depth FROM walk"""
+
+PA_DECISION_TURNAROUND_SQL = f"""WITH {_AUTHS},
+d AS (SELECT "Urgency_Indicator", "Service_Type", "Decision_Date" - "Requested_Date" AS days FROM auths
+      WHERE "Requested_Date" IS NOT NULL AND "Decision_Date" IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY "Urgency_Indicator", "Service_Type") AS n FROM d
+           WINDOW w AS (PARTITION BY "Urgency_Indicator", "Service_Type" ORDER BY days))
+SELECT "Urgency_Indicator", "Service_Type", max(n) AS requests, avg(days) AS mean_days,
+       CAST(min(days) FILTER (WHERE pos * 100 >= n * 90) AS DOUBLE) AS p90_days
+FROM ranked GROUP BY 1, 2"""
