@@ -3,8 +3,8 @@
 * :func:`start_latest_state_stream`: a streaming aggregation keyed by the
   record key keeps, in Spark's state store, the order struct of each key's
   latest line (one row of state per key).  Each micro-batch emits the keys it
-  changed (update mode); ``foreachBatch`` merges them into the versioned curated
-  table, keeping per key the later version, so re-applying a batch is harmless.
+  changed (update mode) and appends them as its own partition; readers keep
+  per key the latest version, so re-applying a batch is harmless.
 * :func:`start_history_stream`: one landed file per micro-batch is one type-2
   history run: the latest-state table of all files so far is updated, the keys
   the file touched are compared with the current versions, and the next history
@@ -43,33 +43,43 @@ def valid_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def start_latest_state_stream(
     spark: SparkSession, layout: Layout, landing_dir: str, state_path: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> tuple[StreamingQuery, VersionedTable]:
+) -> StreamingQuery:
     """Keep the latest version of every key current as files land (state: one row per key).
 
-    The state store's partition count is fixed by ``spark.sql.shuffle.partitions``
-    when the checkpoint is first used; size it for the key count, not the batch.
+    Each micro-batch emits only the keys whose latest version changed, already
+    carrying their running maximum from the state store; they are written as
+    that micro-batch's partition (a retry replaces it), so a write costs the
+    batch, not the table.  Readers reduce all partitions to the latest row per
+    key (:func:`latest_state_table`).  The state store's partition count is fixed
+    by ``spark.sql.shuffle.partitions`` when the checkpoint is first used.
     """
     lines = landed_text_stream(spark, landing_dir, max_files_per_trigger)
     keys = list(layout.key)
     latest = latest_lines(valid_keyed(lines, layout), layout, keys)
-    table = VersionedTable(spark, state_path, _order_type(layout, lines))
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        table.write(merge_by_order(table.before(batch_id), updates, keys), batch_id)
+    def append_updates(updates: DataFrame, batch_id: int) -> None:
+        (
+            updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(state_path)
+        )
 
-    q = (
+    return (
         latest.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(append_updates)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    return q, table
 
 
-def latest_state_table(table: VersionedTable, layout: Layout) -> DataFrame:
-    """Typed rows of the latest merged version."""
-    return decode_latest(table.latest(), layout)
+def latest_state_table(spark: SparkSession, state_path: str, layout: Layout) -> DataFrame:
+    """Typed rows of every key's latest version across all merged micro-batches."""
+    keys = list(layout.key)
+    updates = spark.read.parquet(state_path).drop("batch_id")
+    return decode_latest(updates.groupBy(*keys).agg(F.max(ORDER).alias(ORDER)), layout)
 
 
 def start_history_stream(
