@@ -108,12 +108,21 @@ def declare_raw_table(spark: SparkSession, table: str, raw_root: str) -> None:
 
 
 def ingest_available(
-    spark: SparkSession, landing_dirs: dict[str, str], raw_root: str, checkpoint_root: str, table: str | None = None
+    spark: SparkSession,
+    landing_dirs: dict[str, str],
+    raw_root: str,
+    checkpoint_root: str,
+    table: str | None = None,
+    layouts: dict[str, Layout] | None = None,
 ) -> None:
-    """Drain every record type's landing folder once, then stop (one checkpoint per type)."""
+    """Drain every record type's landing folder once, then stop (one checkpoint per type).
+
+    Record types are looked up in ``layouts`` (default: the nine known types).
+    """
+    layouts = layouts or DOMAINS
     if table is not None:
         declare_raw_table(spark, table, raw_root)
-    queries = [start_raw_ingest(spark, DOMAINS[d], path, raw_root, checkpoint_root) for d, path in landing_dirs.items()]
+    queries = [start_raw_ingest(spark, layouts[d], path, raw_root, checkpoint_root) for d, path in landing_dirs.items()]
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -123,11 +132,12 @@ def ingest_available(
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (domain='{d}')")
 
 
-def read_raw(spark: SparkSession, raw_root: str, domains=None) -> DataFrame:
+def read_raw(spark: SparkSession, raw_root: str, domains=None, layouts: dict[str, Layout] | None = None) -> DataFrame:
     """The raw table: every record type's committed lines (per the file sink logs), with ``domain``."""
+    layouts = layouts or DOMAINS
     frames = []
-    for d in domains or DOMAINS:
-        path = domain_dir(raw_root, DOMAINS[d])
+    for d in domains or layouts:
+        path = domain_dir(raw_root, layouts[d])
         try:
             df = spark.read.schema(STORED_RAW_SCHEMA).parquet(path)
         except Exception as exc:  # the folder exists only once its stream has committed a batch
