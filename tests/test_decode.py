@@ -145,3 +145,20 @@ def test_decoding_is_one_projection_without_shuffle_or_python(spark):
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_tables_widen_for_new_columns_and_refuse_changed_types(spark):
+    from widthwise.tables import Workspace, write_table
+
+    ws = Workspace(spark)
+    table, path = ws.table("widen"), ws.table_path("widen")
+    write_table(spark.createDataFrame([("a", 1)], "k string, n int"), table, path, mode="overwrite")
+    write_table(spark.createDataFrame([("b", 2, "x")], "k string, n int, extra string"), table, path, mode="append")
+    rows = {tuple(r) for r in spark.table(table).collect()}
+    assert spark.table(table).columns == ["k", "n", "extra"]
+    assert rows == {("a", 1, None), ("b", 2, "x")}
+    with pytest.raises(TypeError, match="cannot become"):
+        write_table(spark.createDataFrame([("c", "3")], "k string, n string"), table, path, mode="append")
+    # rows arrive aligned by name, whatever their column order
+    write_table(spark.createDataFrame([("z", "d", 4)], "extra string, k string, n int"), table, path, mode="append")
+    assert ("d", 4, "z") in {tuple(r) for r in spark.table(table).collect()}
