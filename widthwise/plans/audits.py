@@ -180,10 +180,15 @@ def resent_record_detection(spark: SparkSession, lines_dir: str) -> DataFrame:
             key = F.concat_ws("::", *decode_columns(lay, lay.key))
         else:
             key = decode_field(lay.field(lay.key[0]))
-        grouped = good.groupBy("value").agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("source_file").alias("files"),
-            F.min(F.struct("file_modification_time", "source_file")).getField("source_file").alias("first_file"),
+        # per (line, file) first, so a line repeated inside one file collapses map-side;
+        # then per line: occurrences, distinct files and the earliest file, without a distinct aggregate
+        per_file = good.groupBy("value", "source_file").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("file_modification_time").alias("_landed")
+        )
+        grouped = per_file.groupBy("value").agg(
+            F.sum("_n").alias("occurrences"),
+            F.count(F.lit(1)).alias("files"),
+            F.min(F.struct("_landed", "source_file")).getField("source_file").alias("first_file"),
         )
         return grouped.filter(F.col("occurrences") >= 2).select(
             F.lit(lay.domain).alias("domain"), key.alias("record_key"), "value", "occurrences", "files", "first_file"

@@ -47,9 +47,8 @@ def member_months(hist: DataFrame, months: DataFrame) -> DataFrame:
         "Aid_Category",
         F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))).otherwise(F.array())).alias("month"),
     )
-    return covered.join(months, "month", "left_semi").groupBy("month", "Aid_Category").agg(
-        F.count_distinct("Member_ID").alias("members")
-    )
+    distinct = covered.join(months, "month", "left_semi").select("month", "Aid_Category", "Member_ID").distinct()
+    return distinct.groupBy("month", "Aid_Category").agg(F.count(F.lit(1)).alias("members"))
 
 
 def member_months_by_aid_category(spark: SparkSession, lines_dir: str) -> DataFrame:
