@@ -6,9 +6,8 @@
   changed (update mode) and appends them as its own partition; readers keep
   per key the latest version, so re-applying a batch is harmless.
 * :func:`start_history_stream`: one landed file per micro-batch is one type-2
-  history run: the latest-state table of all files so far is updated, the keys
-  the file touched are compared with the current versions, and the next history
-  version is written whole.
+  history run: the keys the file touched are compared with their current
+  versions, and only the versions the run opens are appended.
 * :func:`start_landing_volume_stream`: per-file line counts, final per
   micro-batch because a file never spans two; late files count on their
   landing day and nothing is dropped for lateness.
@@ -16,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import required_key_blank, utc_date, version_order
 from ..functions.decode import decode_columns
 from ..layouts import Layout
-from ..operators.history import history_schema, scd2_merge
+from ..operators.history import any_tracked_differs
 from ..operators.latest import ORDER, decode_latest, latest_lines, merge_by_order
 from .raw_ingest import landed_text_stream
-from .state_tables import VersionedTable
 
 
 def _order_type(layout: Layout, lines: DataFrame) -> T.StructType:
@@ -82,55 +80,87 @@ def latest_state_table(spark: SparkSession, state_path: str, layout: Layout) ->
     return decode_latest(updates.groupBy(*keys).agg(F.max(ORDER).alias(ORDER)), layout)
 
 
-def start_history_stream(
-    spark: SparkSession, layout: Layout, landing_dir: str, root: str, checkpoint: str
-) -> tuple[StreamingQuery, VersionedTable]:
-    """One landed file per micro-batch, applied as one type-2 history run."""
+def _batch_partitions(path: str, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """All micro-batch partitions written so far under ``path`` (empty before the first)."""
+    try:
+        return spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
+        raise
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str, root: str, checkpoint: str) -> StreamingQuery:
+    """One landed file per micro-batch, applied as one type-2 history run.
+
+    Both tables are append-only, one partition per micro-batch:
+
+    * ``latest``: the keys the file touched, with their latest line over all
+      files so far (earlier partitions hold the rest);
+    * ``versions``: the versions the run opened (new keys, and keys whose
+      tracked columns changed), with their ``effective_date``.
+
+    A run reads only earlier partitions, for the keys it touches, so a retry
+    recomputes and replaces exactly its own partition.  The end of a version is
+    the start of the key's next one, derived when reading (:func:`history_table`).
+    """
     keys = list(layout.key)
     tracked = list(layout.tracked)
     lines = landed_text_stream(spark, landing_dir, max_files_per_trigger=1)
-    state = VersionedTable(spark, f"{root}/latest", _order_type(layout, lines))
-    dims = VersionedTable(spark, f"{root}/history", history_schema(layout.schema))
-    quarantine = f"{root}/blank_keys"
+    order_schema = _order_type(layout, lines)
+    version_schema = T.StructType(list(layout.schema.fields) + [T.StructField("effective_date", T.DateType())])
+    latest_path, versions_path, quarantine = f"{root}/latest", f"{root}/versions", f"{root}/blank_keys"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_state = None
         try:
             valid = batch.filter(F.length("value") == F.lit(layout.record_length))
             blank = required_key_blank(layout)
-            (
-                valid.filter(blank)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(quarantine)
-            )
-            keyed = valid.filter(~blank)
+            _write_batch(valid.filter(blank), quarantine, batch_id)
             landed = batch.agg(F.min(utc_date("file_modification_time"))).first()[0]
-            prev_state = state.before(batch_id)
-            touched = latest_lines(keyed, layout, keys)
-            new_state = merge_by_order(prev_state, touched, keys).persist()
-            state.write(new_state, batch_id)
-            prev_dim = dims.before(batch_id)
             if landed is None:
-                dims.write(prev_dim, batch_id)
                 return
-            source = decode_latest(new_state.join(touched.select(*keys), keys, "left_semi"), layout)
-            dims.write(scd2_merge(prev_dim, source, keys, tracked, landed), batch_id)
+            touched = latest_lines(valid.filter(~blank), layout, keys)
+            earlier = _batch_partitions(latest_path, spark, order_schema).filter(F.col("batch_id") < batch_id).drop("batch_id")
+            so_far = merge_by_order(earlier.join(touched.select(*keys), keys, "left_semi"), touched, keys)
+            _write_batch(so_far, latest_path, batch_id)
+            source = decode_latest(so_far, layout)
+            versions = _batch_partitions(versions_path, spark, version_schema).filter(F.col("batch_id") < batch_id)
+            current = (
+                versions.join(touched.select(*keys), keys, "left_semi")
+                .withColumn("_last", F.max("batch_id").over(Window.partitionBy(*keys)))
+                .filter(F.col("batch_id") == F.col("_last"))
+                .select(*keys, *[F.col(t).alias(f"_c_{t}") for t in tracked], F.lit(True).alias("_known"))
+            )
+            compared = source.join(current, keys, "left")
+            opens = F.col("_known").isNull() | any_tracked_differs(lambda t: F.col(t), lambda t: F.col(f"_c_{t}"), tracked)
+            opened = compared.filter(opens).select(*layout.column_names, F.lit(landed).cast("date").alias("effective_date"))
+            _write_batch(opened, versions_path, batch_id)
         finally:
-            if new_state is not None:
-                new_state.unpersist()
             batch.unpersist()
 
-    q = (
-        lines.writeStream.foreachBatch(run)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    return lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def history_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
+    """The type-2 history: every opened version, ended where its key's next version starts."""
+    keys = list(layout.key)
+    version_schema = T.StructType(list(layout.schema.fields) + [T.StructField("effective_date", T.DateType())])
+    versions = _batch_partitions(f"{root}/versions", spark, version_schema)
+    nxt = F.lead("effective_date").over(Window.partitionBy(*keys).orderBy("batch_id"))
+    return versions.select(*layout.column_names, "effective_date", nxt.alias("end_date")).withColumn(
+        "is_current", F.col("end_date").isNull()
     )
-    return q, dims
 
 
 VOLUME_SCHEMA = T.StructType(
