@@ -32,17 +32,34 @@ def top_drugs_by_paid(spark: SparkSession, lines_dir: str, top: int = 20) -> Dat
 
 
 def pharmacy_refill_gaps(spark: SparkSession, lines_dir: str, max_gap_days: int = 30) -> DataFrame:
-    """Refills of the same drug product by a member arriving long after the prior supply ran out."""
-    fills = paid_fills(spark, lines_dir).filter(F.col("Fill_Date").isNotNull() & F.col("Days_Supply").isNotNull())
-    w = Window.partitionBy("Member_ID", "GCN_Sequence_Number").orderBy("Fill_Date", "Rx_Claim_ID")
-    prev_end = F.date_add(F.lag("Fill_Date").over(w), F.lag("Days_Supply").over(w))
-    gaps = fills.select(
-        "Member_ID",
-        "GCN_Sequence_Number",
+    """Refills of the same drug product by a member arriving long after the prior supply ran out.
+
+    Each (member, drug product) group is split by month of fill, so no window
+    holds more than a month of one group's fills: the previous fill is found
+    within the month, and a month's first fill takes the last fill of the
+    group's previous month (one row per month, found by a window over months).
+    """
+    group = ["Member_ID", "GCN_Sequence_Number"]
+    fills = (
+        paid_fills(spark, lines_dir)
+        .filter(F.col("Fill_Date").isNotNull() & F.col("Days_Supply").isNotNull())
+        .select(*group, "Rx_Claim_ID", "Fill_Date", "Days_Supply", F.trunc("Fill_Date", "month").alias("_month"))
+    )
+    fill = F.struct("Fill_Date", "Rx_Claim_ID", "Days_Supply")
+    in_month = Window.partitionBy(*group, "_month").orderBy("Fill_Date", "Rx_Claim_ID")
+    with_prev = fills.withColumn("_prev", F.lag(fill).over(in_month))
+    tails = fills.groupBy(*group, "_month").agg(F.max(fill).alias("_tail"))
+    carried = tails.select(
+        *group, "_month", F.lag("_tail").over(Window.partitionBy(*group).orderBy("_month")).alias("_carried")
+    )
+    joined = with_prev.join(carried, [*group, "_month"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    gaps = joined.select(
+        *group,
         "Rx_Claim_ID",
-        F.lag("Rx_Claim_ID").over(w).alias("previous_rx_claim_id"),
+        prev.getField("Rx_Claim_ID").alias("previous_rx_claim_id"),
         "Fill_Date",
-        F.datediff("Fill_Date", prev_end).alias("gap_days"),
+        F.datediff("Fill_Date", F.date_add(prev.getField("Fill_Date"), prev.getField("Days_Supply"))).alias("gap_days"),
     )
     return gaps.filter(F.col("gap_days") > max_gap_days)
 
