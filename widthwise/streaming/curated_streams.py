@@ -40,29 +40,34 @@ def valid_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def start_latest_state_stream(
-    spark: SparkSession, layout: Layout, landing_dir: str, state_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    layout: Layout,
+    landing_dir: str,
+    state_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest version of every key current as files land (state: one row per key).
 
     Each micro-batch emits only the keys whose latest version changed, already
     carrying their running maximum from the state store; they are written as
     that micro-batch's partition (a retry replaces it), so a write costs the
-    batch, not the table.  Readers reduce all partitions to the latest row per
-    key (:func:`latest_state_table`).  The state store's partition count is fixed
-    by ``spark.sql.shuffle.partitions`` when the checkpoint is first used.
+    batch, not the table.  Readers reduce to the latest row per key
+    (:func:`latest_state_table`).  With ``compact_every=k``, every k-th
+    micro-batch also writes a snapshot of the reduced state, so readers scan
+    the newest snapshot and only the partitions after it.  The state store's
+    partition count is fixed by ``spark.sql.shuffle.partitions`` when the
+    checkpoint is first used.
     """
     lines = landed_text_stream(spark, landing_dir, max_files_per_trigger)
     keys = list(layout.key)
     latest = latest_lines(valid_keyed(lines, layout), layout, keys)
 
     def append_updates(updates: DataFrame, batch_id: int) -> None:
-        (
-            updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(state_path)
-        )
+        _write_batch(updates, state_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest_state(spark, state_path, layout, upto=batch_id)
 
     return (
         latest.writeStream.outputMode("update")
@@ -73,11 +78,47 @@ def start_latest_state_stream(
     )
 
 
+def _snapshots(spark: SparkSession, state_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{state_path.rstrip('/')}_snapshots")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def _reduced_state(spark: SparkSession, state_path: str, layout: Layout, upto: int | None = None) -> DataFrame:
+    """Latest order struct per key over the newest snapshot and the partitions after it."""
+    keys = list(layout.key)
+    updates = spark.read.parquet(state_path)
+    if upto is not None:
+        updates = updates.filter(F.col("batch_id") <= upto)
+    snaps = _snapshots(spark, state_path)
+    if snaps is not None:
+        usable = snaps if upto is None else snaps.filter(F.col("upto") <= upto)
+        newest = usable.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            base = usable.filter(F.col("upto") == newest).drop("upto")
+            updates = base.unionByName(updates.filter(F.col("batch_id") > newest).drop("batch_id"))
+            return updates.groupBy(*keys).agg(F.max(ORDER).alias(ORDER))
+    return updates.drop("batch_id").groupBy(*keys).agg(F.max(ORDER).alias(ORDER))
+
+
+def compact_latest_state(spark: SparkSession, state_path: str, layout: Layout, upto: int) -> None:
+    """Write the reduced state over micro-batches up to ``upto`` as a snapshot (rewriting it is harmless)."""
+    (
+        _reduced_state(spark, state_path, layout, upto)
+        .withColumn("upto", F.lit(upto).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(f"{state_path.rstrip('/')}_snapshots")
+    )
+
+
 def latest_state_table(spark: SparkSession, state_path: str, layout: Layout) -> DataFrame:
     """Typed rows of every key's latest version across all merged micro-batches."""
-    keys = list(layout.key)
-    updates = spark.read.parquet(state_path).drop("batch_id")
-    return decode_latest(updates.groupBy(*keys).agg(F.max(ORDER).alias(ORDER)), layout)
+    return decode_latest(_reduced_state(spark, state_path, layout), layout)
 
 
 def _batch_partitions(path: str, spark: SparkSession, schema: T.StructType) -> DataFrame:
