@@ -69,3 +69,36 @@ def test_typed_stream_survives_a_stop_between_writes(spark, tmp_path):
     typed_stream.run_typed_stream(spark, TOY, raw_root, targets, typed_ckpt)
     assert _counts(spark, targets) == (5, 2)
     assert raw_ingest.read_raw(spark, raw_root, layouts={"TOY": TOY}).count() == 7
+
+
+def test_latest_state_stream_with_snapshots_equals_batch(spark, tmp_path):
+    from widthwise.operators.latest import latest_state
+    from widthwise.sources.landing import read_landed_text
+    from widthwise.streaming import curated_streams
+
+    # made-up record type with an update date, so later versions can be told apart
+    lay = Layout("TOY2", 12, parse_spec("K:4:t Last_Update_Date:8:D"), key=("K",), required_key="K")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    now = time.time()
+    drops = [
+        ["K1  20240101", "K2  20240101", "    20240101"],
+        ["K1  20240201", "K3  20240105"],
+        ["K2  20231231", "K4  20240301", "BAD"],
+        ["K1  20240115", "K5  99999999"],
+        ["K3  20240110"],
+    ]
+    for i, lines in enumerate(drops):
+        _land(landing, f"d{i}.txt", lines, now - 100 + i)
+    ws = Workspace(spark)
+    state = ws.path("state")
+    q = curated_streams.start_latest_state_stream(
+        spark, lay, str(landing), state, ws.path("ckpt"), max_files_per_trigger=1, compact_every=2
+    )
+    q.awaitTermination()
+    got = {tuple(r) for r in curated_streams.latest_state_table(spark, state, lay).collect()}
+    lines = read_landed_text(spark, str(landing))
+    keyed = lines.filter("length(value) = 12 AND trim(substring(value, 1, 4)) <> ''")
+    want = {tuple(r) for r in latest_state(keyed, lay).collect()}
+    assert got == want
+    assert len(got) == 5
