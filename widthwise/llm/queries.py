@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, quality, simhash
+from . import bpe, language, licenses, mixing, privacy, quality, shards, simhash, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,11 +21,48 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.simhash_groups(_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; ``held_out`` marks the rest."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.identify_languages(docs, docs.filter(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.quality_report(_table(spark, folder, "documents"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archive packages that it was written to."""
+    return warc.archive_round_trip(_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    return privacy.privacy_report(_table(spark, folder, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, probability and draw of every document in a mixture with tempered sources, languages and topics."""
+    return mixing.mixing_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more, as link counts and groups."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), least=0.98)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, with their coverage and place."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text they decode to."""
     return bpe.tokenize_documents(_table(spark, folder, "documents")).select(
@@ -34,3 +71,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = shards.shard_documents(_table(spark, folder, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
