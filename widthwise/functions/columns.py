@@ -52,11 +52,13 @@ def version_order(layout: Layout, value: str = "value") -> Column:
     Landing time of the file first, then the decoded ``Last_Update_Date`` (NULL
     lowest), then the file path, then the line itself, so every tie is broken
     deterministically.  Struct comparison in Spark orders fields left to right
-    with NULL lowest.
+    with NULL lowest.  A layout without that date is ordered by the rest.
     """
+    has_date = "Last_Update_Date" in layout.column_names
+    updated = decode_field(layout.field("Last_Update_Date"), value) if has_date else F.lit(None).cast("date")
     return F.struct(
         F.col("file_modification_time").alias("fmt"),
-        decode_field(layout.field("Last_Update_Date"), value).alias("lud"),
+        updated.alias("lud"),
         F.col("source_file").alias("src"),
         F.col(value).alias("value"),
     )

@@ -185,32 +185,42 @@ def validate(layout: Layout) -> None:
             raise ValueError(f"{layout.domain}: key or tracked column {k} is not a field")
 
 
+def _kind_of(field: dict) -> tuple[str, int, int]:
+    """Field kind, precision and scale that a catalog field's column type asks for."""
+    if field.get("is_filler"):
+        return FILLER, 0, 0
+    if field["kind"] == "X":
+        return TEXT, 0, 0
+    column = T.DataType.fromDDL(field["spark_type"])
+    if isinstance(column, T.DecimalType):
+        return DECIMAL, column.precision, column.scale
+    kinds = {T.StringType(): DIGITS, T.DateType(): DATE, T.IntegerType(): INT}
+    if column not in kinds:
+        raise ValueError(f"{field['name']}: a numeric field cannot become {column.simpleString()}")
+    return kinds[column], 0, 0
+
+
 def from_catalog_entry(domain: str, entry: dict) -> Layout:
-    """Build a layout from a JSON catalog entry ``{file, record_length, fields: [...]}``.
+    """Build a layout from a JSON catalog entry ``{file, record_length, fields: [...], key: [...], tracked: [...]}``.
 
-    Each field holds ``name, start, length, kind ('X' or '9'), signed, spark_type, is_filler``.
+    Each field holds ``name, start, length, kind ('X' or '9'), signed, spark_type,
+    is_filler``.  ``key`` and ``tracked`` are optional; curation needs a key, and keeps
+    a history if there are tracked columns, or the latest state if not.
     """
-    fields = []
-    for f in entry["fields"]:
-        if f.get("is_filler"):
-            kind, p, s = FILLER, 0, 0
-        elif f["kind"] == "X":
-            kind, p, s = TEXT, 0, 0
-        else:
-            st = f["spark_type"]
-            if st == "string":
-                kind, p, s = DIGITS, 0, 0
-            elif st == "date":
-                kind, p, s = DATE, 0, 0
-            elif st == "int":
-                kind, p, s = INT, 0, 0
-            elif st.startswith("decimal("):
-                p, s = (int(x) for x in st[st.index("(") + 1 : st.index(")")].split(","))
-                kind = DECIMAL
-            else:
-                raise ValueError(f"unsupported spark_type {st!r} for {f['name']}")
-        fields.append(Field(f["name"], int(f["start"]), int(f["length"]), kind, p, s, bool(f.get("signed", False))))
-    return Layout(domain=domain.upper(), record_length=int(entry["record_length"]), fields=tuple(fields), file=entry.get("file"))
+    fields = tuple(
+        Field(f["name"], int(f["start"]), int(f["length"]), *_kind_of(f), bool(f.get("signed", False))) for f in entry["fields"]
+    )
+    key, tracked = tuple(entry.get("key", ())), tuple(entry.get("tracked", ()))
+    return Layout(
+        domain=domain.upper(),
+        record_length=int(entry["record_length"]),
+        fields=fields,
+        file=entry.get("file"),
+        key=key,
+        tracked=tracked,
+        required_key=key[-1] if key else None,
+        rule="SCD2" if tracked else "LATEST_COMPOSITE" if len(key) > 1 else "LATEST",
+    )
 
 
 def load_catalog(path: str) -> dict[str, Layout]:

@@ -235,17 +235,20 @@ def _landing_days(keyed: DataFrame) -> DataFrame:
 
 def member_history_seed(spark: SparkSession, lines_dir: str) -> DataFrame:
     """Seed an empty member history from the files of the first landing day."""
-    days = _landing_days(keyed_lines(read_domain_lines(spark, lines_dir, MEMBER), MEMBER))
-    first_day = days.select(F.min("_day")).scalar()
+    lines = read_domain_lines(spark, lines_dir, MEMBER)
+    days = _landing_days(keyed_lines(lines, MEMBER))
+    first_day = lines.agg(F.min(utc_date("file_modification_time"))).first()[0]
     source = latest_state(days.filter(F.col("_day") == first_day), MEMBER)
     return scd2_seed(source, first_day)
 
 
 def member_close_changed(spark: SparkSession, lines_dir: str) -> DataFrame:
     """The seeded history after only the closing pass of the second landing day's files."""
-    days = _landing_days(keyed_lines(read_domain_lines(spark, lines_dir, MEMBER), MEMBER))
-    first_day = days.select(F.min("_day")).scalar()
-    second_day = days.filter(F.col("_day") > first_day).select(F.min("_day")).scalar()
+    lines = read_domain_lines(spark, lines_dir, MEMBER)
+    days = _landing_days(keyed_lines(lines, MEMBER))
+    first_day = lines.agg(F.min(utc_date("file_modification_time"))).first()[0]
+    landed = utc_date("file_modification_time")
+    second_day = lines.filter(landed > first_day).agg(F.min(landed)).first()[0]
     seed = scd2_seed(latest_state(days.filter(F.col("_day") == first_day), MEMBER), first_day)
     source = latest_state(days.filter(F.col("_day") == second_day), MEMBER)
     return scd2_close_changed(seed, source, MEMBER.key, MEMBER.tracked, second_day)

@@ -9,14 +9,13 @@ condition, and adaptive execution splits hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..domains import DOMAINS
 from ..functions import duck_sql
 from ..functions.columns import is_blank
 from ..operators.history import as_of_join
-from ..operators.sizing import broadcast_if_small
 from .curation import curated, current_rows
 from .members import MONTHS_FIRST, MONTHS_LAST, member_months, month_starts
 
@@ -104,50 +103,49 @@ def frequent_utilizers_approx(spark: SparkSession, lines_dir: str, top: int = 10
 
 
 def exact_median_by(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle ones.
+    """(group, n, low, high): the one or two middle values of each group, whose mean is its median.
 
-    Rows are first reduced to (group, value, count), so the per-group window runs
-    over distinct values, not over rows.
+    A first pass counts rows by ranges of the value, a few thousand per group at
+    most; only the ranges that hold the middle are then ordered value by value.  So
+    no task sorts a whole group, however many rows or values it has.
     """
-    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = counted.select(
-        group,
-        value,
-        (F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_before"),
-        F.col("_c"),
-        F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
+    part = F.floor(F.log2(F.greatest(F.col(value).cast("double"), F.lit(0.0)) + 1) * 64)
+    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_part", part)
+    parts = counted.groupBy(group, "_part").agg(F.sum("_c").alias("_in_part"))
+    up_to = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
 
-    def covers(pos):
-        return (F.col("_before") < pos) & (pos <= F.col("_before") + F.col("_c"))
+    def holds(position: Column, before: str, rows: str) -> Column:
+        return (F.col(before) < position) & (position <= F.col(before) + F.col(rows))
 
-    mids = ranked.filter(covers(lo) | covers(hi)).select(
+    middle = parts.select(
         group,
-        "_n",
-        F.when(covers(lo), F.col(value).cast("double")).alias("_lo"),
-        F.when(covers(hi), F.col(value).cast("double")).alias("_hi"),
-    )
-    return mids.groupBy(group).agg(
-        F.first("_n").alias("n"), ((F.max("_lo") + F.max("_hi")) / 2).alias("median")
+        "_part",
+        "_in_part",
+        (F.sum("_in_part").over(up_to) - F.col("_in_part")).alias("_before_part"),
+        F.sum("_in_part").over(Window.partitionBy(group)).alias("n"),
+    ).filter(holds(low, "_before_part", "_in_part") | holds(high, "_before_part", "_in_part"))
+    inside = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.join(middle, [group, "_part"]).withColumn("_before", F.col("_before_part") + F.sum("_c").over(inside) - F.col("_c"))
+    return ranked.groupBy(group).agg(
+        F.first("n").alias("n"),
+        F.max(F.when(holds(low, "_before", "_c"), F.col(value))).alias("low"),
+        F.max(F.when(holds(high, "_before", "_c"), F.col(value))).alias("high"),
     )
 
 
 def billed_amount_outliers(spark: SparkSession, lines_dir: str, min_claims: int = 20, factor: int = 3) -> DataFrame:
-    """Claims billed above ``factor`` times their principal procedure's median billed amount."""
+    """Claims billed above ``factor`` times their principal procedure's median billed amount, compared exactly."""
     c = claims(spark, lines_dir).filter(F.col("Billed_Amount").isNotNull() & ~is_blank(F.col("Principal_Procedure_Code")))
-    med = exact_median_by(c, "Principal_Procedure_Code", "Billed_Amount").filter(
-        (F.col("n") >= min_claims) & (F.col("median") > 0)
-    )
+    med = exact_median_by(c, "Principal_Procedure_Code", "Billed_Amount").filter((F.col("n") >= min_claims) & (F.col("high") > 0))
     j = c.select("Claim_ID", "Principal_Procedure_Code", "Billed_Amount").join(med, "Principal_Procedure_Code")
-    return j.filter(F.col("Billed_Amount").cast("double") > factor * F.col("median")).select(
+    median = (F.col("low") + F.col("high")).cast("double") / 2
+    return j.filter(2 * F.col("Billed_Amount") > factor * (F.col("low") + F.col("high"))).select(
         "Claim_ID",
         "Principal_Procedure_Code",
         "Billed_Amount",
-        F.col("median").alias("median_billed"),
-        (F.col("Billed_Amount").cast("double") / F.col("median")).alias("ratio"),
+        median.alias("median_billed"),
+        (F.col("Billed_Amount").cast("double") / median).alias("ratio"),
     )
 
 
@@ -227,7 +225,7 @@ def claim_code_validation(spark: SparkSession, lines_dir: str) -> DataFrame:
         "Termination_Date",
         F.lit(True).alias("_found"),
     )
-    codes = broadcast_if_small(codes.filter(F.col("table").isin("DIAG", "PROC")))
+    codes = codes.filter(F.col("table").isin("DIAG", "PROC"))
     j = fields.join(codes, ["table", "code"], "left")
     dos = F.col("From_DOS")
     status = (

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ..domains import DOMAINS, LATEST, LATEST_COMPOSITE, SCD2
 from ..functions import duck_sql
 from ..functions.columns import required_key_blank
+from ..functions.decode import decode_frame
 from ..layouts import Layout
 from ..operators.framing import record_length_split
 from ..operators.history import history_schema, scd2_replay
@@ -103,8 +104,29 @@ def curate_from_dir(spark: SparkSession, lines_dir: str, domain: str) -> DataFra
     return spark.table(result.table)
 
 
-def curated(spark: SparkSession, lines_dir: str, domain: str) -> DataFrame:
-    """The curated rows of one record type, computed lazily (no table written)."""
+@dataclass(frozen=True)
+class CuratedTables:
+    """A folder of curated Parquet tables, one per record type, named by its lower-case type.
+
+    Every report takes one in place of a folder of landed lines.  It then reads only
+    the columns it needs, and its filters reach the scan.
+    """
+
+    folder: str
+
+    def path(self, domain: str) -> str:
+        return f"{self.folder.rstrip('/')}/{DOMAINS[domain].table_name}"
+
+    def write(self, spark: SparkSession, lines_dir: str, domains: tuple[str, ...] = tuple(DOMAINS)) -> None:
+        """Curate the landed lines of ``domains`` into new tables here."""
+        for domain in domains:
+            curated(spark, lines_dir, domain).write.parquet(self.path(domain))
+
+
+def curated(spark: SparkSession, lines_dir: str | CuratedTables, domain: str) -> DataFrame:
+    """The curated rows of one record type: read from curated tables, or computed lazily from landed lines."""
+    if isinstance(lines_dir, CuratedTables):
+        return spark.read.parquet(lines_dir.path(domain))
     layout = DOMAINS[domain]
     return curated_frame(read_domain_lines(spark, lines_dir, layout), layout)
 
@@ -139,12 +161,9 @@ def curate_all_domains(spark: SparkSession, lines_dir: str, parallel_types: int
         lines = read_domain_lines(spark, lines_dir, layout)
         res = curate_lines(lines, layout, ws)
         table = spark.table(res.table)
-        if layout.rule == SCD2:
-            counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_current")).alias("current")).first()
-            rows, current = counts["rows"], counts["current"]
-            source_keys = table.select(*layout.key).distinct().count()
-        else:
-            rows = current = source_keys = table.count()
+        current_row = F.col("is_current") if layout.rule == SCD2 else F.lit(True)
+        rows, current = table.agg(F.count(F.lit(1)), F.count_if(current_row)).first()
+        source_keys = decode_frame(keyed_lines(lines, layout), layout).select(*layout.key).distinct().count()
         return (layout.domain, layout.rule, int(source_keys), int(rows), int(current), res.blank_key_lines)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_types)) as pool:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_blank
+from ..tables import shared_root
 from .curation import curated, current_rows
 
 CUTOFF = dt.date(2024, 10, 1)
@@ -98,10 +99,13 @@ def claim_denial_model(spark: SparkSession, lines_dir: str, seed: int = 7) -> Da
     feats = claim_features(spark, lines_dir)
     train = feats.filter(~F.col("scoring"))
     score = feats.filter(F.col("scoring"))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    shared_root(spark)
+    train = train.checkpoint(eager=True)
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep").fit(train)
+    bins = max(32, *(len(labels) + 1 for labels in indexer.labelsArray))
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, maxBins=128, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, maxBins=bins, seed=seed)
+    model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
     scored = model.transform(score)
     return scored.select("Claim_ID", vector_to_array("probability")[1].alias("denial_score"))
 

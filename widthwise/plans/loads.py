@@ -143,11 +143,8 @@ def append_drops(spark: SparkSession, layout: Layout, landing_dir: str, ws: Work
     """
     name = table_name or layout.table_name
     table = ws.table(name)
-    before = spark.table(table).count() if spark.catalog.tableExists(table) else 0
     rows = []
-    total = before
     for order, (path, _) in enumerate(landed_files(spark, landing_dir), start=1):
         res = load_lines(read_landed_text(spark, path), layout, ws, write_mode="append", table_name=name)
-        total += res.loaded_rows
-        rows.append((path.rsplit("/", 1)[-1], order, res.loaded_rows, res.rejected_rows, total))
+        rows.append((path.rsplit("/", 1)[-1], order, res.loaded_rows, res.rejected_rows, spark.table(table).count()))
     return spark.createDataFrame(rows, APPEND_REPORT_SCHEMA)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..domains import DOMAINS
 from ..functions.columns import file_name
 from ..layouts import Layout
-from ..tables import create_table_if_absent
 
 RAW_SCHEMA = T.StructType(
     [
@@ -87,24 +87,44 @@ def start_raw_ingest(
     )
 
 
-def declare_raw_table(spark: SparkSession, table: str, raw_root: str) -> None:
-    """The raw table with declared types, one partition (folder) per record type."""
-    create_table_if_absent(
-        spark,
-        table,
-        RAW_SCHEMA,
-        raw_root,
-        partition_by=("domain",),
-        comment="Landed extract lines, unchanged, with file provenance; append-only",
-        column_comments={
-            "value": "the line, terminator removed",
-            "record_length": "length of the line in characters",
-            "source_file": "name of the landed file",
-            "file_modification_time": "when the file landed",
-            "ingest_timestamp": "when the line was written here",
-            "domain": "record type",
-        },
-    )
+RAW_COMMENTS = {
+    "value": "the line, terminator removed",
+    "record_length": "length of the line in characters",
+    "source_file": "name of the landed file",
+    "file_modification_time": "when the file landed",
+    "ingest_timestamp": "when the line was written here",
+    "domain": "record type",
+}
+
+
+def publish_raw_view(spark: SparkSession, view: str, raw_root: str, layouts: dict[str, Layout] | None = None) -> None:
+    """A catalog view over the committed lines of every record type ingested so far.
+
+    It reads each type's folder through the stream's own log, so files of a
+    micro-batch that never committed do not show.
+    """
+    layouts = layouts or DOMAINS
+    parts = [
+        f"SELECT {', '.join(STORED_RAW_SCHEMA.names)}, '{d}' AS domain FROM parquet.`{domain_dir(raw_root, layouts[d])}`"
+        for d in layouts
+        if _committed(spark, raw_root, layouts[d]) is not None
+    ]
+    if parts:
+        columns = ", ".join(f"{name} COMMENT '{RAW_COMMENTS[name]}'" for name in (*STORED_RAW_SCHEMA.names, "domain"))
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT 'Landed extract lines, unchanged, with file provenance' AS "
+            + " UNION ALL ".join(parts)
+        )
+
+
+def _committed(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame | None:
+    """One record type's committed lines, or None if its stream has not committed a batch yet."""
+    try:
+        return spark.read.schema(STORED_RAW_SCHEMA).parquet(domain_dir(raw_root, layout))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def ingest_available(
@@ -112,7 +132,7 @@ def ingest_available(
     landing_dirs: dict[str, str],
     raw_root: str,
     checkpoint_root: str,
-    table: str | None = None,
+    view: str | None = None,
     layouts: dict[str, Layout] | None = None,
 ) -> None:
     """Drain every record type's landing folder once, then stop (one checkpoint per type).
@@ -120,31 +140,20 @@ def ingest_available(
     Record types are looked up in ``layouts`` (default: the nine known types).
     """
     layouts = layouts or DOMAINS
-    if table is not None:
-        declare_raw_table(spark, table, raw_root)
     queries = [start_raw_ingest(spark, layouts[d], path, raw_root, checkpoint_root) for d, path in landing_dirs.items()]
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    if table is not None:
-        for d in landing_dirs:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (domain='{d}')")
+    if view is not None:
+        publish_raw_view(spark, view, raw_root, layouts)
 
 
 def read_raw(spark: SparkSession, raw_root: str, domains=None, layouts: dict[str, Layout] | None = None) -> DataFrame:
     """The raw table: every record type's committed lines (per the file sink logs), with ``domain``."""
     layouts = layouts or DOMAINS
-    frames = []
-    for d in domains or layouts:
-        path = domain_dir(raw_root, layouts[d])
-        try:
-            df = spark.read.schema(STORED_RAW_SCHEMA).parquet(path)
-        except Exception as exc:  # the folder exists only once its stream has committed a batch
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            continue
-        frames.append(df.withColumn("domain", F.lit(d)))
+    found = {d: _committed(spark, raw_root, layouts[d]) for d in domains or layouts}
+    frames = [df.withColumn("domain", F.lit(d)) for d, df in found.items() if df is not None]
     if not frames:
         return spark.createDataFrame([], RAW_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), frames)
