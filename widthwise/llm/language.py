@@ -88,7 +88,7 @@ class OneVersusOne:
         for i, j in self.pairs:
             both = np.isin(labels, [self.labels[i], self.labels[j]])
             fitted.append(fit_svm(rows[both], labels[both] == self.labels[i]))
-        self.weights = np.array(fitted).reshape(len(self.pairs), -1)
+        self.weights = np.array(fitted)
 
     def shares(self, rows: np.ndarray) -> np.ndarray:
         """How well each label does against the others, from 0 to 1, per row."""

@@ -23,7 +23,7 @@ DIMENSIONS = ("size", "source", "lang")
 _PLACE_BITS = 20
 _TEXT_BITS = 22
 _ROW_BITS = 21
-_RANGES = 1024
+_RANGES = 4096
 _TOLERANCE = 0.001
 _SLOT_ROWS = 1000
 
@@ -34,7 +34,7 @@ class Node:
 
     first: int
     shards: int
-    dim: str = ""
+    dim: str = DIMENSIONS[0]
     cut: int = 0
     left: Node | None = None
     right: Node | None = None
@@ -78,17 +78,17 @@ def _cut_level(rows: DataFrame, root: Node, nodes: list[Node]) -> None:
         sums = (
             rows.withColumn("leaf", leaf).filter(F.col("leaf").isin(list(open_)))
             .select("leaf", "size", F.floor((key - start).cast("decimal(20,0)") / step).cast("long").alias("part"))
-            .filter(F.col("part").between(0, _RANGES - 1)).groupBy("leaf", "part").agg(F.sum("size").alias("bytes")).collect()
+            .filter(F.col("part").between(0, _RANGES - 1)).groupBy("leaf", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
         )
         steps = {f: (low, s) for f, _, low, s in listed}
         for f in list(open_):
             low, step = steps[f]
             _, high, wanted = open_.pop(f)
             before = 0
-            for part, size in sorted((r["part"], r["bytes"]) for r in sums if r["leaf"] == f):
+            for part, size, count in sorted((r["part"], r["bytes"], r["rows"]) for r in sums if r["leaf"] == f):
                 if before + size >= wanted:
                     edge = low + part * step
-                    if step == 1 or size <= _TOLERANCE * total[f] / by_first[f].shards:
+                    if step == 1 or count == 1 or size <= _TOLERANCE * total[f] / by_first[f].shards:
                         by_first[f].cut = edge if wanted - before < before + size - wanted else edge + step
                     else:
                         open_[f] = (edge, min(high, edge + step), wanted - before)
