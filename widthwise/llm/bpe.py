@@ -8,13 +8,17 @@ share is encoded once.  The words' ids are then looked up document by document.
 
 A token t may end a prefix if the part before t is encoded with last token s and
 the merges leave the two side by side, which holds exactly if merging the bytes of
-s and t yields s, t again.  That test is remembered for each pair of tokens.
+s and t yields s, t again.  That is found from how the two tokens are put together,
+and remembered for each pair.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,11 +28,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The pattern that splits a text into words before merging, as byte-level BPE vocabularies of this kind define it.
+# The pattern that splits a text into words before merging, as byte-level vocabularies of this kind define it.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for Python's faster ``re``, right for texts without the characters below.
+_PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?[^\s\w]+|\s+(?!\S)|\s+"""
+
 _BLOCK_CHARS = 4_000_000
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 600_000
 _REMEMBERED_PAIRS = 2_000_000
 
 
@@ -50,12 +57,19 @@ class WordEncoder:
         self.id_of = {as_bytes(token): i for token, i in ids.items()}
         self.bytes_of = {i: token for token, i in self.id_of.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
+        self.packed = {i: i.to_bytes(4, "little") for i in self.bytes_of}
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.longest = max(map(len, self.id_of))
+        self.reach: dict[bytes, int] = {}  # length of the longest token by its last three bytes
+        for token in self.id_of:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of |= {i: s.encode() for s, i in self.special.items()}
-        self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.split = regex.compile(WORD_PATTERN).findall
+        self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
+        self.parts = {token: (*pair, rank) for pair, (rank, token) in reversed(self.merges.items())}
+        self.edges: tuple[dict, dict] = ({}, {})
+        self.split_any, self.split_plain = regex.compile(WORD_PATTERN).findall, re.compile(_PLAIN_PATTERN).findall
+        numbers = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+        self.not_plain = frozenset("_\x1c\x1d\x1e\x1f").union(numbers)
         self.fits: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
 
@@ -80,20 +94,57 @@ class WordEncoder:
             if before < 0:
                 known = self.merged(self.bytes_of[token]) == [token]
             else:
-                known = self.merged(self.bytes_of[before] + self.bytes_of[token]) == [before, token]
+                known = self.may_follow(-1, token) and self._stay_apart(before, token)
             self.fits[pair] = known
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge reaches across the border of two tokens while both are built up from their bytes.
+
+        Each side of the border shows a growing piece: the last one of ``left`` and the
+        first one of ``right``.  The two would merge if their rank comes up before either
+        piece grows; among equal ranks the leftmost merge goes first.
+        """
+        a, b = self._edge(left, 1), self._edge(right, 0)
+        i = j = 0
+        while True:
+            (x, x_grows), (y, y_grows) = a[i], b[j]
+            merge = self.merges.get((x, y))
+            if merge and merge[0] < x_grows and merge[0] <= y_grows:
+                return False
+            if x == left and y == right:
+                return True
+            if x_grows <= y_grows:
+                i += 1
+            else:
+                j += 1
+
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """The pieces at one side of a token (0: first, 1: last) from byte to token, each with the rank at which it grows."""
+        known = self.edges[side].get(token)
+        if known is None:
+            known, piece, grows = [], token, float("inf")
+            while True:
+                known.append((piece, grows))
+                if piece not in self.parts:
+                    break
+                *pair, grows = self.parts[piece]
+                piece = pair[side]
+            known.reverse()
+            self.edges[side][token] = known
+        return known
+
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words in one depth-first walk over their trie.
 
         In sorted order every word continues the path of the one before it from
         where the two part, so the path's last tokens are all the state there is.
         """
-        id_of, longest, may_follow = self.id_of, self.longest, self.may_follow
+        find, reach, fits, packed = self.id_of.get, self.reach.get, self.fits, self.packed
         last: list[int] = [-1]
         before = b""
-        for data, word in sorted((w.encode("utf-8", "replace"), w) for w in words):
+        for word in sorted(words):
+            data = word.encode("utf-8", "replace")
             shared = 0
             for x, y in zip(before, data):
                 if x != y:
@@ -101,22 +152,29 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(data) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = id_of.get(data[start:end])
-                    if token is not None and may_follow(last[start], token):
-                        last.append(token)
-                        break
+                for start in range(max(0, end - reach(data[max(0, end - 3) : end], 2)), end):
+                    token = find(data[start:end])
+                    if token is not None:
+                        fit = fits.get((last[start], token))
+                        if fit or fit is None and self.may_follow(last[start], token):
+                            last.append(token)
+                            break
                 else:
                     raise ValueError("the vocabulary lacks a token for a single byte")
             ids, end = [], len(data)
             while end:
-                ids.append(last[end])
-                end -= len(self.bytes_of[last[end]])
-            self.words[word] = np.array(ids[::-1], dtype="<u4").tobytes()
+                token = last[end]
+                ids.append(packed[token])
+                end -= len(self.bytes_of[token])
+            ids.reverse()
+            self.words[word] = b"".join(ids)
             before = data
 
-    def _pieces(self, text: str) -> tuple[list, list[str]]:
-        """Words of a text between special tokens, and where those stand: (words, special) in turn."""
+    def split(self, text: str) -> list[str]:
+        return self.split_plain(text) if self.not_plain.isdisjoint(text) else self.split_any(text)
+
+    def _pieces(self, text: str) -> list[tuple[list[str], str | None]]:
+        """The words up to each special token with that token, and those after the last one with None."""
         found, at = [], 0
         for m in self.special_pattern.finditer(text):
             found.append((self.split(text[at : m.start()]), m.group()))
@@ -139,8 +197,11 @@ class WordEncoder:
         pieces = [self._pieces(t) for t in texts]
         if len(self.words) > _REMEMBERED_WORDS:
             self.words.clear()
-        new = {w for parts in pieces for words, _ in parts for w in words}
-        self.learn(w for w in new if w not in self.words)
+        new: set[str] = set()
+        for parts in pieces:
+            for words, _ in parts:
+                new.update(words)
+        self.learn(new.difference(self.words))
         ids_of = self.words.__getitem__
         for parts in pieces:
             yield b"".join(
