@@ -32,6 +32,29 @@ def per_domain(spark: SparkSession, lines_dir: str, build) -> DataFrame:
     return _union([build(read_domain_lines(spark, lines_dir, lay), lay) for lay in DOMAINS.values()])
 
 
+def reject_reason_breakdown(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Rejected lines per record type, file and cause, for follow-up with the sender.
+
+    A line that lost no more characters than its trailing filler holds can be
+    repaired; a cut one must be sent again.
+    """
+
+    def build(lines, lay):
+        length = F.length("value")
+        filler = sum(f.length for f in lay.fields if f.is_filler)
+        cause = (
+            F.when(length == 0, "EMPTY")
+            .when(F.col("value") == "\x1a", "END_OF_FILE_MARK")
+            .when(length > lay.record_length, "EXTRA_CHARACTERS")
+            .when(length >= lay.record_length - filler, "TRIMMED_FILLER")
+            .otherwise("CUT_LINE")
+        )
+        counts = lines.filter(length != lay.record_length).groupBy("source_file", cause.alias("cause")).agg(F.count(F.lit(1)).alias("rejects"))
+        return counts.select(F.lit(lay.domain).alias("domain"), "source_file", "cause", "rejects")
+
+    return per_domain(spark, lines_dir, build)
+
+
 def record_length_audit(spark: SparkSession, lines_dir: str) -> DataFrame:
     """Per record type and file: lines, and how many are valid, short, long or empty."""
 

@@ -30,6 +30,12 @@ def member_snapshot_as_of(spark: SparkSession, lines_dir: str, as_of: str = "202
     return hist.filter(valid_on(F.lit(as_of).cast("date"))).select(*MEMBER.column_names, "effective_date")
 
 
+def provider_snapshot_as_of(spark: SparkSession, lines_dir: str, as_of: str = "2024-07-15") -> DataFrame:
+    """The provider table as it stood on ``as_of``: the version valid that day, per provider."""
+    hist = curated(spark, lines_dir, "PROVIDER")
+    return hist.filter(valid_on(F.lit(as_of).cast("date"))).select(*PROVIDER.column_names, "effective_date")
+
+
 def member_months(hist: DataFrame, months: DataFrame) -> DataFrame:
     """Active members per month start and aid category.
 
