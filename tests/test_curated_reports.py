@@ -67,7 +67,7 @@ def test_catalog_layouts_carry_types_and_keys(spark, tmp_path):
     }
     path = tmp_path / "catalog.json"
     path.write_text(json.dumps({"visits": entry}))
-    layout = load_catalog(str(path))["VISITS"]
+    layout = load_catalog(spark, str(path))["VISITS"]
     assert [f.dataType.simpleString() for f in layout.schema] == ["string", "string", "date", "decimal(5,2)", "int"]
     assert layout.key == ("Visit_ID",) and layout.required_key == "Visit_ID"
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from widthwise.plans import audits, claims, curation, members, pharmacy
+from widthwise.plans import audits, claims, curation, guarded_loads, members, pharmacy
 
 from compare import assert_same_rows, data_dir, duck_connection
 
@@ -57,6 +57,11 @@ CASES = [
     ("pharmacy_prior_auth_match", pharmacy.pharmacy_prior_auth_match, pharmacy.PHARMACY_PRIOR_AUTH_MATCH_SQL),
     ("tpl_coverage_overlaps", pharmacy.tpl_coverage_overlaps, pharmacy.TPL_COVERAGE_OVERLAPS_SQL),
     ("pharmacy_refill_gaps", pharmacy.pharmacy_refill_gaps, pharmacy.PHARMACY_REFILL_GAPS_SQL),
+    ("load_with_key_guard", guarded_loads.load_with_key_guard, guarded_loads.LOAD_WITH_KEY_GUARD_SQL),
+    ("reprocess_trimmed_rejects", guarded_loads.reprocess_trimmed_rejects, guarded_loads.REPROCESS_TRIMMED_REJECTS_SQL),
+    ("dangling_reference_audit", audits.dangling_reference_audit, audits.DANGLING_REFERENCE_AUDIT_SQL),
+    ("inpatient_readmissions", claims.inpatient_readmissions, claims.INPATIENT_READMISSIONS_SQL),
+    ("member_history_as_of_join_coverage", claims.member_history_as_of_join_coverage, claims.MEMBER_HISTORY_AS_OF_JOIN_COVERAGE_SQL),
 ]
 
 

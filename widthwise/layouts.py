@@ -21,8 +21,10 @@ no gaps.  Kinds:
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, field as dc_field
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 TEXT = "text"
@@ -223,8 +225,30 @@ def from_catalog_entry(domain: str, entry: dict) -> Layout:
     )
 
 
-def load_catalog(path: str) -> dict[str, Layout]:
-    """Read a layout catalog file (a small JSON configuration document)."""
-    with open(path, encoding="utf-8") as fh:
-        raw = json.load(fh)
+def to_catalog_entry(layout: Layout) -> dict:
+    """The catalog entry that :func:`from_catalog_entry` reads back as the same fields and keys."""
+    fields = [
+        {
+            "name": f.name,
+            "start": f.start,
+            "length": f.length,
+            "kind": "X" if f.kind in (TEXT, FILLER) else "9",
+            "signed": f.signed,
+            "spark_type": "string" if f.is_filler else f.spark_type.simpleString(),
+            "is_filler": f.is_filler,
+        }
+        for f in layout.fields
+    ]
+    return {"file": layout.file, "record_length": layout.record_length, "fields": fields, "key": layout.key, "tracked": layout.tracked}
+
+
+def write_catalog(spark: SparkSession, path: str, layouts: Iterable[Layout]) -> None:
+    """Write a layout catalog (a small JSON document) to any file system that Spark writes to."""
+    text = json.dumps({lay.domain: to_catalog_entry(lay) for lay in layouts})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+
+
+def load_catalog(spark: SparkSession, path: str) -> dict[str, Layout]:
+    """Read a layout catalog (a small JSON document) from any file system that Spark reads."""
+    raw = json.loads(spark.read.text(path, wholetext=True).first()[0])
     return {d.upper(): from_catalog_entry(d, e) for d, e in raw.items()}

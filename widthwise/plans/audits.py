@@ -11,16 +11,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..domains import DOMAINS, LINE_TABLES, MEDICAL_CLAIMS, MEMBER
+from ..domains import DOMAINS, LINE_TABLES, MEDICAL_CLAIMS, MEMBER, SCD2
 from ..functions import duck_sql
-from ..functions.columns import name_date, required_key_blank, sender, utc_date, version_order
+from ..functions.columns import is_blank, name_date, required_key_blank, sender, utc_date, version_order
 from ..functions.decode import decode_columns, decode_field, decode_raw, raw_slice, typed_columns
 from ..layouts import DATE, DATE_SENTINEL
 from ..operators.framing import record_length_split
 from ..operators.history import scd2_close_changed, scd2_seed, tracked_changes_per_file
 from ..operators.latest import latest_state
 from ..sources.landing import read_domain_lines
-from .curation import keyed_lines, valid_lines
+from ..tables import Workspace
+from .curation import CuratedTables, curated, keyed_lines, seed_history, valid_lines
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -262,7 +263,56 @@ def member_history_seed(spark: SparkSession, lines_dir: str) -> DataFrame:
     days = _landing_days(keyed_lines(lines, MEMBER))
     first_day = lines.agg(F.min(utc_date("file_modification_time"))).first()[0]
     source = latest_state(days.filter(F.col("_day") == first_day), MEMBER)
-    return scd2_seed(source, first_day)
+    return seed_history(source, MEMBER, Workspace(spark), first_day)
+
+
+# Where one record type names records of another: (referring type, field, type referred to).
+REFERENCES = (
+    ("MEDICAL_CLAIMS", "Member_ID", "MEMBER"),
+    ("PHARMACY_CLAIMS", "Member_ID", "MEMBER"),
+    ("FINANCE", "Member_ID", "MEMBER"),
+    ("PRIOR_AUTH", "Member_ID", "MEMBER"),
+    ("TPL", "Member_ID", "MEMBER"),
+    ("MEDICAL_CLAIMS", "Billing_Provider_ID", "PROVIDER"),
+    ("MEDICAL_CLAIMS", "Rendering_Provider_ID", "PROVIDER"),
+    ("MEDICAL_CLAIMS", "Referring_Provider_ID", "PROVIDER"),
+    ("FINANCE", "Provider_ID", "PROVIDER"),
+    ("PRIOR_AUTH", "Requesting_Provider_ID", "PROVIDER"),
+    ("PRIOR_AUTH", "Servicing_Provider_ID", "PROVIDER"),
+    ("MEMBER", "PCP_Provider_ID", "PROVIDER"),
+    ("PROVIDER", "Group_Affiliation_ID", "PROVIDER"),
+    ("FINANCE", "Claim_ID", "MEDICAL_CLAIMS"),
+    ("MEDICAL_CLAIMS", "Prior_Auth_Number", "PRIOR_AUTH"),
+    ("PHARMACY_CLAIMS", "Prior_Auth_Number", "PRIOR_AUTH"),
+)
+
+
+def dangling_reference_audit(spark: SparkSession, lines_dir: str | CuratedTables) -> DataFrame:
+    """Ids that curated records refer to but no curated table holds, with the number of records naming each.
+
+    Ids are counted before they are looked up, so an id that many records name is
+    one row in the lookup.
+    """
+
+    def current(domain: str) -> DataFrame:
+        rows = curated(spark, lines_dir, domain)
+        return rows.filter("is_current") if DOMAINS[domain].rule == SCD2 else rows
+
+    named = []
+    for domain in dict.fromkeys(r[0] for r in REFERENCES):
+        ids = [
+            F.struct(F.lit(field).alias("field"), F.lit(target).alias("target"), F.col(field).alias("missing_id"))
+            for source, field, target in REFERENCES
+            if source == domain
+        ]
+        named.append(current(domain).select(F.lit(domain).alias("domain"), F.inline(F.array(*ids))))
+    counted = _union(named).filter(~is_blank(F.col("missing_id"))).groupBy("domain", "field", "missing_id", "target").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    held = _union(
+        [current(t).select(F.lit(t).alias("target"), F.col(DOMAINS[t].key[0]).alias("missing_id")) for t in dict.fromkeys(r[2] for r in REFERENCES)]
+    )
+    return counted.join(held, ["target", "missing_id"], "left_anti").select("domain", "field", "missing_id", "target", "records")
 
 
 def member_close_changed(spark: SparkSession, lines_dir: str) -> DataFrame:
@@ -411,3 +461,18 @@ FROM firsts f LEFT JOIN latest l ON l."Claim_ID" = f."Claim_ID" AND l.vk = f.vk"
 
 
 CLAIM_VERSION_HISTORY_SQL = _claim_version_history_sql()
+
+
+def _current_sql(domain: str) -> str:
+    lay = DOMAINS[domain]
+    return f"SELECT * FROM ({duck_sql.history_sql(lay)}) WHERE is_current" if lay.rule == SCD2 else duck_sql.latest_sql(lay)
+
+
+DANGLING_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{source}' AS domain, '{field}' AS field, "{field}" AS missing_id, '{target}' AS target, count(*) AS records
+FROM ({_current_sql(source)})
+WHERE trim("{field}", ' ') <> '' AND "{field}" NOT IN
+  (SELECT {duck_sql.decode_sql(DOMAINS[target].field(DOMAINS[target].key[0]))} FROM ({duck_sql.keyed_lines_sql(DOMAINS[target])}))
+GROUP BY "{field}\""""
+    for source, field, target in REFERENCES
+)

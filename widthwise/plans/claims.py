@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ..domains import DOMAINS
 from ..functions import duck_sql
-from ..functions.columns import is_blank
+from ..functions.columns import is_blank, utc_date
 from ..operators.history import as_of_join
-from .curation import curated, current_rows
+from ..operators.latest import ORDER, decode_latest, latest_lines
+from ..sources.landing import read_domain_lines
+from .curation import curated, current_rows, keyed_lines
 from .members import MONTHS_FIRST, MONTHS_LAST, member_months, month_starts
 
 
@@ -34,6 +36,62 @@ def provider_paid_by_month(spark: SparkSession, lines_dir: str) -> DataFrame:
     )
 
 
+def inpatient_readmissions(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Hospital stays from paid inpatient claims, and whether the member came back within 30 days.
+
+    Claims that share a day, directly or through others, are one stay.  Claims are
+    reduced to one row per member and admission date first, so a window holds a
+    member's days and never all claims.
+    """
+    paid = claims(spark, lines_dir).filter(
+        (F.col("Claim_Status") == "P") & ~is_blank(F.col("Member_ID")) & (F.col("Admission_Date") <= F.col("Discharge_Date"))
+    )
+    days = paid.groupBy("Member_ID", "Admission_Date").agg(
+        F.max("Discharge_Date").alias("_out"), F.count(F.lit(1)).alias("_claims"), F.sum("Paid_Amount").alias("_paid")
+    )
+    by_day = Window.partitionBy("Member_ID").orderBy("Admission_Date")
+    left = F.max("_out").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    starts = days.withColumn("_new", F.when(left >= F.col("Admission_Date"), 0).otherwise(1))
+    stays = (
+        starts.withColumn("_stay", F.sum("_new").over(by_day))
+        .groupBy("Member_ID", "_stay")
+        .agg(
+            F.min("Admission_Date").alias("admitted"),
+            F.max("_out").alias("discharged"),
+            F.sum("_claims").alias("claims"),
+            F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(21,2)").alias("paid"),
+        )
+        .withColumn("next_admitted", F.lead("admitted").over(Window.partitionBy("Member_ID").orderBy("admitted")))
+    )
+    back = F.coalesce(F.datediff("next_admitted", "discharged") <= 30, F.lit(False))
+    return stays.select("Member_ID", "admitted", "discharged", "claims", "paid", "next_admitted", back.alias("readmitted"))
+
+
+def member_history_as_of_join_coverage(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Per landing month, the claims whose member has no history version valid on the service date.
+
+    Versions are gathered per member first (at most one per landed file), so each
+    claim meets one row.
+    """
+    lay = DOMAINS["MEDICAL_CLAIMS"]
+    latest = latest_lines(keyed_lines(read_domain_lines(spark, lines_dir, lay), lay), lay)
+    landed = decode_latest(latest, lay, [F.trunc(utc_date(F.col(f"{ORDER}.fmt")), "month").alias("landing_month")])
+    spans = curated(spark, lines_dir, "MEMBER").groupBy("Member_ID").agg(
+        F.collect_list(F.struct("effective_date", "end_date")).alias("_spans"), F.min("effective_date").alias("_first")
+    )
+    day = F.col("From_DOS")
+    valid = F.exists("_spans", lambda v: (v["effective_date"] <= day) & (v["end_date"].isNull() | (day < v["end_date"])))
+    judged = landed.select("landing_month", "Member_ID", "From_DOS").join(spans, "Member_ID", "left").select(
+        "landing_month", (~F.coalesce(valid, F.lit(False))).alias("_uncovered"), F.coalesce(day < F.col("_first"), F.lit(False)).alias("_early")
+    )
+    return judged.groupBy("landing_month").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if("_uncovered").alias("uncovered_claims"),
+        F.count_if(F.col("_uncovered") & F.col("_early")).alias("before_first_version"),
+        (F.count_if("_uncovered") / F.count(F.lit(1))).alias("uncovered_share"),
+    )
+
+
 def exact_percentiles_by(df: DataFrame, group, value: str, percents) -> DataFrame:
     """Exact percentiles per group: for p in ``percents``, the smallest value L such that at
     least p percent of the group's values are <= L.
@@ -518,3 +576,43 @@ SELECT "Claim_Type", max(n) AS claims,
        CAST(min(lag) FILTER (WHERE pos * 100 >= n * 90) AS DOUBLE) AS p90,
        CAST(min(lag) FILTER (WHERE pos * 100 >= n * 99) AS DOUBLE) AS p99
 FROM ranked GROUP BY 1"""
+
+INPATIENT_READMISSIONS_SQL = f"""
+WITH c AS (
+  SELECT * FROM ({duck_sql.latest_sql(DOMAINS["MEDICAL_CLAIMS"])})
+  WHERE "Claim_Status" = 'P' AND trim("Member_ID", ' ') <> '' AND "Admission_Date" <= "Discharge_Date"
+), firsts AS (
+  SELECT DISTINCT "Member_ID", "Admission_Date" AS admitted FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM c o WHERE o."Member_ID" = c."Member_ID"
+                    AND o."Admission_Date" < c."Admission_Date" AND o."Discharge_Date" >= c."Admission_Date")
+), spans AS (
+  SELECT *, lead(admitted) OVER (PARTITION BY "Member_ID" ORDER BY admitted) AS next_admitted FROM firsts
+), stays AS (
+  SELECT s."Member_ID", s.admitted, max(c."Discharge_Date") AS discharged, count(*) AS claims,
+         coalesce(sum(c."Paid_Amount"), 0) AS paid, s.next_admitted
+  FROM spans s JOIN c ON c."Member_ID" = s."Member_ID" AND c."Admission_Date" >= s.admitted
+                     AND (s.next_admitted IS NULL OR c."Admission_Date" < s.next_admitted)
+  GROUP BY ALL
+)
+SELECT *, coalesce(next_admitted - discharged <= 30, false) AS readmitted FROM stays"""
+
+_CLAIM = DOMAINS["MEDICAL_CLAIMS"]
+MEMBER_HISTORY_AS_OF_JOIN_COVERAGE_SQL = f"""
+WITH h AS ({duck_sql.history_sql(DOMAINS["MEMBER"])}),
+ranked AS (
+  SELECT date_trunc('month', timezone('UTC', file_modification_time))::DATE AS landing_month,
+         {duck_sql.decode_sql(_CLAIM.field("Member_ID"))} AS m, {duck_sql.decode_sql(_CLAIM.field("From_DOS"))} AS dos,
+         row_number() OVER (PARTITION BY {duck_sql.decode_sql(_CLAIM.field("Claim_ID"))}
+           ORDER BY file_modification_time DESC, {duck_sql.decode_sql(_CLAIM.field("Last_Update_Date"))} DESC NULLS LAST,
+                    source_file DESC, value DESC) AS rn
+  FROM ({duck_sql.keyed_lines_sql(_CLAIM)})
+), covered AS (
+  SELECT landing_month,
+         EXISTS (SELECT 1 FROM h WHERE "Member_ID" = m AND effective_date <= dos AND (end_date IS NULL OR dos < end_date)) AS ok,
+         coalesce(dos < (SELECT min(effective_date) FROM h WHERE "Member_ID" = m), false) AS early
+  FROM ranked WHERE rn = 1
+)
+SELECT landing_month, count(*) AS claims, count(*) FILTER (WHERE NOT ok) AS uncovered_claims,
+       count(*) FILTER (WHERE NOT ok AND early) AS before_first_version,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS uncovered_share
+FROM covered GROUP BY landing_month"""

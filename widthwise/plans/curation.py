@@ -26,7 +26,7 @@ from ..functions.columns import required_key_blank
 from ..functions.decode import decode_frame
 from ..layouts import Layout
 from ..operators.framing import record_length_split
-from ..operators.history import history_schema, scd2_replay
+from ..operators.history import history_schema, scd2_replay, scd2_seed
 from ..operators.latest import latest_state
 from ..sources.landing import read_domain_lines
 from ..tables import Workspace, append_if_any, create_table_if_absent, write_table
@@ -96,6 +96,18 @@ def curate_lines(lines: DataFrame, layout: Layout, ws: Workspace, table_name: st
     return CurationResult(layout.domain, layout.rule, table, ws.table(qname), n_blank)
 
 
+def seed_history(source: DataFrame, layout: Layout, ws: Workspace, as_of, table_name: str | None = None) -> DataFrame:
+    """First load of a history table: every source row current from ``as_of``.  A table that holds rows is refused."""
+    spark = source.sparkSession
+    name = table_name or f"{layout.table_name}_curated"
+    table = ws.table(name)
+    create_table_if_absent(spark, table, curated_schema(layout), ws.table_path(name))
+    if not spark.table(table).isEmpty():
+        raise ValueError(f"{table} already holds a history; merge into it instead")
+    write_table(scd2_seed(source, as_of), table, ws.table_path(name))
+    return spark.table(table)
+
+
 def curate_from_dir(spark: SparkSession, lines_dir: str, domain: str) -> DataFrame:
     """Curate one record type from a folder of line tables; returns the curated table."""
     layout = DOMAINS[domain]
