@@ -61,6 +61,7 @@ def _centres(rows: np.ndarray, topics: int) -> np.ndarray:
 def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE_ROWS) -> dict[str, np.ndarray]:
     """Topic centres for each language among at most ``sample_rows`` rows of ``docs`` (id, text, lang), and for all others.
 
+    The rows with the lowest hashes are taken, repeated ones once; only their texts leave the scan.
     Words hardly overlap between languages, so topics are found inside each one:
     topic 0 is every language's most common topic, and so on.
     """
@@ -69,8 +70,10 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_S
     def profile(texts: pd.Series) -> pd.Series:
         return pd.Series([x.tobytes() for x in word_profiles(texts)[0]], dtype=object)
 
-    picked = docs.withColumn("order", F.xxhash64("id")).orderBy("order", F.xxhash64("text"), "lang").limit(sample_rows)
-    rows = picked.select("lang", profile("text").alias("profile")).collect()
+    hashed = docs.withColumn("order", F.xxhash64("id", "text", "lang"))
+    lowest = hashed.select("order").orderBy("order").limit(sample_rows).collect()
+    picked = hashed.filter(F.col("order") <= (lowest[-1][0] if lowest else 0)).dropDuplicates(["order"])
+    rows = sorted(picked.select("order", "lang", profile("text").alias("profile")).collect(), key=lambda r: r["order"])
     by_lang: dict[str, list[np.ndarray]] = {OTHER: [np.zeros(_BUCKETS, np.float32)] if not rows else []}
     for r in rows:
         profiled = np.frombuffer(r["profile"], np.float32)
@@ -113,9 +116,13 @@ def mixed(
     lang_col: str = "lang",
     targets: dict[str, dict[str, float]] | None = None,
     seed: int = 42,
+    keep: list[str] | None = None,
 ) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the mixing decision, and that column's name.
 
+    ``keep`` names the columns to return if the others are not needed (source and
+    language are); these narrow rows are stored, and each text is read once.
+
     The struct has ``topic``, ``n_tokens`` (words), ``weight`` (its cell's raked
     weight), ``probability`` and ``selected``.  Probabilities are the weights over the
     largest one, so the sample is the largest that meets the targets without
@@ -135,7 +142,14 @@ def mixed(
         return pd.DataFrame({"topic": topic.astype(str), "n_tokens": counts})
 
     about = unused_name(docs, "about")
-    rows = docs.withColumn(about, described(F.col(text_col), F.col(lang_col)))
+    drawn = f"{about}_draw"
+    rows = docs.select(
+        *(keep or docs.columns),
+        described(F.col(text_col), F.col(lang_col)).alias(about),
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / F.lit(float(1 << 53))).alias(drawn),
+    )
+    if keep:
+        rows = settled(rows)
     sums = (
         rows.groupBy(F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), F.col(f"{about}.topic").alias("topic"))
         .agg(F.sum(f"{about}.n_tokens").alias("tokens"))
@@ -178,7 +192,6 @@ def mixed(
         F.struct("source", "lang", "topic").alias(cell), F.struct("weight", "probability").alias(f"{about}_plan")
     )
     key = F.struct(folded("source", F.col(source_col)).alias("source"), folded("lang", F.col(lang_col)).alias("lang"), folded("topic", F.col(f"{about}.topic")).alias("topic"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / F.lit(float(1 << 53))
     chosen = rows.withColumn(cell, key).join(F.broadcast(plan), cell, "left")
     probability = F.coalesce(F.col(f"{about}_plan.probability"), F.lit(0.0))
     decision = F.struct(
@@ -186,14 +199,14 @@ def mixed(
         F.col(f"{about}.n_tokens").alias("n_tokens"),
         F.coalesce(F.col(f"{about}_plan.weight"), F.lit(0.0)).alias("weight"),
         probability.alias("probability"),
-        (draw < probability).alias("selected"),
+        (F.col(drawn) < probability).alias("selected"),
     )
-    return chosen.select(*docs.columns, decision.alias(about)), about
+    return chosen.select(*(keep or docs.columns), decision.alias(about)), about
 
 
 def mixing_report(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", lang_col: str = "lang", **options) -> DataFrame:
     """One row per document: id, source, language and the mixing decision's columns."""
-    rows, about = mixed(docs, id_col=id_col, source_col=source_col, lang_col=lang_col, **options)
+    rows, about = mixed(docs, id_col=id_col, source_col=source_col, lang_col=lang_col, keep=[id_col, source_col, lang_col], **options)
     return rows.select(id_col, source_col, lang_col, f"{about}.*")
 
 
