@@ -102,3 +102,26 @@ def test_latest_state_stream_with_snapshots_equals_batch(spark, tmp_path):
     want = {tuple(r) for r in latest_state(keyed, lay).collect()}
     assert got == want
     assert len(got) == 5
+
+
+def test_history_stream_of_files_with_equal_times_equals_batch(spark, tmp_path):
+    from widthwise.operators.history import scd2_replay
+    from widthwise.sources.landing import read_landed_text
+    from widthwise.streaming import curated_streams
+
+    # made-up record type: a key, a tracked plan and an update date
+    spec = parse_spec("K:2:t Plan:2:t Last_Update_Date:8:D")
+    lay = Layout("TOY3", 12, spec, key=("K",), required_key="K", tracked=("Plan",), rule="SCD2")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ws, now = Workspace(spark), int(time.time()) - 100
+    for names in ("fbd", "ghi"):
+        for k, name in enumerate(names):
+            lines = [f"K1P{ord(name) % 10}20240101", f"K2P{k // 2}20240101", f"  P{k}20240101"]
+            _land(landing, f"{name}.txt", lines, now)
+        curated_streams.start_history_stream(spark, lay, str(landing), ws.path("history"), ws.path("ckpt")).awaitTermination()
+    got = sorted(map(str, curated_streams.history_table(spark, ws.path("history"), lay).collect()))
+    keyed = read_landed_text(spark, str(landing)).filter("length(value) = 12 AND trim(substring(value, 1, 2)) <> ''")
+    want = sorted(map(str, scd2_replay(keyed, lay).collect()))
+    assert got == want
+    assert len([r for r in got if "K='K1'" in r]) == 6

@@ -140,46 +140,60 @@ def scd2_merge(
     return closed.unionByName(new_rows)
 
 
-def scd2_replay(valid_lines: DataFrame, layout: Layout, keys=None, tracked=None, h: HistoryColumns = DEFAULT) -> DataFrame:
-    """The history produced by one run per landed file, in order of (file time, file path).
+def opened_versions(valid_lines: DataFrame, layout: Layout, before: DataFrame | None = None, keys=None, tracked=None) -> DataFrame:
+    """The versions that one run per landed file opens, in order of (file time, file path).
 
-    A run's source is the latest version of each key among the files landed so
-    far; its ``as_of`` is the UTC date of the file's landing time.  Runs that do
-    not touch a key leave it as it is, so only the (key, file) pairs present in
-    the lines matter:
-
-    1. reduce lines to the latest line per (key, file), map-side combined;
-    2. per key, a running maximum over files in landing order gives each run's source line;
-    3. a run opens a version when its source differs from the previous run's in a tracked column;
-    4. each version ends where the key's next version starts.
+    Returns the keys, the file's time and path, and ``_src``, the line that the version
+    holds.  ``before`` gives each key's latest line over earlier runs, as keys and an
+    order struct ``_version``; without it every key's first line opens a version.
     """
-    keys = list(keys or layout.key)
-    tracked = list(tracked or layout.tracked)
+    keys, tracked = list(keys or layout.key), list(tracked or layout.tracked)
     lud = decode_field(layout.field("Last_Update_Date")).alias("_lud")
     per_file = (
         valid_lines.select(*decode_columns(layout, keys), "file_modification_time", "source_file", lud, "value")
         .groupBy(*keys, "file_modification_time", "source_file")
         .agg(F.max(F.struct("_lud", "value")).alias("_m"))
     )
-    runs = Window.partitionBy(*keys).orderBy("file_modification_time", "source_file")
-    so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     order = F.struct(
         F.col("file_modification_time").alias("fmt"),
         F.col("_m._lud").alias("lud"),
         F.col("source_file").alias("src"),
         F.col("_m.value").alias("value"),
     )
-    sourced = per_file.select(
-        *keys, "file_modification_time", "source_file", F.max(order).over(so_far).getField("value").alias("_src")
-    ).withColumn("_prev", F.lag("_src").over(runs))
+    lined = per_file.select(*keys, "file_modification_time", "source_file", order.alias("_order"), F.lit(True).alias("_new"))
+    if before is not None:
+        known = F.col("_version")
+        lined = lined.unionByName(
+            before.select(
+                *keys, known["fmt"].alias("file_modification_time"), known["src"].alias("source_file"), known.alias("_order"), F.lit(False).alias("_new")
+            )
+        )
+    runs = Window.partitionBy(*keys).orderBy("_new", "file_modification_time", "source_file")
+    so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sourced = lined.withColumn("_src", F.max("_order").over(so_far).getField("value")).withColumn("_prev", F.lag("_src").over(runs))
     opens = F.col("_prev").isNull() | any_tracked_differs(
         lambda t: decode_field(layout.field(t), "_src"), lambda t: decode_field(layout.field(t), "_prev"), tracked
     )
-    versions = sourced.filter(opens).select(
-        *keys, "file_modification_time", "source_file", "_src", utc_date("file_modification_time").alias(h.effective)
-    )
-    ends = F.lead(h.effective).over(runs)
-    dated = versions.select("*", ends.alias(h.end))
+    return sourced.filter(F.col("_new") & opens).select(*keys, "file_modification_time", "source_file", "_src")
+
+
+def scd2_replay(valid_lines: DataFrame, layout: Layout, keys=None, tracked=None, h: HistoryColumns = DEFAULT) -> DataFrame:
+    """The history produced by one run per landed file, in order of (file time, file path).
+
+    A run's source is the latest version of each key among the files landed so
+    far; its ``as_of`` is the UTC date of the file's landing time.  Runs that do
+    not touch a key leave it as it is, so only the (key, file) pairs present in
+    the lines matter:
+
+    1. reduce lines to the latest line per (key, file), map-side combined;
+    2. per key, a running maximum over files in landing order gives each run's source line;
+    3. a run opens a version when its source differs from the previous run's in a tracked column;
+    4. each version ends where the key's next version starts.
+    """
+    keys = list(keys or layout.key)
+    versions = opened_versions(valid_lines, layout, keys=keys, tracked=tracked).withColumn(h.effective, utc_date("file_modification_time"))
+    runs = Window.partitionBy(*keys).orderBy("file_modification_time", "source_file")
+    dated = versions.withColumn(h.end, F.lead(h.effective).over(runs))
     return decode_frame(dated, layout, value="_src", keep=[h.effective, h.end, F.col(h.end).isNull().alias(h.current)])
 
 

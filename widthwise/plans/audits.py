@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..domains import DOMAINS, LINE_TABLES, MEDICAL_CLAIMS, MEMBER, SCD2
 from ..functions import duck_sql
 from ..functions.columns import is_blank, name_date, required_key_blank, sender, utc_date, version_order
-from ..functions.decode import decode_columns, decode_field, decode_raw, raw_slice, typed_columns
+from ..functions.decode import decode_columns, decode_field, raw_slice, typed_columns
 from ..layouts import DATE, DATE_SENTINEL
 from ..operators.framing import record_length_split
 from ..operators.history import scd2_close_changed, scd2_seed, tracked_changes_per_file
@@ -100,50 +100,30 @@ def required_key_check(spark: SparkSession, lines_dir: str) -> DataFrame:
 def decode_field_audit(spark: SparkSession, lines_dir: str) -> DataFrame:
     """Per record type and date or numeric field: values checked, undecodable, and open-date sentinels.
 
-    Each valid line is unfolded into (field, characters) rows, one group of
-    fields per decoder (dates; integers; decimals of one precision, scale and
-    sign), so every decoder is one small expression applied to many rows; the
-    counts are partial aggregates per field, and only those are shuffled.
+    All fields of a type share one aggregation over its valid lines; what does not
+    decode and is no sentinel is invalid.  Only one row of counts per task is shuffled.
     """
 
     def build(lines, lay):
-        good = valid_lines(lines, lay)
         fields = [f for f in lay.columns if f.audit_kind]
-        classes: dict[tuple, int] = {}
-        for f in fields:
-            classes.setdefault((f.kind, f.precision, f.scale, f.signed), len(classes))
-        reps = {i: next(f for f in fields if (f.kind, f.precision, f.scale, f.signed) == c) for c, i in classes.items()}
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("field_name"),
-                    F.lit(classes[(f.kind, f.precision, f.scale, f.signed)]).alias("cls"),
-                    raw_slice(f).alias("raw"),
-                )
-                for f in fields
-            ]
-        )
-        rows = good.select(F.inline(cells))
-        raw = F.col("raw")
-        undecodable = None
-        for i, rep in reps.items():
-            test = decode_raw(rep, raw).isNull() & ~((raw == F.lit(DATE_SENTINEL)) if rep.kind == DATE else F.lit(False))
-            undecodable = F.when(F.col("cls") == i, test) if undecodable is None else undecodable.when(F.col("cls") == i, test)
-        date_classes = [i for i, rep in reps.items() if rep.kind == DATE]
-        sentinel = F.col("cls").isin(date_classes) & (raw == F.lit(DATE_SENTINEL)) if date_classes else F.lit(False)
-        counted = rows.groupBy("field_name").agg(
-            F.count(F.lit(1)).alias("checked_values"),
-            F.count_if(undecodable).alias("invalid_values"),
-            F.count_if(sentinel).alias("sentinel_values"),
-        )
-        # fields of a type with no valid line still get a row, with zero counts
-        names = spark.createDataFrame([(f.name, f.audit_kind) for f in fields], "field_name string, kind string")
-        return names.join(counted, ["field_name"], "left").select(
-            F.lit(lay.domain).alias("domain"),
-            "field_name",
-            "kind",
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("checked_values", "invalid_values", "sentinel_values")],
+        opened = {f.name: F.count_if(raw_slice(f) == DATE_SENTINEL) if f.kind == DATE else F.lit(0).cast("bigint") for f in fields}
+        counts = valid_lines(lines, lay).agg(
+            F.count(F.lit(1)).alias("_lines"),
+            *[F.count(decode_field(f)).alias(f"_known_{f.name}") for f in fields],
+            *[opened[f.name].alias(f"_open_{f.name}") for f in fields],
         )
+        rows = [
+            F.struct(
+                F.lit(lay.domain).alias("domain"),
+                F.lit(f.name).alias("field_name"),
+                F.lit(f.audit_kind).alias("kind"),
+                F.col("_lines").alias("checked_values"),
+                (F.col("_lines") - F.col(f"_known_{f.name}") - F.col(f"_open_{f.name}")).alias("invalid_values"),
+                F.col(f"_open_{f.name}").alias("sentinel_values"),
+            )
+            for f in fields
+        ]
+        return counts.select(F.inline(F.array(*rows)))
 
     return per_domain(spark, lines_dir, build)
 
@@ -204,15 +184,11 @@ def resent_record_detection(spark: SparkSession, lines_dir: str) -> DataFrame:
             key = F.concat_ws("::", *decode_columns(lay, lay.key))
         else:
             key = decode_field(lay.field(lay.key[0]))
-        # per (line, file) first, so a line repeated inside one file collapses map-side;
-        # then per line: occurrences, distinct files and the earliest file, without a distinct aggregate
-        per_file = good.groupBy("value", "source_file").agg(
-            F.count(F.lit(1)).alias("_n"), F.min("file_modification_time").alias("_landed")
-        )
-        grouped = per_file.groupBy("value").agg(
-            F.sum("_n").alias("occurrences"),
-            F.count(F.lit(1)).alias("files"),
-            F.min(F.struct("_landed", "source_file")).getField("source_file").alias("first_file"),
+        # one shuffle of lines: copies collapse map-side, and a line's set of files is at most the files landed
+        grouped = good.groupBy("value").agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
+            F.min(F.struct("file_modification_time", "source_file")).getField("source_file").alias("first_file"),
         )
         return grouped.filter(F.col("occurrences") >= 2).select(
             F.lit(lay.domain).alias("domain"), key.alias("record_key"), "value", "occurrences", "files", "first_file"

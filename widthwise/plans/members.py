@@ -70,7 +70,10 @@ def member_identity_clusters(spark: SparkSession, lines_dir: str) -> DataFrame:
         "Member_ID", F.concat(F.lit("S:"), "SSN").alias("attr")
     )
     mid = cur.filter(F.trim("Medicaid_ID") != "").select("Member_ID", F.concat(F.lit("M:"), "Medicaid_ID").alias("attr"))
-    edges = ssn.unionByName(mid)
+    held = ssn.unionByName(mid)
+    # most members share nothing: only attributes held by several enter the iteration
+    shared = held.groupBy("attr").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    edges = held.join(shared.select("attr"), "attr", "left_semi")
     comp = connected_components(edges, "Member_ID", "attr")
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     sized = comp.join(sizes, "cluster_id")

@@ -5,9 +5,9 @@
   latest line (one row of state per key).  Each micro-batch emits the keys it
   changed (update mode) and appends them as its own partition; readers keep
   per key the latest version, so re-applying a batch is harmless.
-* :func:`start_history_stream`: one landed file per micro-batch is one type-2
-  history run: the keys the file touched are compared with their current
-  versions, and only the versions the run opens are appended.
+* :func:`start_history_stream`: every landed file is one type-2 history run;
+  the lines of a micro-batch's files are compared with the latest earlier line
+  of their keys, and only the versions that the files open are appended.
 * :func:`start_landing_volume_stream`: per-file line counts, final per
   micro-batch because a file never spans two; late files count on their
   landing day and nothing is dropped for lateness.
@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import required_key_blank, utc_date, version_order
-from ..functions.decode import decode_columns
+from ..functions.decode import decode_columns, decode_frame
 from ..layouts import Layout
-from ..operators.history import any_tracked_differs
+from ..operators.history import opened_versions
 from ..operators.latest import ORDER, decode_latest, latest_lines, merge_by_order
 from .raw_ingest import landed_text_stream
 
@@ -141,25 +141,30 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _version_schema(layout: Layout) -> T.StructType:
+    """Opened versions: the typed row, its effective date, and the file that opened it."""
+    more = [("effective_date", T.DateType()), ("opened_at", T.TimestampType()), ("opened_by", T.StringType())]
+    return T.StructType(list(layout.schema.fields) + [T.StructField(name, kind) for name, kind in more])
+
+
 def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str, root: str, checkpoint: str) -> StreamingQuery:
-    """One landed file per micro-batch, applied as one type-2 history run.
+    """Type-2 history of landed files: those new in a micro-batch apply in order of (file time, file path).
 
     Both tables are append-only, one partition per micro-batch:
 
-    * ``latest``: the keys the file touched, with their latest line over all
+    * ``latest``: the keys the files touched, with their latest line over all
       files so far (earlier partitions hold the rest);
-    * ``versions``: the versions the run opened (new keys, and keys whose
+    * ``versions``: the versions the files opened (new keys, and keys whose
       tracked columns changed), with their ``effective_date``.
 
-    A run reads only earlier partitions, for the keys it touches, so a retry
-    recomputes and replaces exactly its own partition.  The end of a version is
-    the start of the key's next one, derived when reading (:func:`history_table`).
+    A micro-batch reads only earlier ``latest`` partitions, for the keys it touches,
+    so a retry recomputes and replaces exactly its own partitions.  The end of a
+    version is the start of the key's next one, derived when reading
+    (:func:`history_table`).
     """
     keys = list(layout.key)
-    tracked = list(layout.tracked)
-    lines = landed_text_stream(spark, landing_dir, max_files_per_trigger=1)
+    lines = landed_text_stream(spark, landing_dir)
     order_schema = _order_type(layout, lines)
-    version_schema = T.StructType(list(layout.schema.fields) + [T.StructField("effective_date", T.DateType())])
     latest_path, versions_path, quarantine = f"{root}/latest", f"{root}/versions", f"{root}/blank_keys"
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -168,25 +173,18 @@ def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str,
             valid = batch.filter(F.length("value") == F.lit(layout.record_length))
             blank = required_key_blank(layout)
             _write_batch(valid.filter(blank), quarantine, batch_id)
-            landed = batch.agg(F.min(utc_date("file_modification_time"))).first()[0]
-            if landed is None:
-                return
-            touched = latest_lines(valid.filter(~blank), layout, keys)
+            keyed = valid.filter(~blank)
+            touched = latest_lines(keyed, layout, keys)
             earlier = _batch_partitions(latest_path, spark, order_schema).filter(F.col("batch_id") < batch_id).drop("batch_id")
-            so_far = merge_by_order(earlier.join(touched.select(*keys), keys, "left_semi"), touched, keys)
-            _write_batch(so_far, latest_path, batch_id)
-            source = decode_latest(so_far, layout)
-            versions = _batch_partitions(versions_path, spark, version_schema).filter(F.col("batch_id") < batch_id)
-            current = (
-                versions.join(touched.select(*keys), keys, "left_semi")
-                .withColumn("_last", F.max("batch_id").over(Window.partitionBy(*keys)))
-                .filter(F.col("batch_id") == F.col("_last"))
-                .select(*keys, *[F.col(t).alias(f"_c_{t}") for t in tracked], F.lit(True).alias("_known"))
+            known = earlier.join(touched.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.max(ORDER).alias(ORDER))
+            opened = opened_versions(keyed, layout, before=known).select(
+                F.col("_src").alias("value"),
+                utc_date("file_modification_time").alias("effective_date"),
+                F.col("file_modification_time").alias("opened_at"),
+                F.col("source_file").alias("opened_by"),
             )
-            compared = source.join(current, keys, "left")
-            opens = F.col("_known").isNull() | any_tracked_differs(lambda t: F.col(t), lambda t: F.col(f"_c_{t}"), tracked)
-            opened = compared.filter(opens).select(*layout.column_names, F.lit(landed).cast("date").alias("effective_date"))
-            _write_batch(opened, versions_path, batch_id)
+            _write_batch(decode_frame(opened, layout, keep=opened.columns[1:]), versions_path, batch_id)
+            _write_batch(merge_by_order(known, touched, keys), latest_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -195,10 +193,8 @@ def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str,
 
 def history_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """The type-2 history: every opened version, ended where its key's next version starts."""
-    keys = list(layout.key)
-    version_schema = T.StructType(list(layout.schema.fields) + [T.StructField("effective_date", T.DateType())])
-    versions = _batch_partitions(f"{root}/versions", spark, version_schema)
-    nxt = F.lead("effective_date").over(Window.partitionBy(*keys).orderBy("batch_id"))
+    versions = _batch_partitions(f"{root}/versions", spark, _version_schema(layout))
+    nxt = F.lead("effective_date").over(Window.partitionBy(*layout.key).orderBy("batch_id", "opened_at", "opened_by"))
     return versions.select(*layout.column_names, "effective_date", nxt.alias("end_date")).withColumn(
         "is_current", F.col("end_date").isNull()
     )
