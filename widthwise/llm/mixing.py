@@ -142,7 +142,7 @@ def mixed(
         return pd.DataFrame({"topic": topic.astype(str), "n_tokens": counts})
 
     about = unused_name(docs, "about")
-    drawn = f"{about}_draw"
+    drawn, cell, planned = (unused_name(docs, f"{about}_{part}") for part in ("draw", "cell", "plan"))
     rows = docs.select(
         *(keep or docs.columns),
         described(F.col(text_col), F.col(lang_col)).alias(about),
@@ -187,17 +187,16 @@ def mixed(
         (s, g, t, float(weights[i, j, k]), float(weights[i, j, k] / top))
         for i, s in enumerate(values["source"]) for j, g in enumerate(values["lang"]) for k, t in enumerate(values["topic"])
     ]
-    cell = f"{about}_cell"
     plan = docs.sparkSession.createDataFrame(listed, "source string, lang string, topic string, weight double, probability double").select(
-        F.struct("source", "lang", "topic").alias(cell), F.struct("weight", "probability").alias(f"{about}_plan")
+        F.struct("source", "lang", "topic").alias(cell), F.struct("weight", "probability").alias(planned)
     )
     key = F.struct(folded("source", F.col(source_col)).alias("source"), folded("lang", F.col(lang_col)).alias("lang"), folded("topic", F.col(f"{about}.topic")).alias("topic"))
     chosen = rows.withColumn(cell, key).join(F.broadcast(plan), cell, "left")
-    probability = F.coalesce(F.col(f"{about}_plan.probability"), F.lit(0.0))
+    probability = F.coalesce(F.col(f"{planned}.probability"), F.lit(0.0))
     decision = F.struct(
         F.col(f"{about}.topic").alias("topic"),
         F.col(f"{about}.n_tokens").alias("n_tokens"),
-        F.coalesce(F.col(f"{about}_plan.weight"), F.lit(0.0)).alias("weight"),
+        F.coalesce(F.col(f"{planned}.weight"), F.lit(0.0)).alias("weight"),
         probability.alias("probability"),
         (F.col(drawn) < probability).alias("selected"),
     )
