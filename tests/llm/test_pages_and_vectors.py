@@ -74,6 +74,17 @@ def test_vector_links_match_brute_force_across_shards(spark, monkeypatch):
     assert got["audited_recall"].iloc[0] > 0.9
 
 
+def test_a_large_group_of_near_copies_keeps_all_its_links(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(size=16) + rng.normal(size=(1500, 16)) * 0.12, rng.normal(size=(300, 16))])
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 100)
+    rows = [(i, [float(v) for v in row], 1) for i, row in enumerate(x)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).toPandas().set_index("vec_id").sort_index()
+    links, root = _brute(np.arange(len(x)), np.ones(len(x)), vectors.unit_rows(x), 0.98)
+    assert links.sum() > 100_000
+    assert got["n_links"].tolist() == links.tolist() and got["component_id"].tolist() == root.tolist()
+
+
 def test_unusable_vectors_stay_alone(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

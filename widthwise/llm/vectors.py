@@ -1,18 +1,20 @@
-"""Near-duplicate embeddings through a pruned neighbour graph.
+"""Near-duplicate embeddings by exact comparison of clustered shards.
 
-Vectors are clustered, and each goes to the shards of its nearest clusters, so that
-shards overlap.  Every shard links its vectors to a few diverse neighbours (robust
-pruning); a vector's lists from all of its shards are then united.  Each vector is
-looked up once, in the shard of its nearest cluster: a greedy walk from the shard's
-medoid leads to its surroundings, and from there, and from its own place, the search
-spreads over everything in range.  Every link is verified by its cosine in double
-precision, and recall is measured against brute force on a sample.
+Vectors are clustered, and each cluster is cut into shards of bounded size, so a large
+group of near copies is spread over many tasks.  Angles obey the triangle inequality:
+two shards whose centres lie further apart than their radii and the widest angle of a
+link cannot hold a link between them, and are skipped.  Every other pair of shards is
+compared in double precision, without the rows that lie too far from the other shard
+along the line between both centres.  No link is missed, whatever the clusters are
+like; recall is measured against brute force on a sample all the same.
 
 Equal vectors are folded into one before all this.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,17 +24,12 @@ from pyspark.sql import functions as F
 from .frames import numbered, settled
 from .links import link_roots, spanning_forest
 
-SHARD_ROWS = 2500
-OVERLAP = 2
-DEGREE = 24
+SHARD_ROWS = 1000
 CLUSTER_SAMPLE = 20_000
 AUDITED_ROWS = 200
 
-_CANDIDATES = 64
-_ALPHA = 1.2
-_RANGE_SLACK = 0.02
-_BLOCK = 256
-_SEEN_BYTES = 1 << 22
+_STRIP = 1024
+_ROUNDING = 1e-6
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -42,84 +39,6 @@ def unit_rows(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def pruned_neighbours(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Up to DEGREE neighbours per row (-1: none), near ones first, none of them closer to an earlier one than to the row.
-
-    Candidates are the nearest rows and some random ones, which keep clusters connected.
-    """
-    n = len(x)
-    out = np.full((n, DEGREE), -1)
-    nearest, others = min(_CANDIDATES, n - 1), min(_CANDIDATES // 2, n - 1)
-    for start in range(0, n if n > 1 else 0, _BLOCK):
-        rows = np.arange(start, min(start + _BLOCK, n))
-        sims = x[rows] @ x.T
-        sims[np.arange(len(rows)), rows] = -2
-        near = np.argpartition(-sims, nearest - 1, axis=1)[:, :nearest]
-        picked = np.hstack([near, rng.integers(0, n, (len(rows), others))])
-        own = np.take_along_axis(sims, picked, axis=1)
-        order = np.argsort(-own, axis=1, kind="stable")
-        picked, own = np.take_along_axis(picked, order, axis=1), np.take_along_axis(own, order, axis=1)
-        points = x[picked]
-        between = points @ points.transpose(0, 2, 1)
-        alive = own > -2
-        at = np.arange(len(rows))
-        for k in range(DEGREE):
-            some = alive.any(axis=1)
-            if not some.any():
-                break
-            best = alive.argmax(axis=1)
-            out[rows[some], k] = picked[at, best][some]
-            alive &= _ALPHA**2 * (1 - between[at, best]) > 1 - own
-            alive[at, best] = False
-    return out
-
-
-def search_range(x: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, least: float):
-    """Yields (query rows, found rows) of all other rows with a cosine of ``least`` or more that the graph leads to."""
-    n = len(x)
-    links = [np.repeat(np.arange(n), [len(a) for a in neighbours]), np.concatenate(neighbours)]
-    a, b = np.concatenate(links), np.concatenate(links[::-1])
-    order = np.argsort(a, kind="stable")
-    target, first = b[order], np.searchsorted(a[order], np.arange(n + 1))
-    ahead = np.arange(n)[:, None].repeat(DEGREE, axis=1)
-    for k, own in enumerate(neighbours):
-        ahead[k, : min(DEGREE, len(own))] = own[:DEGREE]
-    medoid = int(np.argmax(x @ x.mean(axis=0)))
-    step = max(1, min(1024, _SEEN_BYTES // n))
-    for start in range(0, len(queries), step):
-        q = queries[start : start + step]
-        at, sims = np.full(len(q), medoid), x[q] @ x[medoid]
-        while True:
-            around = np.einsum("qkd,qd->qk", x[ahead[at]], x[q])
-            best = around.argmax(axis=1)
-            better = around[np.arange(len(q)), best] > sims + 1e-12
-            if not better.any():
-                break
-            at = np.where(better, ahead[at, best], at)
-            sims = np.where(better, around[np.arange(len(q)), best], sims)
-        seen = np.zeros(len(q) * n, dtype=bool)
-        codes = np.unique(np.concatenate([np.arange(len(q)) * n + at, np.arange(len(q)) * n + q]))
-        found = []
-        while len(codes):
-            seen[codes] = True
-            who, node = np.divmod(codes, n)
-            cosine = np.concatenate([np.einsum("ij,ij->i", x[q[who[k : k + 100_000]]], x[node[k : k + 100_000]]) for k in range(0, len(who), 100_000)])
-            found.append(codes[(cosine >= least) & (node != q[who])])
-            who, node = who[cosine >= least - _RANGE_SLACK], node[cosine >= least - _RANGE_SLACK]
-            fresh = [np.empty(0, dtype=codes.dtype)]
-            for k in range(0, len(who), 50_000):
-                w, m = who[k : k + 50_000], node[k : k + 50_000]
-                counts = first[m + 1] - first[m]
-                places = np.repeat(first[m] - np.r_[0, counts.cumsum()[:-1]], counts) + np.arange(counts.sum())
-                reached = np.repeat(w, counts) * n + target[places]
-                reached = np.unique(reached[~seen[reached]])
-                seen[reached] = True
-                fresh.append(reached)
-            codes = np.concatenate(fresh)
-        who, node = np.divmod(np.concatenate(found), n)
-        yield q[who], node
-
-
 def _centres(rows: np.ndarray, count: int) -> np.ndarray:
     centres = rows[np.linspace(0, len(rows) - 1, count).astype(int)]
     for _ in range(10):
@@ -129,61 +48,156 @@ def _centres(rows: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _shard_vectors(points: DataFrame) -> DataFrame:
-    """``points`` (row, space, vector, copies) with their ``shards``: the numbers of the nearest clusters, nearest first.
+def _shard_rows(size: int) -> int:
+    """Rows per shard of a space with ``size`` vectors: more in a large one, since each shard is sent once per partner."""
+    return max(SHARD_ROWS, min(8 * SHARD_ROWS, size // 16))
+
+
+def _sharded(points: DataFrame) -> DataFrame:
+    """``points`` (row, space, vector, copies) with their ``shard``, a part of bounded size of the nearest cluster.
 
-    Clusters are fitted on at most CLUSTER_SAMPLE rows, however many there are.
+    Clusters are fitted on at most CLUSTER_SAMPLE rows, however many there are; they
+    only decide how many pairs of shards can be skipped.
     """
     sizes = {r["space"]: r["count"] for r in points.groupBy("space").count().filter(F.col("count") > SHARD_ROWS).collect()}
-    centres = {}
-    if sizes:
-        sample = points.filter(F.col("space").isin(list(sizes))).orderBy(F.xxhash64("row"), "row").limit(CLUSTER_SAMPLE).select("space", "vector").toPandas()
-        for space, group in sample.groupby("space"):
-            centres[space] = _centres(unit_rows(group["vector"]), min(-(-OVERLAP * sizes[space] // SHARD_ROWS), max(1, len(group) // 8)))
-
-    @F.pandas_udf("array<int>")
+    if not sizes:
+        return points.withColumn("shard", F.lit(0).cast("long"))
+    sample = points.filter(F.col("space").isin(list(sizes))).orderBy(F.xxhash64("row"), "row").limit(CLUSTER_SAMPLE).select("space", "vector").toPandas()
+    centres = {
+        space: _centres(unit_rows(group["vector"]), min(-(-sizes[space] // _shard_rows(sizes[space])), max(1, len(group) // 8)))
+        for space, group in sample.groupby("space")
+    }
+
+    @F.pandas_udf("long")
     def nearest(spaces: pd.Series, vectors: pd.Series) -> pd.Series:
-        out = pd.Series([[0]] * len(spaces), dtype=object)
+        out = pd.Series(0, index=spaces.index)
         for space, group in vectors.groupby(spaces):
             if space in centres:
-                best = np.argsort(-(unit_rows(group) @ centres[space].T), axis=1, kind="stable")[:, :OVERLAP]
-                for k, shards in zip(group.index, best.tolist()):
-                    out[k] = shards
+                out[group.index] = np.argmax(unit_rows(group) @ centres[space].T, axis=1)
         return out
 
-    return points.withColumn("shards", nearest("space", "vector"))
-
-
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    rows = shard["row"].to_numpy()
-    near = pruned_neighbours(unit_rows(shard["vector"]), np.random.default_rng(0))
-    return pd.DataFrame({"row": rows, "near": [rows[a[a >= 0]] for a in near]})
-
-
-def _searcher(least: float):
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        """A row (a, NULL, links) per vector at home in the shard, and rows (a, b, NULL) that connect linked vectors."""
-        shard = shard.sort_values("row", ignore_index=True)
-        rows, copies = shard["row"].to_numpy(), shard["copies"].to_numpy()
-        place = pd.Series(np.arange(len(rows)), index=rows)
-        near = [place.reindex(np.unique(np.concatenate(a))).dropna().to_numpy(dtype=int) for a in shard["near"]]
-        home = np.nonzero(shard["home"].to_numpy())[0]
-        links, from_, to = np.zeros(len(rows)), [], []
-        for q, found in search_range(unit_rows(shard["vector"]), near, home, least):
-            links += np.bincount(q, weights=copies[found], minlength=len(rows))
-            a, b = spanning_forest(rows[q], rows[found])
-            from_.append(a)
-            to.append(b)
-        a, b = (np.concatenate(x) if x else np.empty(0, dtype=int) for x in (from_, to))
-        return pd.DataFrame(
-            {
-                "a": np.concatenate([rows[home], a]),
-                "b": pd.array([*[None] * len(home), *b.tolist()], dtype="Int64"),
-                "links": pd.array([*links[home].astype(int).tolist(), *[None] * len(a)], dtype="Int64"),
-            }
+    clustered = settled(points.withColumn("cluster", nearest("space", "vector")))
+    counts = clustered.groupBy("space", "cluster").count().filter(F.col("count") > SHARD_ROWS).collect()
+    parts = [(r["space"], r["cluster"], -(-r["count"] // _shard_rows(sizes[r["space"]]))) for r in counts]
+    cut = points.sparkSession.createDataFrame(parts, "space string, cluster long, parts long")
+    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
+    return clustered.join(F.broadcast(cut), ["space", "cluster"], "left").select(*points.columns, (F.shiftleft("cluster", 32) + part).alias("shard"))
+
+
+_SHARD = "space string, shard long, rows array<long>, copies array<long>, vectors binary, centre array<double>, radius double"
+
+
+def _pack(members: pd.DataFrame) -> pd.DataFrame:
+    """One row for a whole shard, with its unit vectors, their centre and the widest angle to it."""
+    x = unit_rows(members["vector"])
+    centre = x.mean(axis=0)
+    centre = centre / length if (length := np.linalg.norm(centre)) > _ROUNDING else x[0]
+    radius = float(np.arccos(np.clip(x @ centre, -1, 1)).max())
+    first = members.iloc[0]
+    return pd.DataFrame(
+        {
+            "space": [first["space"]], "shard": [first["shard"]], "rows": [members["row"].to_numpy()], "copies": [members["copies"].to_numpy()],
+            "vectors": [x.tobytes()], "centre": [centre], "radius": [radius],
+        }
+    )
+
+
+def _paired(shards: DataFrame, least: float) -> DataFrame:
+    """``shards`` once for each ``pair`` (of shard numbers, the lower first) that may hold a link, a shard with itself included."""
+    several = shards.groupBy("space").count().filter("count > 1").select("space")
+    known = {
+        space: (g["shard"].to_numpy(), np.stack(g["centre"]), g["radius"].to_numpy())
+        for space, g in shards.join(several, "space", "left_semi").select("space", "shard", "centre", "radius").toPandas().groupby("space")
+    }
+    widest = math.acos(min(1.0, max(-1.0, least)))
+
+    @F.pandas_udf("array<long>")
+    def partners(spaces: pd.Series, numbers: pd.Series) -> pd.Series:
+        out = []
+        for space, number in zip(spaces, numbers):
+            if space not in known:
+                out.append([number])
+                continue
+            shard, centre, radius = known[space]
+            own = int(np.nonzero(shard == number)[0][0])
+            apart = np.arccos(np.clip(centre @ centre[own], -1, 1))
+            near = apart <= radius + radius[own] + widest + _ROUNDING
+            near[own] = True
+            out.append(shard[near].tolist())
+        return pd.Series(out, dtype=object)
+
+    other = shards.withColumn("other", F.explode(partners("space", "shard")))
+    return other.select("space", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"), "rows", "copies", "vectors")
+
+
+def _joined(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(item, root) links that connect all items ``a`` (rows) and ``b`` (columns) that ``near`` connects.
+
+    Each round takes one link per row and column that still has one to another group.
+    """
+    items, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    at_a, at_b = place[: len(a)], place[len(a) :]
+    root, left = np.arange(len(items)), near
+    u = v = np.empty(0, dtype=np.int64)
+    while True:
+        i, j = np.nonzero(left.any(axis=1))[0], np.nonzero(left.any(axis=0))[0]
+        if not len(i):
+            return items[u], items[v]
+        u = np.concatenate([u, at_a[i], at_a[left[:, j].argmax(axis=0)]])
+        v = np.concatenate([v, at_b[left[i].argmax(axis=1)], at_b[j]])
+        u, v = spanning_forest(u, v)
+        root[u] = v
+        left = near & (root[at_a][:, None] != root[at_b][None, :])
+
+
+def _comparer(least: float):
+    reach = math.sqrt(max(0.0, 2 - 2 * least)) + _ROUNDING
+    found_type = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
+
+    def compare(pair: pa.Table) -> pa.Table:
+        """Rows (a, NULL, links) with the number of links of a vector, and rows (a, b, NULL) that connect linked ones."""
+        sides = []
+        for rows, copies, vectors in zip(*(pair.column(c).to_pylist() for c in ("rows", "copies", "vectors"))):
+            sides.append((np.array(rows), np.array(copies), np.frombuffer(vectors).reshape(len(rows), -1)))
+        (a, copies_a, x), (b, copies_b, y) = sides[0], sides[-1]
+        alone = len(sides) == 1
+        if not alone:
+            line = x.mean(axis=0) - y.mean(axis=0)
+            line = line / max(np.linalg.norm(line), 1e-300)
+            on_x, on_y = x @ line, y @ line
+            keep_a, keep_b = on_x <= on_y.max() + reach, on_y >= on_x.min() - reach
+            a, copies_a, x, b, copies_b, y = a[keep_a], copies_a[keep_a], x[keep_a], b[keep_b], copies_b[keep_b], y[keep_b]
+        links_a, links_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        from_, to = [], []
+        for start in range(0, len(a), _STRIP):
+            strip = slice(start, start + _STRIP)
+            near = x[strip] @ y.T >= least
+            if alone:
+                near[np.arange(len(near)), start + np.arange(len(near))] = False
+            i, j = np.nonzero(near.any(axis=1))[0], np.nonzero(near.any(axis=0))[0]
+            if not len(i):
+                continue
+            near = near[np.ix_(i, j)]
+            links_a[start + i] += (near @ copies_b[j].astype(np.float64)).astype(np.int64)
+            if not alone:
+                links_b[j] += (copies_a[strip][i].astype(np.float64) @ near).astype(np.int64)
+            u, v = _joined(near, a[strip][i], b[j])
+            from_.append(u)
+            to.append(v)
+        u, v = spanning_forest(np.concatenate(from_), np.concatenate(to)) if from_ else (np.empty(0, np.int64),) * 2
+        counted, links = np.concatenate([a, b]), np.concatenate([links_a, links_b])
+        counted, links = counted[links > 0], links[links > 0]
+        none = lambda n: pa.nulls(n, pa.int64())
+        return pa.table(
+            [
+                pa.chunked_array([pa.array(counted, pa.int64()), pa.array(u, pa.int64())]),
+                pa.chunked_array([none(len(counted)), pa.array(v, pa.int64())]),
+                pa.chunked_array([pa.array(links, pa.int64()), none(len(u))]),
+            ],
+            schema=found_type,
         )
 
-    return search
+    return compare
 
 
 def audited_recall(points: DataFrame, links: DataFrame, least: float, rows: int = AUDITED_ROWS) -> float:
@@ -191,7 +205,7 @@ def audited_recall(points: DataFrame, links: DataFrame, least: float, rows: int
 
     The sampled vectors are compared with all others, on the cluster.
     """
-    picked = points.orderBy(F.xxhash64("row", F.lit(1)), "row").limit(rows).join(links, "row").select("row", "space", "vector", "links").toPandas()
+    picked = points.orderBy(F.xxhash64("row", F.lit(1)), "row").limit(rows).join(links, "row", "left").select("row", "space", "vector", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
     by_space = {space: (g["row"].to_numpy(), unit_rows(g["vector"])) for space, g in picked.groupby("space")}
 
     def count(batches):
@@ -233,20 +247,15 @@ def near_duplicate_vectors(
     equal = settled(
         rows.filter("space is not null").groupBy("space", "vector").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
     )
-    points = settled(_shard_vectors(equal.withColumnRenamed("first", "row")))
-    members = points.select("row", "space", "vector", "copies", F.posexplode("shards").alias("rank", "shard"))
-    lists = settled(members.groupBy("space", "shard").applyInPandas(_build, "row long, near array<long>"))
-    united = settled(lists.groupBy("row").agg(F.collect_list("near").alias("near")))
-    found = settled(
-        members.withColumn("home", F.col("rank") == 0).join(united, "row")
-        .groupBy("space", "shard").applyInPandas(_searcher(least), "a long, b long, links long")
-    )
-    links = found.filter("b is null").select(F.col("a").alias("row"), "links")
+    points = equal.select(F.col("first").alias("row"), "space", "vector", "copies")
+    shards = settled(_sharded(points).groupBy("space", "shard").applyInPandas(_pack, _SHARD))
+    found = settled(_paired(shards, least).groupBy("space", "low", "high").applyInArrow(_comparer(least), "a long, b long, links long"))
+    links = settled(found.filter("b is null").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("links")))
     recall = audited_recall(points, links, least)
     roots = settled(link_roots(found.filter("b is not null").select("a", "b")))
     rooted = settled(
-        equal.join(roots, equal["first"] == roots["item"], "left").join(links.withColumnRenamed("row", "first"), "first")
-        .select("space", "vector", "first_id", F.coalesce("root", "first").alias("root"), (F.col("links") + F.col("copies") - 1).alias("n_links"))
+        equal.join(roots, equal["first"] == roots["item"], "left").join(links.withColumnRenamed("row", "first"), "first", "left")
+        .select("space", "vector", "first_id", F.coalesce("root", "first").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     groups = settled(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     known = settled(rooted.join(groups, "root").select("space", "vector", "n_links", "component_id"))
