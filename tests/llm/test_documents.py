@@ -140,6 +140,32 @@ def test_a_word_that_only_stands_by_one_address_goes_with_it(spark, tmp_path):
     assert all(clean[k] == t for k, t in rows if k >= 6)
 
 
+@pytest.fixture
+def split_anew(spark):
+    """A function after which files are read in one partition instead of one each."""
+    names = ("spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")
+    spark.conf.set(names[0], str(1 << 40))
+    yield lambda: (spark.conf.set(names[0], "0"), spark.conf.set(names[1], "1"))
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("stage", [simhash.drop_near_duplicates, privacy.sanitise], ids=lambda f: f.__name__)
+def test_rows_keep_their_results_when_files_are_split_anew(stage, spark, tmp_path, split_anew):
+    # All addresses and texts are made up for this test.
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(20)]
+    rows = [(k, f"{texts[k % 20]} {'user@example.org' if k % 3 else ''}") for k in range(20)] * 2
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id").write.parquet(str(tmp_path / "d"))
+    result = stage(spark.read.parquet(str(tmp_path / "d")))
+    split_anew()
+    found = result.collect()
+    if stage is privacy.sanitise:
+        assert len(found) == 40 and not any("@" in r["text"] for r in found)
+    else:
+        assert sorted(r["doc_id"] for r in found) == list(range(20))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     words = {
         "en": "the and that with house water people think nothing through",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,14 @@ def unused_name(df: DataFrame, base: str) -> str:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Adds a row number that is unique per row.
 
-    Two evaluations over the same stored files number the rows alike, so results
-    computed from one can be joined to the other.
+    Each evaluation may number the rows anew, since a scan is split by the cores there
+    are at the time; whatever is used more than once must be settled or stored first.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from Parquet files in the shared folder; for wide rows, of which later steps need some columns."""
+    path = f"{shared_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

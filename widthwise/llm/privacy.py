@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import numbered, settled, unused_name
+from .frames import numbered, settled, stored, unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -194,11 +194,10 @@ def privacy_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, D
 
     The second has one row per document: ``row``, ``spans`` (start, kind, end,
     value) of personal data and ``words`` (start, end, removed) of disclosing words
-    near it.  NULL and empty texts have neither.  ``docs`` is read more than once, so
-    it should be stored.
+    near it.  NULL and empty texts have neither.
     """
     row = unused_name(docs, "row")
-    rows = numbered(docs, row)
+    rows = stored(numbered(docs, row))
     texts = rows.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
     found = settled(find_personal_data(texts))
     telling = settled(disclosing_words(texts, found))
@@ -217,7 +216,7 @@ def privacy_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Both are strings of ``kind:start:end``, by start and then kind, with offsets in
     characters; ``spans`` has the disclosing words too, as kind ``term``.
     """
-    rows, marks = privacy_spans(docs, text_col)
+    rows, marks = privacy_spans(docs.select(id_col, text_col), text_col)
     row = rows.columns[-1]
     kind = lambda k: F.element_at(F.array(*map(F.lit, (*KINDS, TERM))), k + 1)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s["kind"]), s["start"], s["end"])), ",")

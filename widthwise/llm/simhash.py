@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import numbered, settled, unused_name
+from .frames import numbered, settled, stored, unused_name
 from .links import link_roots, spanning_forest
 
 PARTS = 4
@@ -170,12 +170,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The first row, in stored order, of each group of near duplicates, with its columns unchanged.
-
-    ``docs`` is read twice, so it should be stored.
-    """
+    """The first row, in stored order, of each group of near duplicates, with its columns unchanged."""
     row = unused_name(docs, "row")
-    rows = numbered(docs, row)
+    rows = stored(numbered(docs, row))
     groups = simhash_groups(rows, row, text_col, shingle_words, max_distance)
     first = settled(groups.filter(F.col(row) == F.col("component_id")).select(row))
     return rows.join(first, row, "left_semi").drop(row)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import shared_root
-from .frames import numbered, settled, unused_name
+from .frames import numbered, settled, stored, unused_name
 
 WARC_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.jsonl"
@@ -100,11 +100,13 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     store.create_dir(root, recursive=True)
     row = unused_name(pages, "row")
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
-    rows = numbered(pages, row).select(
-        F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row")).alias("key"),
-        F.col(url_col).cast("string").alias("url"),
-        payload.alias("payload"),
-        F.sha1(payload).alias("sha1"),
+    rows = stored(
+        numbered(pages, row).select(
+            F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row")).alias("key"),
+            F.col(url_col).cast("string").alias("url"),
+            payload.alias("payload"),
+            F.sha1(payload).alias("sha1"),
+        )
     )
     first = settled(rows.groupBy("sha1").agg(F.min("key").alias("first")))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
