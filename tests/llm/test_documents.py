@@ -140,6 +140,15 @@ def test_a_word_that_only_stands_by_one_address_goes_with_it(spark, tmp_path):
     assert all(clean[k] == t for k, t in rows if k >= 6)
 
 
+def test_a_disclosing_name_goes_from_texts_without_the_address(spark):
+    # All names, addresses and texts are made up for this test.
+    filler = "the of and to in is that for it with house water"
+    rows = [(k, f"{filler} Zorbleth {'owner@example.org' if k < 19 else filler}" if k < 20 else filler) for k in range(400)]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Zorbleth" in t or "@" in t for t in clean.values())
+    assert all(clean[k] == t for k, t in rows[20:])
+
+
 @pytest.fixture
 def split_anew(spark):
     """A function after which files are read in one partition instead of one each."""

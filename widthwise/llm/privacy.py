@@ -9,7 +9,8 @@ its pointwise mutual information as a share of all there is to learn about it:
     log(N * both / (value * word)) / log(N / value)
 
 It is 1 for a word that never occurs without the value and 0 for an unrelated one.
-Words above one threshold are generalised, those above a higher one are removed.
+Words above one threshold are generalised, those above a higher one are removed,
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -85,27 +86,31 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words next to each span, outside of all spans, with the span they stand next to."""
-    taken = [(s, e) for s, _, e in spans]
+def _free_words(text: str, spans: list[tuple[int, int, int]]) -> list[re.Match]:
+    """The words of a text that lie outside of all spans."""
     words, at = [], 0
     for m in _WORD.finditer(text):
-        while at < len(taken) and taken[at][1] <= m.start():
+        while at < len(spans) and spans[at][2] <= m.start():
             at += 1
-        if not any(s < m.end() and m.start() < e for s, e in taken[at : at + len(KINDS)]):
+        if not any(s < m.end() and m.start() < e for s, _, e in spans[at : at + len(KINDS)]):
             words.append(m)
+    return words
+
+
+def _context(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
+    """The words next to each span, outside of all spans, with the span they stand next to."""
+    words = _free_words(text, spans)
     starts = [m.start() for m in words]
     near = []
     for k, (start, _, end) in enumerate(spans):
         i, j = bisect_left(starts, start), bisect_left(starts, end)
-        for m in words[max(0, i - CONTEXT_WORDS) : i] + words[j : j + CONTEXT_WORDS]:
-            near.append({"span": k, "word": m.group().lower(), "start": m.start(), "end": m.end()})
+        near += [{"span": k, "word": w} for w in {m.group().lower() for m in words[max(0, i - CONTEXT_WORDS) : i] + words[j : j + CONTEXT_WORDS]}]
     return near
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-    near_type = pa.list_(pa.struct([("span", pa.int32()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    near_type = pa.list_(pa.struct([("span", pa.int32()), ("word", pa.string())]))
     for batch in batches:
         spans, near = [], []
         for text in batch.column("text"):
@@ -125,7 +130,7 @@ def _word_counter(sketch: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             seen: Counter[str] = Counter()
             for text in batch.column("text"):
-                seen.update(set(_WORD.findall((text.as_py() or "").lower())))
+                seen.update(set(map(str.lower, set(_WORD.findall(text.as_py() or "")))))
             words = list(seen)
             at = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), dtype=np.int64, count=len(words)) % _SKETCH_BITS
             kept = np.nonzero(bits[at >> 3] >> (at & 7) & 1)[0].tolist()
@@ -151,33 +156,53 @@ def _sketch(words: DataFrame) -> bytes:
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(kind, value, word, disclosure) for words that reveal a value found in LEAST_DOCUMENTS or more documents.
+    """(word, disclosure) for words that reveal a value they stand next to, with the most that they disclose of any.
 
     ``docs`` has the column ``text``; ``found`` is what :func:`find_personal_data` returns for it.
     """
-    total = found.count()
+    total = F.lit(float(max(found.count(), 1)))
     spans = found.select("row", F.explode("spans").alias("s")).select("row", "s.kind", "s.value").distinct()
     values = spans.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("value_docs")).filter(F.col("value_docs") >= LEAST_DOCUMENTS)
-    together = settled(
-        _near(found).select("row", "kind", "value", "word").distinct()
-        .groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_DOCUMENTS)
-    )
+    together = settled(_near(found).distinct().groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_DOCUMENTS))
     counter = _word_counter(_sketch(together))
     word_docs = docs.select("text").mapInArrow(counter, "word string, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
-    informed = F.log(F.lit(float(total)) * F.col("both") / (F.col("value_docs") * F.col("word_docs")))
-    whole = F.log(F.lit(float(total)) / F.col("value_docs"))
+    share = F.col("both") / F.col("word_docs")
+    whole = F.log(total / F.col("value_docs"))
     return (
         together.join(settled(values), ["kind", "value"])
         .join(settled(word_docs), "word")
-        .select("kind", "value", "word", F.when(whole > 0, informed / whole).otherwise(0.0).alias("disclosure"))
+        .select("word", F.when(whole > 0, 1 + F.log(share) / whole).otherwise(0.0).alias("disclosure"))
         .filter(F.col("disclosure") >= GENERALISE_FROM)
+        .groupBy("word").agg(F.max("disclosure").alias("disclosure"))
     )
 
 
+def _word_finder(sketch: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    bits = np.frombuffer(sketch, dtype=np.uint8)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(row, word, start, end) of the words in the sketch, outside of personal data."""
+        for batch in batches:
+            texts = [t.as_py() or "" for t in batch.column("text")]
+            words = [set(map(str.lower, set(_WORD.findall(t)))) for t in texts]
+            every = list(set().union(*words))
+            at = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in every), dtype=np.int64, count=len(every)) % _SKETCH_BITS
+            wanted = {every[k] for k in np.nonzero(bits[at >> 3] >> (at & 7) & 1)[0].tolist()}
+            found = []
+            for row, text, own in zip(batch.column("row").to_pylist(), texts, words):
+                if not wanted.isdisjoint(own):
+                    found += [(row, w, m.start(), m.end()) for m in _free_words(text, personal_spans(text)) if (w := m.group().lower()) in wanted]
+            if found:
+                row, word, start, end = zip(*found)
+                yield pa.RecordBatch.from_pydict({"row": pa.array(row, pa.int64()), "word": word, "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
+
+    return find
+
+
 def _near(found: DataFrame) -> DataFrame:
     one = found.select("row", "spans", F.explode("near").alias("n"))
     span = F.col("spans")[F.col("n.span")]
-    return one.select("row", span["kind"].alias("kind"), span["value"].alias("value"), "n.word", "n.start", "n.end")
+    return one.select("row", span["kind"].alias("kind"), span["value"].alias("value"), "n.word")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -185,7 +210,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(
         _find,
         "row long, spans array<struct<start int, kind int, end int, value string>>, "
-        "near array<struct<span int, word string, start int, end int>>",
+        "near array<struct<span int, word string>>",
     )
 
 
@@ -193,17 +218,17 @@ def privacy_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, D
     """(numbered documents, spans to change per row number).
 
     The second has one row per document: ``row``, ``spans`` (start, kind, end,
-    value) of personal data and ``words`` (start, end, removed) of disclosing words
-    near it.  NULL and empty texts have neither.
+    value) of personal data and ``words`` (start, end, removed) of disclosing words,
+    wherever in the corpus they stand.  NULL and empty texts have neither.
     """
     row = unused_name(docs, "row")
     rows = stored(numbered(docs, row))
     texts = rows.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
     found = settled(find_personal_data(texts))
     telling = settled(disclosing_words(texts, found))
+    places = texts.mapInArrow(_word_finder(_sketch(telling)), "row long, word string, start int, end int")
     words = settled(
-        _near(found).join(telling, ["kind", "value", "word"])
-        .groupBy("row", "start", "end").agg((F.max("disclosure") >= REMOVE_FROM).alias("removed"))
+        places.join(telling, "word").select("row", "start", "end", (F.col("disclosure") >= REMOVE_FROM).alias("removed"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("words"))
     )
     none = F.array().cast("array<struct<start int, end int, removed boolean>>")
@@ -242,11 +267,7 @@ def rewrite(text: str, spans: list, words: list) -> str:
 
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data and disclosing words taken out of their texts; all rows and columns stay.
-
-    Texts without a digit or @ cannot hold personal data and pass through; only the
-    others meet their spans in a join on the row number.
-    """
+    """``docs`` with personal data and disclosing words taken out of their texts; all rows and columns stay."""
 
     @F.pandas_udf("string")
     def rewritten(texts: pd.Series, spans: pd.Series, words: pd.Series) -> pd.Series:
@@ -254,10 +275,6 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     rows, marks = privacy_spans(docs, text_col)
     row = rows.columns[-1]
-    suspect = F.coalesce(F.col(text_col).rlike("[0-9@]"), F.lit(False))
-    changed = (
-        rows.filter(suspect)
-        .join(marks.filter(F.size("spans") > 0).select(F.col("row").alias(row), F.struct("spans", "words").alias(f"{row}_marks")), row, "left")
-        .withColumn(text_col, rewritten(F.col(text_col), F.col(f"{row}_marks.spans"), F.col(f"{row}_marks.words")))
-    )
-    return rows.filter(~suspect).select(docs.columns).unionByName(changed.select(docs.columns))
+    changes = marks.filter((F.size("spans") > 0) | (F.size("words") > 0)).select(F.col("row").alias(row), F.struct("spans", "words").alias(f"{row}_marks"))
+    changed = rows.join(changes, row, "left").withColumn(text_col, rewritten(F.col(text_col), F.col(f"{row}_marks.spans"), F.col(f"{row}_marks.words")))
+    return changed.select(docs.columns)
