@@ -149,6 +149,18 @@ def test_a_disclosing_name_goes_from_texts_without_the_address(spark):
     assert all(clean[k] == t for k, t in rows[20:])
 
 
+def test_a_name_beside_a_single_address_goes_everywhere(spark):
+    # All names, addresses and texts are made up for this test.
+    filler = "the of and to in is that for it with house water"
+    rows = [(k, filler) for k in range(400)]
+    rows[0] = (0, f"{filler} Zorbleth house owner@example.org water {filler} {filler} Zorbleth {filler}")
+    rows[1] = (1, f"{filler} ZORBLETH {filler}")
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorbleth" in t.lower() or "@" in t for t in clean.values())
+    assert clean[0].count("house") == 5 and clean[1].count("water") == 2
+    assert all(clean[k] == t for k, t in rows[2:])
+
+
 @pytest.fixture
 def split_anew(spark):
     """A function after which files are read in one partition instead of one each."""

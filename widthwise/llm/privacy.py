@@ -6,9 +6,12 @@ to one address points at its owner.  So document co-occurrence is counted for
 every found value and the words around it, and a word's disclosure of a value is
 its pointwise mutual information as a share of all there is to learn about it:
 
-    log(N * both / (value * word)) / log(N / value)
+    log(N * p / value) / log(N / value),  p = (both + value / N) / (word + 1)
 
-It is 1 for a word that never occurs without the value and 0 for an unrelated one.
+It nears 1 for a word that never occurs without the value and is 0 for an unrelated
+one.  ``p`` is the smoothed share of the word's documents that have the value: as if
+one more document had the word, and the value as often as any other document.  So a
+value in a single document counts too, while ordinary words beside it stay.
 Words above one threshold are generalised, those above a higher one are removed,
 wherever they occur.
 """
@@ -33,7 +36,6 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
 CONTEXT_WORDS = 6
-LEAST_DOCUMENTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
@@ -162,11 +164,11 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """
     total = F.lit(float(max(found.count(), 1)))
     spans = found.select("row", F.explode("spans").alias("s")).select("row", "s.kind", "s.value").distinct()
-    values = spans.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("value_docs")).filter(F.col("value_docs") >= LEAST_DOCUMENTS)
-    together = settled(_near(found).distinct().groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_DOCUMENTS))
+    values = spans.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("value_docs"))
+    together = settled(_near(found).distinct().groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")))
     counter = _word_counter(_sketch(together))
     word_docs = docs.select("text").mapInArrow(counter, "word string, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
-    share = F.col("both") / F.col("word_docs")
+    share = (F.col("both") + F.col("value_docs") / total) / (F.col("word_docs") + 1)
     whole = F.log(total / F.col("value_docs"))
     return (
         together.join(settled(values), ["kind", "value"])
