@@ -210,6 +210,16 @@ def test_raking_meets_all_marginals():
         assert np.allclose(weighted.sum(axis=tuple({0, 1, 2} - {axis})), target)
 
 
+def test_every_small_source_meets_its_own_target(spark):
+    rows = [(k, "a few words of text " * 3, "en", "big" if k % 2 else f"s{k % 60 if k % 3 else 0}") for k in range(3000)]
+    found = mixing.mixing_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    tokens = found.groupby("source")["n_tokens"].sum()
+    weighted = (found["n_tokens"] * found["weight"]).groupby(found["source"]).sum()
+    assert len(tokens) > 20 and tokens.nunique() > 2
+    wanted = mixing.tempered(tokens.to_dict())
+    assert np.allclose(weighted / weighted.sum(), [wanted[s] for s in weighted.index])
+
+
 def test_alignment_finds_changed_notices_and_nothing_else():
     scanner = licenses.Scanner(licenses.load_templates(), licenses.LEAST_COVERAGE)
     notice = dict(licenses.load_templates())["MIT"]

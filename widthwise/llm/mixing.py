@@ -3,8 +3,8 @@
 Documents fall into cells by source, language and topic.  Raking scales the cells'
 token weights until their sums by source, by language and by topic all match the
 targets; each document is then sampled with its cell's weight as its probability.
-The table of cells is small at any corpus size: a source, language or topic is named
-only if it holds at least a given share of all tokens, and the rest count as one.
+Every source, language and topic has its own target, however small it is.  Only cells
+that have documents are kept, so their table grows with the sources, not with the corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import settled, unused_name
@@ -89,23 +89,27 @@ def tempered(tokens: dict[str, float], power: float = TEMPER) -> dict[str, float
     return {k: v / sum(scaled.values()) for k, v in scaled.items()}
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
-    """Weights by which ``tokens`` (one axis per marginal) must be scaled for its marginals to match the targets.
+def rake(tokens: np.ndarray, targets: list[np.ndarray], places: np.ndarray | None = None) -> np.ndarray:
+    """Weights by which ``tokens`` must be scaled for its marginals to match the targets.
 
-    Targets are shares; those of values without tokens are spread over the others.
+    ``tokens`` has one axis per marginal; or it is flat, and ``places`` has for each
+    marginal the value's number of every cell.  Targets are shares; those of values
+    without tokens are spread over the others.
     """
-    fitted = tokens / max(tokens.sum(), 1e-300)
+    cells = tokens.ravel()
+    places = np.indices(tokens.shape).reshape(tokens.ndim, -1) if places is None else places
+    fitted = cells / max(cells.sum(), 1e-300)
     for _ in range(_ROUNDS):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            now = fitted.sum(axis=tuple(a for a in range(fitted.ndim) if a != axis))
+        for place, target in zip(places, targets):
+            now = np.bincount(place, weights=fitted, minlength=len(target))
             wanted = np.where(now > 0, target, 0)
-            factor = np.divide(wanted / max(wanted.sum(), 1e-300), now, out=np.ones_like(now), where=now > 0)
+            factor = np.divide(wanted / max(wanted.sum(), 1e-300), now, out=np.ones(len(now)), where=now > 0)
             worst = max(worst, np.abs(factor - 1).max(initial=0))
-            fitted = fitted * factor.reshape([-1 if a == axis else 1 for a in range(fitted.ndim)])
+            fitted = fitted * factor[place]
         if worst < 1e-9:
             break
-    return np.divide(fitted * tokens.sum(), tokens, out=np.zeros_like(fitted), where=tokens > 0)
+    return np.divide(fitted * cells.sum(), cells, out=np.zeros_like(fitted), where=cells > 0).reshape(tokens.shape)
 
 
 def mixed(
@@ -154,39 +158,27 @@ def mixed(
         rows.groupBy(F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), F.col(f"{about}.topic").alias("topic"))
         .agg(F.sum(f"{about}.n_tokens").alias("tokens"))
     )
-    shared_sums = settled(sums)
-    total = shared_sums.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    named = {
-        dim: sorted(
-            r[0]
-            for r in shared_sums.filter(F.col(dim).isNotNull()).groupBy(dim).agg(F.sum("tokens").alias("tokens"))
-            .filter((F.col("tokens") >= LEAST_SHARE * total) & (F.col("tokens") > 0)).collect()
-        )
-        for dim in ("source", "lang", "topic")
-    }
-    if targets:
-        named |= {dim: sorted(set(targets[dim]) - {OTHER}) for dim in named if dim in targets}
-    folded = lambda dim, column: F.when(column.isin(named[dim]), column).otherwise(OTHER) if named[dim] else F.lit(OTHER)
-    cells = shared_sums.groupBy(
+    named = {dim: sorted(set(aims) - {OTHER}) for dim, aims in (targets or {}).items()}
+
+    def folded(dim: str, column: Column) -> Column:
+        known = F.when(column.isin(named[dim]), column) if dim in named else column.cast("string")
+        return F.coalesce(known, F.lit(OTHER))
+
+    cells = sums.groupBy(
         folded("source", F.col("source")).alias("source"), folded("lang", F.col("lang")).alias("lang"), folded("topic", F.col("topic")).alias("topic")
     ).agg(F.sum("tokens").alias("tokens")).toPandas()
 
     dims = ("source", "lang", "topic")
-    values = {d: sorted(cells[d].unique()) for d in dims}
-    table = np.zeros([max(1, len(values[d])) for d in dims])
-    for c in cells.itertuples():
-        table[tuple(values[d].index(getattr(c, d)) for d in dims)] = c.tokens
-    aims = []
-    for axis, d in enumerate(dims):
-        own = table.sum(axis=tuple(a for a in range(3) if a != axis))
-        share = (targets or {}).get(d) or tempered(dict(zip(values[d], own)))
-        aims.append(np.array([share.get(v, 0.0) for v in values[d]] or [1.0]))
-    weights = rake(table, aims)
+    tokens = cells["tokens"].to_numpy(dtype=float)
+    places, aims = [], []
+    for d in dims:
+        place, values = pd.factorize(cells[d], sort=True)
+        share = (targets or {}).get(d) or tempered(dict(zip(values, np.bincount(place, weights=tokens, minlength=len(values)))))
+        places.append(place)
+        aims.append(np.array([share.get(v, 0.0) for v in values]))
+    weights = rake(tokens, aims, np.array(places))
     top = max(weights.max(initial=0), 1e-300)
-    listed = [
-        (s, g, t, float(weights[i, j, k]), float(weights[i, j, k] / top))
-        for i, s in enumerate(values["source"]) for j, g in enumerate(values["lang"]) for k, t in enumerate(values["topic"])
-    ]
+    listed = [(*cell, float(w), float(w / top)) for cell, w in zip(cells[list(dims)].itertuples(index=False, name=None), weights)]
     plan = docs.sparkSession.createDataFrame(listed, "source string, lang string, topic string, weight double, probability double").select(
         F.struct("source", "lang", "topic").alias(cell), F.struct("weight", "probability").alias(planned)
     )
