@@ -83,6 +83,21 @@ def test_repeated_words_and_lines_match_brute_force(spark):
         assert (r["n_words"], r["n_repeat_words"], r["n_dup_lines"]) == (len(words), len(covered), len(lines) - len(set(lines)))
 
 
+def test_clean_texts_of_other_languages_and_long_ones_are_kept(spark):
+    texts = [
+        "Вчера мы долго гуляли по старому городу и говорили о том, что он стал другим, но не хуже, чем был в прошлом году.",
+        "Χθες περπατήσαμε στην παλιά πόλη και μιλήσαμε για το παρελθόν της, που δεν είναι γνωστό σε όλους τους κατοίκους.",
+        "مشينا أمس في المدينة القديمة وتحدثنا عن تاريخها الطويل الذي لا يعرفه كثير من الناس في هذا البلد الجميل",
+        "ჩვენ გუშინ ძველ ქალაქში ვისეირნეთ მის ისტორიაზე ვისაუბრეთ რომელიც ბევრმა ადამიანმა დღეს აღარ იცის",
+    ]
+    rows = [(k, " ".join([t] * 5)) for k, t in enumerate(texts)]
+    rows.append((4, "\n".join(f"the house number {n} of street {n * 7} is near" for n in range(12_000))))
+    rows.append((5, " ".join(f"buy{chr(97 + n % 26)}{chr(97 + n // 26)} cheap{chr(97 + n % 26)}" for n in range(80))))
+    found = {r["doc_id"]: r["failed_rules"] for r in quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any({"words", "stop words per word"} & set(found[k]) for k in range(5))
+    assert "stop words per word" in found[5]
+
+
 def test_encoding_equals_the_tokenizers_library(odd_docs):
     from tokenizers import Tokenizer
 

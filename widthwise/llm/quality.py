@@ -20,23 +20,55 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 
-# Frequent function words of English, French, German and Spanish, without those that are common content words in another.
+# Frequent function words of each language, without those that are common content words in another.
 STOP_WORDS = (
     "the of and to in is that for it with as was be by on are this have from not "
     "le la les des et du une est que dans pour qui pas sur par un en "
     "der die das und zu den von mit sich auf für ist nicht ein eine dem "
-    "el los las y del se por con una su para al lo como más o de"
+    "el los las y del se por con una su para al lo como más o de "
+    # Germanic
+    "het een van dat niet zijn voor met aan ook op te och att som det inte på är av till jag "
+    "og ikke til er jeg har af ikkje eg við það ekki sem að og í á "
+    "די און איז פֿון פון אַז האָט מיט נישט דער "
+    # Romance
+    "il di che non è per sono della gli più e não uma os um mais do da em și nu este care cu pe din mai la "
+    "amb els és per més i non unha os dels lo "
+    # Slavic
+    "и в не на что с он как это по но из у за та що не від як це для до з і й ў што не як гэта да "
+    "nie się że jest z w na do jak to je že se ale jako jsou sa som nie je ktorý ktoré "
+    "да се от са за като си у је су на сам што i u je su za kao koji nije in ki ne pa so bi за од во со "
+    # Uralic, Turkic
+    "ja on ei että oli se hän mutta ovat kuin ja ka et oma kui aga az és hogy nem egy volt meg csak "
+    "ve bir bu için ile çok olarak daha və üçün ilə bu da de және мен бұл бір үшін да де жана бул менен бир va bilan uchun bu bir we bilen üçin "
+    # Semitic
+    "في من على إلى أن التي الذي هذا هذه عن مع كان لا ما و של את על לא זה הוא כי עם היא גם או li ta il ma hu "
+    "ነው እና ላይ ውስጥ ይህ ነበር ወደ "
+    # Indo-Aryan
+    "के का की में है और से को पर यह ने नहीं کے کا کی میں ہے اور سے کو پر یہ نے نہیں এবং এই না করে থেকে এক ও তার জন্য "
+    "आणि आहे या हे व तर नाही होते અને છે આ એ માટે કે તે ਦੇ ਦਾ ਦੀ ਵਿੱਚ ਹੈ ਅਤੇ ਨੂੰ ਤੋਂ ਨੇ र छ को मा यो पनि हो සහ මේ ඒ ද වූ "
+    # Celtic, Greek
+    "agus an na ar tá is bhí sé le yn y yr ac ei ar wedi mae bha tha agus ann eo ha ar ul an "
+    "και το η ο να του της την με για από είναι που σε τα τον στην στο δεν οι των"
 ).split()
 
+# Scripts of the languages above.
+_SCRIPTS = "".join(rf"\p{{Is{s}}}" for s in "Latin Cyrillic Greek Arabic Hebrew Ethiopic Devanagari Bengali Gujarati Gurmukhi Sinhala".split())
+
+
+def _has_stop_words(text: Column) -> Column:
+    """Whether half of a text's letters or more belong to scripts with listed stop words."""
+    return 2 * F.regexp_count(text, F.lit(f"[{_SCRIPTS}&&\\p{{L}}]")) >= F.regexp_count(text, F.lit(r"\p{L}"))
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure and the closed range that a text must keep to."""
+    """A measure and the closed range that a text must keep to, if the rule ``applies`` to it."""
 
     name: str
     measure: Callable[[Column], Column]
     low: float = float("-inf")
     high: float = float("inf")
+    applies: Callable[[Column], Column] = lambda text: F.lit(True)
 
 
 def _share(part: str, whole: str) -> Callable[[Column], Column]:
@@ -44,10 +76,10 @@ def _share(part: str, whole: str) -> Callable[[Column], Column]:
 
 
 RULES = (
-    Rule("words", lambda m: m["n_words"], 50, 100_000),
+    Rule("words", lambda m: m["n_words"], low=50),
     Rule("mean word length", _share("word_chars", "n_words"), 3, 12),
     Rule("symbols per word", _share("n_symbols", "n_words"), high=0.1),
-    Rule("stop words per word", _share("n_stop_words", "n_words"), low=0.06),
+    Rule("stop words per word", _share("n_stop_words", "n_words"), low=0.06, applies=_has_stop_words),
     Rule("words with a letter", _share("n_letter_words", "n_words"), low=0.8),
     Rule("capital letters per character", _share("n_capitals", "word_chars"), high=0.3),
     Rule("repeated lines per line", _share("n_dup_lines", "n_lines"), high=0.3),
@@ -129,7 +161,7 @@ def quality(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         failed = F.filter(
             F.array(
                 *(
-                    F.when((r.measure(m) < F.lit(r.low)) | (r.measure(m) > F.lit(r.high)), F.lit(r.name))
+                    F.when(((r.measure(m) < F.lit(r.low)) | (r.measure(m) > F.lit(r.high))) & r.applies(plain), F.lit(r.name))
                     for r in rules
                 )
             ),
