@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, licenses, mixing, privacy, quality, shards, simhash, vectors, warc
+from . import bpe, collocations, divergence, language, licenses, maxent, mixing, privacy, quality, shards, simhash, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), most_words=3, support=10, absorbed_percent=50, per_language=2000)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learned from six sevenths of them; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    return maxent.score_documents(docs, docs.filter(~F.col("held_out")), keep=("doc_id", "held_out"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), least_docs=30, per_group=50)
