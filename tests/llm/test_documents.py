@@ -70,6 +70,23 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert [got[k]["component_id"] for k in range(len(texts))] == _groups(prints, 6)
 
 
+def test_links_match_brute_force_at_two_bits_with_the_top_one(spark):
+    rng = random.Random(8)
+    base = [rng.getrandbits(64) for _ in range(1500)]
+    pairs = [b ^ (1 << 63) ^ (1 << rng.randrange(63)) for b in base[:700]]
+    prints = sorted({*base, *pairs, *(p ^ 3 << rng.randrange(62) for p in pairs[:200])})
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    frame = spark.createDataFrame([(s,) for s in signed], "print long").repartition(4)
+    roots = {r["item"]: r["root"] for r in simhash.link_roots(simhash.near_fingerprints(frame, 2)).collect()}
+    values = np.array(prints, np.uint64)
+    near = [np.nonzero(np.bitwise_count(values ^ v) <= 2)[0] for v in values]
+    root = list(range(len(prints)))
+    while (new := [min(root[j] for j in js) for js in near]) != root:
+        root = new
+    groups = lambda keys: {frozenset(np.nonzero(np.array(keys) == k)[0].tolist()) for k in set(keys)}
+    assert groups([roots.get(s, s) for s in signed]) == groups(root)
+
+
 def test_repeated_words_and_lines_match_brute_force(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices(["a", "b", "c", " ", " ", "\n", "\t", "#", "é"], k=rng.randrange(120))) for _ in range(300)]

@@ -3,17 +3,14 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Other words may still reveal them: a word that the corpus hardly uses except next
 to one address points at its owner.  So document co-occurrence is counted for
-every found value and the words around it, and a word's disclosure of a value is
-its pointwise mutual information as a share of all there is to learn about it:
+every found value and the words around it.  What a word leaves unknown about a value is
 
-    log(N * p / value) / log(N / value),  p = (both + value / N) / (word + 1)
+    -log2(both / (word + 1))
 
-It nears 1 for a word that never occurs without the value and is 0 for an unrelated
-one.  ``p`` is the smoothed share of the word's documents that have the value: as if
-one more document had the word, and the value as often as any other document.  So a
-value in a single document counts too, while ordinary words beside it stay.
-Words above one threshold are generalised, those above a higher one are removed,
-wherever they occur.
+bits, where ``word`` counts the documents with the word and ``both`` those where it stands
+next to the value; one more document is assumed to have the word.  This does not depend
+on the size of the corpus.  Words that leave little more than a bit and a half are generalised, those that
+leave less than half a bit are removed, wherever they occur.
 """
 
 from __future__ import annotations
@@ -36,8 +33,8 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
 CONTEXT_WORDS = 6
-GENERALISE_FROM = 0.8
-REMOVE_FROM = 0.95
+GENERALISE_BITS = 1.6
+REMOVE_BITS = 0.5
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -158,25 +155,18 @@ def _sketch(words: DataFrame) -> bytes:
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(word, disclosure) for words that reveal a value they stand next to, with the most that they disclose of any.
+    """(word, bits) for words that reveal a value they stand next to, with the least that they leave unknown of any.
 
     ``docs`` has the column ``text``; ``found`` is what :func:`find_personal_data` returns for it.
     """
-    total = F.lit(float(max(found.count(), 1)))
-    spans = found.select("row", F.explode("spans").alias("s")).select("row", "s.kind", "s.value").distinct()
-    values = spans.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("value_docs"))
-    together = settled(_near(found).distinct().groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")))
-    counter = _word_counter(_sketch(together))
-    word_docs = docs.select("text").mapInArrow(counter, "word string, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
-    share = (F.col("both") + F.col("value_docs") / total) / (F.col("word_docs") + 1)
-    whole = F.log(total / F.col("value_docs"))
-    return (
-        together.join(settled(values), ["kind", "value"])
-        .join(settled(word_docs), "word")
-        .select("word", F.when(whole > 0, 1 + F.log(share) / whole).otherwise(0.0).alias("disclosure"))
-        .filter(F.col("disclosure") >= GENERALISE_FROM)
-        .groupBy("word").agg(F.max("disclosure").alias("disclosure"))
-    )
+    near = settled(_near(found).distinct())
+    most = near.groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).groupBy("word").agg(F.max("both").alias("both"))
+    around = near.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("around"))
+    left = lambda word_docs: -F.log2(F.col("both") / (F.col(word_docs) + 1))
+    # Words next to many values are too common to reveal one; only the others are counted in all texts.
+    rare = settled(most.join(around, "word").filter(left("around") <= GENERALISE_BITS).select("word", "both"))
+    word_docs = docs.select("text").mapInArrow(_word_counter(_sketch(rare)), "word string, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
+    return rare.join(word_docs, "word").select("word", left("word_docs").alias("bits")).filter(F.col("bits") <= GENERALISE_BITS)
 
 
 def _word_finder(sketch: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -230,7 +220,7 @@ def privacy_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, D
     telling = settled(disclosing_words(texts, found))
     places = texts.mapInArrow(_word_finder(_sketch(telling)), "row long, word string, start int, end int")
     words = settled(
-        places.join(telling, "word").select("row", "start", "end", (F.col("disclosure") >= REMOVE_FROM).alias("removed"))
+        places.join(telling, "word").select("row", "start", "end", (F.col("bits") < REMOVE_BITS).alias("removed"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("words"))
     )
     none = F.array().cast("array<struct<start int, end int, removed boolean>>")
@@ -269,7 +259,10 @@ def rewrite(text: str, spans: list, words: list) -> str:
 
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data and disclosing words taken out of their texts; all rows and columns stay."""
+    """``docs`` with personal data and disclosing words taken out of their texts.
+
+    All rows and columns stay, repeated rows too; NULL and empty texts are left as they are.
+    """
 
     @F.pandas_udf("string")
     def rewritten(texts: pd.Series, spans: pd.Series, words: pd.Series) -> pd.Series:
@@ -277,6 +270,7 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     rows, marks = privacy_spans(docs, text_col)
     row = rows.columns[-1]
-    changes = marks.filter((F.size("spans") > 0) | (F.size("words") > 0)).select(F.col("row").alias(row), F.struct("spans", "words").alias(f"{row}_marks"))
-    changed = rows.join(changes, row, "left").withColumn(text_col, rewritten(F.col(text_col), F.col(f"{row}_marks.spans"), F.col(f"{row}_marks.words")))
+    to_do = unused_name(rows, f"{row}_marks")
+    changes = marks.filter((F.size("spans") > 0) | (F.size("words") > 0)).select(F.col("row").alias(row), F.struct("spans", "words").alias(to_do))
+    changed = rows.join(changes, row, "left").withColumn(text_col, rewritten(F.col(text_col), F.col(f"{to_do}.spans"), F.col(f"{to_do}.words")))
     return changed.select(docs.columns)

@@ -89,7 +89,7 @@ def _compare_tiles(max_distance: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column("prints_a"), batch.column("prints_b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (left, right))
+                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
                 from_a, from_b, held = [], [], 0
                 for start in range(0, len(a), _STRIP):
                     near = np.bitwise_count(a[start : start + _STRIP, None] ^ b[None, :]) <= max_distance
@@ -104,7 +104,7 @@ def _compare_tiles(max_distance: int):
                         from_a, from_b, held = [i], [j], len(i)
                 i, j = spanning_forest(np.concatenate(from_a), np.concatenate(from_b))
                 if len(i):
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(i, pa.int64()), "b": pa.array(j, pa.int64())})
+                    yield pa.RecordBatch.from_pydict({"a": pa.array(i.view(np.int64)), "b": pa.array(j.view(np.int64))})
 
     return compare
 
