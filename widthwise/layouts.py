@@ -20,6 +20,7 @@ no gaps.  Kinds:
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field as dc_field
@@ -252,3 +253,41 @@ def load_catalog(spark: SparkSession, path: str) -> dict[str, Layout]:
     """Read a layout catalog (a small JSON document) from any file system that Spark reads."""
     raw = json.loads(spark.read.text(path, wholetext=True).first()[0])
     return {d.upper(): from_catalog_entry(d, e) for d, e in raw.items()}
+
+
+@dataclass(frozen=True)
+class DatedLayout:
+    """A layout and the first and last day of the files written under it (None: no bound)."""
+
+    layout: Layout
+    valid_from: dt.date | None = None
+    valid_to: dt.date | None = None
+
+
+def write_dated_catalog(spark: SparkSession, path: str, versions: Iterable[DatedLayout]) -> None:
+    """Write a layout catalog in which a record type has a list of layouts with validity dates."""
+    entries: dict[str, list[dict]] = {}
+    for v in versions:
+        days = {name: day and day.isoformat() for name, day in (("valid_from", v.valid_from), ("valid_to", v.valid_to))}
+        entries.setdefault(v.layout.domain, []).append(to_catalog_entry(v.layout) | days)
+    spark.createDataFrame([(json.dumps(entries),)], "value string").coalesce(1).write.text(path)
+
+
+def load_dated_catalog(spark: SparkSession, path: str) -> dict[str, tuple[DatedLayout, ...]]:
+    """Read a layout catalog with or without validity dates: each record type's layouts, oldest first.
+
+    Layouts of one type whose dates overlap are refused.
+    """
+    day = lambda text: dt.date.fromisoformat(text) if text else None
+    found = {}
+    for domain, entries in json.loads(spark.read.text(path, wholetext=True).first()[0]).items():
+        versions = [
+            DatedLayout(from_catalog_entry(domain, e), day(e.get("valid_from")), day(e.get("valid_to")))
+            for e in (entries if isinstance(entries, list) else [entries])
+        ]
+        versions.sort(key=lambda v: v.valid_from or dt.date.min)
+        for older, newer in zip(versions, versions[1:]):
+            if (older.valid_to or dt.date.max) >= (newer.valid_from or dt.date.min):
+                raise ValueError(f"{domain}: two layouts are valid on {newer.valid_from or older.valid_to}")
+        found[domain.upper()] = tuple(versions)
+    return found

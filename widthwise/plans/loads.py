@@ -11,6 +11,7 @@ twice (once per output table) and never a third time to report.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..domains import resolve
-from ..layouts import Layout
+from ..functions.columns import name_date, utc_date
+from ..layouts import DatedLayout, Layout
 from ..operators.framing import fixed_width_scan
 from ..sources.landing import read_landed_text
-from ..tables import Workspace, append_if_any, write_table
+from ..tables import Workspace, align_to, append_if_any, write_table
 
 REPORTED_REJECT_CAP = 1000
 
@@ -74,6 +76,41 @@ def load_lines(
     return LoadResult(layout.domain, name, table, rejects_table, int(obs.get.get("rows", 0)), n_rejects)
 
 
+def dated_scan(lines: DataFrame, versions: tuple[DatedLayout, ...]) -> tuple[DataFrame, DataFrame]:
+    """(typed rows with ``source_file``, rejects) of lines whose files were written under several layouts.
+
+    The date in a file's name picks its layout.  Typed rows have the columns of the last
+    layout; those that an older one lacks are NULL.  Lines without their own layout's
+    record length are rejects, as are all lines of a file that no layout is valid for.
+    """
+    newest = versions[-1].layout
+    schema = T.StructType([*newest.schema.fields, T.StructField("source_file", T.StringType())])
+    date, length = name_date("source_file"), F.lit(None).cast("int")
+    typed = None
+    for v in versions:
+        own = date.isNotNull()
+        if v.valid_from:
+            own &= date >= F.lit(v.valid_from)
+        if v.valid_to:
+            own &= date <= F.lit(v.valid_to)
+        length = F.when(own, F.lit(v.layout.record_length)).otherwise(length)
+        rows = align_to(fixed_width_scan(lines.filter(own), v.layout, keep=["source_file"])[0], schema)
+        typed = rows if typed is None else typed.unionByName(rows)
+    return typed, lines.filter(~F.length("value").eqNullSafe(length))
+
+
+def load_dated_lines(lines: DataFrame, versions: tuple[DatedLayout, ...], ws: Workspace, write_mode: str = "overwrite", table_name: str | None = None) -> LoadResult:
+    """Like :func:`load_lines`, for files written under several layouts."""
+    layout = versions[-1].layout
+    name = table_name or layout.table_name
+    typed, rejects = dated_scan(lines, versions)
+    rejects_table = ws.table(f"{name}_rejects")
+    n_rejects = append_if_any(rejects.select("value", F.length("value").alias("_raw_length")), rejects_table, ws.table_path(f"{name}_rejects"))
+    obs = Observation()
+    write_table(typed, ws.table(name), ws.table_path(name), mode=write_mode, observation=obs)
+    return LoadResult(layout.domain, name, ws.table(name), rejects_table, int(obs.get.get("rows", 0)), n_rejects)
+
+
 def load_landing_folder(
     spark: SparkSession, layout: Layout, landing_dir: str, ws: Workspace, write_mode: str = "overwrite", table_name: str | None = None
 ) -> LoadResult:
@@ -134,6 +171,12 @@ def landed_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, objec
     return [(r["path"], r["modificationTime"]) for r in files]
 
 
+def landed_files_by_day(spark: SparkSession, landing_dir: str) -> list[tuple[str, dt.date]]:
+    """(path, UTC landing day) of every file in a landing folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+    return [(r[0], r[1]) for r in files.select("path", utc_date("modificationTime")).collect()]
+
+
 def append_drops(spark: SparkSession, layout: Layout, landing_dir: str, ws: Workspace, table_name: str | None = None) -> DataFrame:
     """Load the files of a landing folder one drop at a time in append mode, in landing order.
 
