@@ -125,3 +125,23 @@ def test_history_stream_of_files_with_equal_times_equals_batch(spark, tmp_path):
     want = sorted(map(str, scd2_replay(keyed, lay).collect()))
     assert got == want
     assert len([r for r in got if "K='K1'" in r]) == 6
+
+
+def test_each_micro_batch_reports_its_loaded_and_rejected_rows(spark, tmp_path):
+    ws, landing, seen = Workspace(spark), tmp_path / "landing", []
+    landing.mkdir()
+    listener = typed_stream.LoadCounts(lambda name, batch, counts: seen.append((name[:9], batch, *counts.values())))
+    spark.streams.addListener(listener)
+    try:
+        targets = typed_stream.TypedTargets.under(ws.path("typed"))
+        drops = [["A1  00100   ", "A2  00200   ", "SHORT"], ["B1  00100   ", "    00200   ", "", "LONG" * 9]]
+        for k, lines in enumerate(drops):
+            _land(landing, f"{k}.txt", lines, time.time() - 100 + k)
+            raw_ingest.ingest_available(spark, {"TOY": str(landing)}, ws.path("raw"), ws.path("checkpoints"), layouts={"TOY": TOY})
+            typed_stream.run_typed_stream(spark, TOY, ws.path("raw"), targets, ws.path("checkpoints", "typed"))
+        until = time.time() + 20
+        while len(seen) < 2 and time.time() < until:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    assert seen == [("typed_toy", 0, 2, 1, 0), ("typed_toy", 1, 1, 2, 1)]

@@ -6,8 +6,8 @@
   changed (update mode) and appends them as its own partition; readers keep
   per key the latest version, so re-applying a batch is harmless.
 * :func:`start_history_stream`: every landed file is one type-2 history run;
-  the lines of a micro-batch's files are compared with the latest earlier line
-  of their keys, and only the versions that the files open are appended.
+  the state store keeps each key's latest line, and only the versions that the
+  files open are appended.
 * :func:`start_landing_volume_stream`: per-file line counts, final per
   micro-batch because a file never spans two; late files count on their
   landing day and nothing is dropped for lateness.
@@ -15,25 +15,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.columns import required_key_blank, utc_date, version_order
-from ..functions.decode import decode_columns, decode_frame
+from ..functions.columns import required_key_blank, utc_date
+from ..functions.decode import decode_columns, decode_field, decode_frame
 from ..layouts import Layout
-from ..operators.history import opened_versions
-from ..operators.latest import ORDER, decode_latest, latest_lines, merge_by_order
+from ..operators.latest import ORDER, decode_latest, latest_lines
 from .raw_ingest import landed_text_stream
 
 
-def _order_type(layout: Layout, lines: DataFrame) -> T.StructType:
-    keys = list(layout.key)
-    sample = lines.select(*decode_columns(layout, keys), version_order(layout).alias(ORDER))
-    return sample.schema
-
-
 def valid_keyed(lines: DataFrame, layout: Layout) -> DataFrame:
     valid = F.length("value") == F.lit(layout.record_length)
     return lines.filter(valid & ~required_key_blank(layout))
@@ -147,48 +144,71 @@ def _version_schema(layout: Layout) -> T.StructType:
     return T.StructType(list(layout.schema.fields) + [T.StructField(name, kind) for name, kind in more])
 
 
-def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str, root: str, checkpoint: str) -> StreamingQuery:
-    """Type-2 history of landed files: those new in a micro-batch apply in order of (file time, file path).
+def _open_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The versions that a key's new lines open, one run per file in landing order; lines without a key come back as they are.
 
-    Both tables are append-only, one partition per micro-batch:
+    The state is the key's latest line so far, in the order of versions, and its tracked columns.
+    """
+    if not key[0].strip(" "):
+        for frame in frames:
+            yield frame[["value", "landed", "source_file"]].assign(blank=True)
+        return
+    by_file: dict[tuple, tuple] = {}
+    for frame in frames:
+        for landed, file, updated, value, tracked in zip(frame["landed"], frame["source_file"], frame["updated"], frame["value"], frame["tracked"]):
+            line = (int(landed), int(updated), file, value, tracked)
+            by_file[landed, file] = max(by_file.get((landed, file), line), line)
+    latest = state.get if state.exists else None
+    opened = []
+    for (landed, file), line in sorted(by_file.items()):
+        before, latest = latest, line if latest is None else max(latest, line)
+        if before is None or before[4] != latest[4]:
+            opened.append((latest[3], landed, file, False))
+    state.update(latest)
+    yield pd.DataFrame(opened, columns=["value", "landed", "source_file", "blank"])
 
-    * ``latest``: the keys the files touched, with their latest line over all
-      files so far (earlier partitions hold the rest);
-    * ``versions``: the versions the files opened (new keys, and keys whose
-      tracked columns changed), with their ``effective_date``.
 
-    A micro-batch reads only earlier ``latest`` partitions, for the keys it touches,
-    so a retry recomputes and replaces exactly its own partitions.  The end of a
-    version is the start of the key's next one, derived when reading
-    (:func:`history_table`).
+def start_history_stream(spark: SparkSession, layout: Layout, landing_dir: str, root: str, checkpoint: str) -> StreamingQuery:
+    """Type-2 history of landed files: those new in a micro-batch apply in order of (file time, file path).
+
+    Spark's state store holds each key's latest line, so a run reads no earlier output.
+    Each micro-batch appends the versions that its files open (new keys, and keys whose
+    tracked columns changed) as its own partition of ``versions``, which a retry
+    replaces; valid lines without a key go to ``blank_keys``.  The end of a version is the
+    start of the key's next one, derived when reading (:func:`history_table`).  The number
+    of state partitions is fixed when the checkpoint is first used.
     """
-    keys = list(layout.key)
     lines = landed_text_stream(spark, landing_dir)
-    order_schema = _order_type(layout, lines)
-    latest_path, versions_path, quarantine = f"{root}/latest", f"{root}/versions", f"{root}/blank_keys"
+    keys = decode_columns(layout, list(layout.key))
+    has_date = "Last_Update_Date" in layout.column_names
+    updated = F.unix_date(decode_field(layout.field("Last_Update_Date"))) if has_date else F.lit(None).cast("int")
+    dated = lines.filter(F.length("value") == F.lit(layout.record_length)).select(
+        *keys,
+        "value",
+        "source_file",
+        F.unix_micros("file_modification_time").alias("landed"),
+        F.coalesce(updated, F.lit(-(1 << 31))).alias("updated"),
+        F.to_json(F.struct(*decode_columns(layout, list(layout.tracked)))).alias("tracked"),
+    )
+    versions = dated.groupBy(*layout.key).applyInPandasWithState(
+        _open_versions,
+        "value string, landed long, source_file string, blank boolean",
+        "landed long, updated long, source_file string, value string, tracked string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            valid = batch.filter(F.length("value") == F.lit(layout.record_length))
-            blank = required_key_blank(layout)
-            _write_batch(valid.filter(blank), quarantine, batch_id)
-            keyed = valid.filter(~blank)
-            touched = latest_lines(keyed, layout, keys)
-            earlier = _batch_partitions(latest_path, spark, order_schema).filter(F.col("batch_id") < batch_id).drop("batch_id")
-            known = earlier.join(touched.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.max(ORDER).alias(ORDER))
-            opened = opened_versions(keyed, layout, before=known).select(
-                F.col("_src").alias("value"),
-                utc_date("file_modification_time").alias("effective_date"),
-                F.col("file_modification_time").alias("opened_at"),
-                F.col("source_file").alias("opened_by"),
-            )
-            _write_batch(decode_frame(opened, layout, keep=opened.columns[1:]), versions_path, batch_id)
-            _write_batch(merge_by_order(known, touched, keys), latest_path, batch_id)
+            at = F.timestamp_micros("landed")
+            _write_batch(batch.filter("blank").select("value", "source_file", at.alias("file_modification_time")), f"{root}/blank_keys", batch_id)
+            opened = batch.filter("not blank").select("value", utc_date(at).alias("effective_date"), at.alias("opened_at"), F.col("source_file").alias("opened_by"))
+            _write_batch(decode_frame(opened, layout, keep=opened.columns[1:]), f"{root}/versions", batch_id)
         finally:
             batch.unpersist()
 
-    return lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return versions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def history_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:

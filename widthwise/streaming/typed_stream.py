@@ -12,13 +12,14 @@ micro-batch ids restart at 0.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions.columns import required_key_blank
 from ..functions.decode import decode_frame
@@ -116,6 +117,41 @@ def typed_batch_writer(
     return write
 
 
+class LoadCounts(StreamingQueryListener):
+    """Loaded, rejected and quarantined rows of each micro-batch of the typed streams of a session.
+
+    Register it with ``spark.streams.addListener``.  The counts are observed while a
+    micro-batch is loaded, so they cost no scan of their own.
+    """
+
+    METRICS = "typed_load"
+
+    def __init__(self, report: Callable[[str, int, dict[str, int]], None]):
+        self.report = report
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        counts = event.progress.observedMetrics.get(self.METRICS)
+        if counts is not None:
+            self.report(event.progress.name, event.progress.batchId, counts.asDict())
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def counted(raw: DataFrame, layout: Layout) -> DataFrame:
+    """``raw`` with its rows counted by where they will go, for :class:`LoadCounts`."""
+    valid, blank = F.col("record_length") == F.lit(layout.record_length), required_key_blank(layout)
+    return raw.observe(
+        LoadCounts.METRICS,
+        F.count_if(valid & ~blank).alias("loaded_rows"),
+        F.count_if(~valid).alias("rejected_rows"),
+        F.count_if(valid & blank).alias("quarantined_rows"),
+    )
+
+
 def start_typed_stream(
     spark: SparkSession,
     layout: Layout,
@@ -127,8 +163,9 @@ def start_typed_stream(
     """Drain new raw rows of ``layout``'s record type into its typed targets, then stop."""
     declare_typed_tables(spark, layout, targets)
     return (
-        raw_stream(spark, raw_root, layout)
-        .writeStream.foreachBatch(typed_batch_writer(layout, targets, on_rejects_written))
+        counted(raw_stream(spark, raw_root, layout), layout)
+        .writeStream.queryName(f"typed_{layout.table_name}_{uuid.uuid4().hex[:8]}")
+        .foreachBatch(typed_batch_writer(layout, targets, on_rejects_written))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
