@@ -115,6 +115,19 @@ def test_clean_texts_of_other_languages_and_long_ones_are_kept(spark):
     assert "stop words per word" in found[5]
 
 
+def test_clean_texts_of_more_languages_are_kept(spark):
+    texts = [
+        "Hôm qua chúng tôi đã đi dạo trong khu phố cổ và nói chuyện về lịch sử của thành phố này với những người sống ở đó.",
+        "Kemarin kami berjalan di kota tua dan berbicara tentang sejarah kota itu dengan orang yang tinggal di sana sejak lama.",
+        "Jana tulitembea katika mji wa kale na kuzungumza kuhusu historia ya mji huo pamoja na watu wanaoishi hapo kwa miaka mingi.",
+        "昨天我们在古老的城市里散步了很久， 我们谈到了这座城市漫长而有趣的历史， 很多居住在这里的人并不了解这段历史。",
+        "เมื่อวานนี้เราเดินเล่นในเมืองเก่า และพูดคุยกันเกี่ยวกับประวัติศาสตร์อันยาวนาน ซึ่งคนจำนวนมากในประเทศนี้ไม่รู้จัก",
+    ]
+    rows = [(k, "\n".join(f"{t}{n}" for n in range(60))) for k, t in enumerate(texts)]
+    found = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["failed_rules"] for r in found} == {k: [] for k in range(5)}
+
+
 def test_encoding_equals_the_tokenizers_library(odd_docs):
     from tokenizers import Tokenizer
 
@@ -252,6 +265,22 @@ def test_every_small_source_meets_its_own_target(spark):
     assert np.allclose(weighted / weighted.sum(), [wanted[s] for s in weighted.index])
 
 
+def test_the_sample_has_the_wanted_share_and_full_cells_pass_theirs_on():
+    tokens, weights = np.array([1.0, 50.0, 49.0, 10.0]), np.array([90.0, 1.0, 2.0, 0.0])
+    chance = mixing.probabilities(weights, tokens, 0.5)
+    assert chance[0] == 1 and chance[3] == 0 and np.isclose(chance[2], 2 * chance[1]) and np.isclose((chance * tokens).sum(), 55)
+    assert mixing.probabilities(weights, tokens, 1.0).tolist() == [1, 1, 1, 0]
+
+
+def test_topics_are_found_in_rare_languages_too(spark):
+    about = ["river boat water fish sail", "court judge law trial jury"]
+    rows = [(k, " ".join([about[k % 2]] * 9), "en" if k >= 20 else "xx", "s") for k in range(2000)]
+    found = mixing.mixing_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    for _, own in found.groupby("lang"):
+        topics = [set(own[own["doc_id"] % 2 == k]["topic"]) for k in (0, 1)]
+        assert not topics[0] & topics[1]
+
+
 def test_alignment_finds_changed_notices_and_nothing_else():
     scanner = licenses.Scanner(licenses.load_templates(), licenses.LEAST_COVERAGE)
     notice = dict(licenses.load_templates())["MIT"]

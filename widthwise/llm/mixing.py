@@ -2,31 +2,34 @@
 
 Documents fall into cells by source, language and topic.  Raking scales the cells'
 token weights until their sums by source, by language and by topic all match the
-targets; each document is then sampled with its cell's weight as its probability.
+targets; each document is then sampled with a probability in proportion to its cell's
+weight, such that the sample has the wanted share of all tokens at any corpus size.
 Every source, language and topic has its own target, however small it is.  Only cells
 that have documents are kept, so their table grows with the sources, not with the corpus.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import settled, unused_name
 
 TOPICS = 4
-TOPIC_SAMPLE_ROWS = 2000
-LEAST_SHARE = 0.05
+TOPIC_ROUNDS = 5
 TEMPER = 0.8
+KEPT_SHARE = 0.5
 OTHER = "(other)"
 
-_BUCKETS = 512
+_BUCKETS = 128
 _WORD = re.compile(r"[^\W\d_]+")
 _ROUNDS = 200
 _REMEMBERED_WORDS = 500_000
@@ -48,39 +51,55 @@ def word_profiles(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.float32).reshape(-1, _BUCKETS), np.array(counts, np.int64)
 
 
-def _centres(rows: np.ndarray, topics: int) -> np.ndarray:
-    """Spherical k-means centres, that of the largest cluster first."""
-    centres = rows[np.linspace(0, len(rows) - 1, min(topics, len(rows))).astype(int)]
-    for _ in range(20):
-        nearest = np.argmax(rows @ centres.T, axis=1)
-        sums = np.array([rows[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centres[np.argsort(-np.bincount(np.argmax(rows @ centres.T, axis=1), minlength=len(centres)), kind="stable")]
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE_ROWS) -> dict[str, np.ndarray]:
-    """Topic centres for each language among at most ``sample_rows`` rows of ``docs`` (id, text, lang), and for all others.
+def _topic_sums(centres: dict[str, np.ndarray]):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(lang, topic, sums) of the profiles nearest to each centre, their number last."""
+        sums = {lang: np.zeros((len(c), _BUCKETS + 1)) for lang, c in centres.items()}
+        for batch in batches:
+            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+            rows = np.array([np.frombuffer(p.as_buffer(), np.uint8) for p in batch.column("profile")], np.float32).reshape(-1, _BUCKETS)
+            for lang in set(langs.tolist()):
+                own = rows[langs == lang]
+                np.add.at(sums[lang], np.argmax(own @ centres[lang].T, axis=1), np.hstack([own, np.ones((len(own), 1))]))
+        found = [(lang, k, row) for lang, rows in sums.items() for k, row in enumerate(rows.tolist()) if row[-1]]
+        if found:
+            lang, topic, values = zip(*found)
+            yield pa.RecordBatch.from_pydict({"lang": lang, "topic": pa.array(topic, pa.int32()), "sums": pa.array(values, pa.list_(pa.float64()))})
 
-    The rows with the lowest hashes are taken, repeated ones once; only their texts leave the scan.
-    Words hardly overlap between languages, so topics are found inside each one:
-    topic 0 is every language's most common topic, and so on.
+    return add
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = TOPIC_ROUNDS) -> dict[str, np.ndarray]:
+    """Topic centres of each language, fitted on all rows of ``docs`` (id, text, lang) by spherical k-means.
+
+    Every round is one aggregation; only the centres, ``topics`` for each language, reach
+    the driver.  Words hardly overlap between languages, so topics are found inside each
+    one: topic 0 is every language's most common topic, and so on.
     """
 
     @F.pandas_udf("binary")
     def profile(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.tobytes() for x in word_profiles(texts)[0]], dtype=object)
-
-    hashed = docs.withColumn("order", F.xxhash64("id", "text", "lang"))
-    lowest = hashed.select("order").orderBy("order").limit(sample_rows).collect()
-    picked = hashed.filter(F.col("order") <= (lowest[-1][0] if lowest else 0)).dropDuplicates(["order"])
-    rows = sorted(picked.select("order", "lang", profile("text").alias("profile")).collect(), key=lambda r: r["order"])
-    by_lang: dict[str, list[np.ndarray]] = {OTHER: [np.zeros(_BUCKETS, np.float32)] if not rows else []}
-    for r in rows:
-        profiled = np.frombuffer(r["profile"], np.float32)
-        by_lang[OTHER].append(profiled)
-        if r["lang"] is not None:
-            by_lang.setdefault(r["lang"], []).append(profiled)
-    return {lang: _centres(np.array(x), topics) for lang, x in by_lang.items() if lang == OTHER or len(x) >= LEAST_SHARE * len(rows)}
+        return pd.Series([x.tobytes() for x in np.round(255 * word_profiles(texts)[0]).astype(np.uint8)], dtype=object)
+
+    order = F.xxhash64("id", "text")
+    profiles = settled(docs.select(F.coalesce("lang", F.lit(OTHER)).alias("lang"), order.alias("order"), profile("text").alias("profile")))
+    first = profiles.groupBy("lang", F.pmod("order", F.lit(topics)).alias("part")).agg(F.min_by("profile", "order").alias("profile")).orderBy("lang", "part").collect()
+    centres: dict[str, list | np.ndarray] = {OTHER: [np.zeros(_BUCKETS)]}
+    for lang, own in itertools.groupby(first, key=lambda r: r["lang"]):
+        centres[lang] = [np.frombuffer(r["profile"], np.uint8) for r in own]
+    centres = {lang: _unit(np.array(c, np.float64)).astype(np.float32) for lang, c in centres.items()}
+    for _ in range(rounds if first else 0):
+        sums = profiles.select("lang", "profile").mapInArrow(_topic_sums(centres), "lang string, topic int, sums array<double>")
+        total = sums.select("lang", "topic", F.posexplode("sums").alias("at", "value")).groupBy("lang", "topic", "at").agg(F.sum("value").alias("value")).toPandas()
+        for lang, own in total.groupby("lang"):
+            table = own.pivot(index="topic", columns="at", values="value").to_numpy()
+            ranked = table[np.argsort(-table[:, -1], kind="stable")]
+            centres[lang] = _unit(ranked[:, :-1]).astype(np.float32)
+    return centres
 
 
 def tempered(tokens: dict[str, float], power: float = TEMPER) -> dict[str, float]:
@@ -112,6 +131,21 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], places: np.ndarray | Non
     return np.divide(fitted * cells.sum(), cells, out=np.zeros_like(fitted), where=cells > 0).reshape(tokens.shape)
 
 
+def probabilities(weights: np.ndarray, tokens: np.ndarray, share: float) -> np.ndarray:
+    """Chances in proportion to ``weights``, at most 1, that keep ``share`` of all ``tokens``; what the bound takes goes to the others."""
+    chance = np.zeros(len(weights))
+    free = weights > 0
+    while free.any():
+        left = share * tokens.sum() - tokens[chance >= 1].sum()
+        chance[free] = weights[free] * max(left, 0) / max((tokens * weights)[free].sum(), 1e-300)
+        full = free & (chance >= 1)
+        if not full.any():
+            break
+        chance[full] = 1.0
+        free &= ~full
+    return chance
+
+
 def mixed(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -120,6 +154,7 @@ def mixed(
     lang_col: str = "lang",
     targets: dict[str, dict[str, float]] | None = None,
     seed: int = 42,
+    kept_share: float = KEPT_SHARE,
     keep: list[str] | None = None,
 ) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the mixing decision, and that column's name.
@@ -128,9 +163,9 @@ def mixed(
     language are); these narrow rows are stored, and each text is read once.
 
     The struct has ``topic``, ``n_tokens`` (words), ``weight`` (its cell's raked
-    weight), ``probability`` and ``selected``.  Probabilities are the weights over the
-    largest one, so the sample is the largest that meets the targets without
-    repeating a document.  ``targets`` may give shares for ``source``, ``lang`` and
+    weight), ``probability`` and ``selected``.  The sample has about ``kept_share`` of all
+    words.  Cells that would need their documents more than once give all they have, and
+    the others make up for it.  ``targets`` may give shares for ``source``, ``lang`` and
     ``topic``; without them the corpus's own shares are tempered.  NULL sources and
     languages count as other ones.  Rows with equal id and text are decided alike.
     """
@@ -140,7 +175,7 @@ def mixed(
     def described(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         profiles, counts = word_profiles(texts)
         topic = np.zeros(len(texts), dtype=int)
-        own = langs.where(langs.isin(list(centres)), OTHER).to_numpy(dtype=object)
+        own = langs.fillna(OTHER).to_numpy(dtype=object)
         for lang in set(own):
             topic[own == lang] = np.argmax(profiles[own == lang] @ centres[lang].T, axis=1)
         return pd.DataFrame({"topic": topic.astype(str), "n_tokens": counts})
@@ -177,8 +212,8 @@ def mixed(
         places.append(place)
         aims.append(np.array([share.get(v, 0.0) for v in values]))
     weights = rake(tokens, aims, np.array(places))
-    top = max(weights.max(initial=0), 1e-300)
-    listed = [(*cell, float(w), float(w / top)) for cell, w in zip(cells[list(dims)].itertuples(index=False, name=None), weights)]
+    chances = probabilities(weights, tokens, kept_share)
+    listed = [(*cell, float(w), float(p)) for cell, w, p in zip(cells[list(dims)].itertuples(index=False, name=None), weights, chances)]
     plan = docs.sparkSession.createDataFrame(listed, "source string, lang string, topic string, weight double, probability double").select(
         F.struct("source", "lang", "topic").alias(cell), F.struct("weight", "probability").alias(planned)
     )

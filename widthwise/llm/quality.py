@@ -46,6 +46,13 @@ STOP_WORDS = (
     # Indo-Aryan
     "के का की में है और से को पर यह ने नहीं کے کا کی میں ہے اور سے کو پر یہ نے نہیں এবং এই না করে থেকে এক ও তার জন্য "
     "आणि आहे या हे व तर नाही होते અને છે આ એ માટે કે તે ਦੇ ਦਾ ਦੀ ਵਿੱਚ ਹੈ ਅਤੇ ਨੂੰ ਤੋਂ ਨੇ र छ को मा यो पनि हो සහ මේ ඒ ද වූ "
+    # Baltic, Albanian, Basque
+    "ir kad yra su buvo iš tai ne į apie un ar ka bija no par uz dhe në të e që është për nga ka eta da ez bat du izan dira "
+    # Vietnamese, Indonesian, Malay, Filipino
+    "và của là có không được một những trong cho các với này đã để người dan yang di ini itu untuk dengan pada tidak dari ke akan adalah ada oleh "
+    "ang ng sa mga na ay ito siya hindi para "
+    # Swahili, Hausa, Somali, Yoruba, Zulu
+    "na ya wa kwa ni katika la za kuwa hii cha yake pia da ta ba shi wannan an cikin oo iyo ka ku waa uu ay soo ti ní àwọn tí fún náà ukuthi futhi uma kodwa "
     # Celtic, Greek
     "agus an na ar tá is bhí sé le yn y yr ac ei ar wedi mae bha tha agus ann eo ha ar ul an "
     "και το η ο να του της την με για από είναι που σε τα τον στην στο δεν οι των"
@@ -60,6 +67,14 @@ def _has_stop_words(text: Column) -> Column:
     return 2 * F.regexp_count(text, F.lit(f"[{_SCRIPTS}&&\\p{{L}}]")) >= F.regexp_count(text, F.lit(r"\p{L}"))
 
 
+_NO_SPACES = "".join(rf"\p{{Is{s}}}" for s in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
+
+
+def _has_spaces(text: Column) -> Column:
+    """Whether at most half of a text's letters belong to scripts that put no spaces between words."""
+    return 2 * F.regexp_count(text, F.lit(f"[{_NO_SPACES}&&\\p{{L}}]")) <= F.regexp_count(text, F.lit(r"\p{L}"))
+
+
 @dataclass(frozen=True)
 class Rule:
     """A measure and the closed range that a text must keep to, if the rule ``applies`` to it."""
@@ -77,7 +92,7 @@ def _share(part: str, whole: str) -> Callable[[Column], Column]:
 
 RULES = (
     Rule("words", lambda m: m["n_words"], low=50),
-    Rule("mean word length", _share("word_chars", "n_words"), 3, 12),
+    Rule("mean word length", _share("word_chars", "n_words"), 3, 12, applies=_has_spaces),
     Rule("symbols per word", _share("n_symbols", "n_words"), high=0.1),
     Rule("stop words per word", _share("n_stop_words", "n_words"), low=0.06, applies=_has_stop_words),
     Rule("words with a letter", _share("n_letter_words", "n_words"), low=0.8),
