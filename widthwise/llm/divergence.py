@@ -26,7 +26,7 @@ SMOOTHING = 5
 
 _NO_TERM = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _PLAIN = bytes.maketrans(_NO_TERM, b" " * len(_NO_TERM))
-_HELD_TERMS = 3_000_000
+_HELD_TERMS = 5_000_000
 _MATRIX_CELLS = 1_000_000
 
 
@@ -36,24 +36,32 @@ def _count_terms(digest_bits: int):
     def rows(numbers: dict[bytes, int], held: dict[tuple, list]) -> Iterator[pa.RecordBatch]:
         terms = np.array([*numbers, None], dtype=object)[:-1]
         digests = np.fromiter((xxhash.xxh64_intdigest(t) & mask for t in numbers), np.uint64, len(numbers)).view(np.int64)
+        told: dict[str, np.ndarray] = {}
         for (lang, source), per_doc in held.items():
             every = np.concatenate([np.zeros(0, np.int64), *(d[0] for d in per_doc)])
             once = np.concatenate([np.zeros(0, np.int64), *(d[1] for d in per_doc)])
             found, n = np.unique(every, return_counts=True)
             docs = np.unique(once, return_counts=True)[1]
+            before = told.setdefault(lang, np.zeros(len(numbers), bool))
+            first = ~before[found]
+            before[found] = True
             yield pa.RecordBatch.from_pydict(
                 {
                     "lang": pa.array([lang] * (len(found) + 1), pa.string()),
                     "source": pa.array([source] * (len(found) + 1), pa.string()),
                     "digest": pa.array([None, *digests[found].tolist()], pa.int64()),
                     "term": pa.array([None, *terms[found].tolist()], pa.binary()).cast(pa.string()),
+                    "first": pa.array([False, *first.tolist()], pa.bool_()),
                     "n": pa.array([0, *n.tolist()], pa.int64()),
                     "docs": pa.array([0, *docs.tolist()], pa.int64()),
                 }
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per language and source: each term's digest, text, occurrences and documents, and one row without a term."""
+        """Per language and source: each term's digest, text, occurrences and documents, and one row without a term.
+
+        ``first`` marks one row of each language and term, enough to read the texts from.
+        """
         numbers: dict[bytes, int] = {}
         held: dict[tuple, list] = {}
         size = 0
@@ -88,7 +96,7 @@ def _kept_terms(counted: DataFrame, least_docs: int) -> tuple[DataFrame, DataFra
 
     texts = counted.filter("digest is not null").filter(may_stay("digest"))
     named = settled(
-        texts.groupBy("lang", "digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")).join(likely, ["lang", "digest"])
+        texts.filter("first").groupBy("lang", "digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")).join(likely, ["lang", "digest"])
     )
     shared = named.filter("least <> greatest").select("lang", "digest")
     single = named.filter("least = greatest").select("lang", "digest", F.lit(0).alias("part"), F.col("least").alias("term"))
@@ -161,7 +169,7 @@ def source_divergence(
     """
     blank = lambda c: F.coalesce(F.col(c), F.lit(""))
     texts = docs.select(blank(lang_col).alias("lang"), blank(source_col).alias("source"), blank(text_col).alias("text"))
-    counted = stored(texts.mapInArrow(_count_terms(digest_bits), "lang string, source string, digest long, term string, n long, docs long"))
+    counted = stored(texts.mapInArrow(_count_terms(digest_bits), "lang string, source string, digest long, term string, first boolean, n long, docs long"))
     counts, names = _kept_terms(counted, least_docs)
     counts, names = settled(counts), settled(names)
 
