@@ -34,9 +34,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # The same for Python's faster ``re``, right for texts without the characters below.
 _PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?[^\s\w]+|\s+(?!\S)|\s+"""
 
-_BLOCK_CHARS = 4_000_000
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_PAIRS = 2_000_000
+_BLOCK_CHARS = 500_000
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_PAIRS = 1_000_000
 
 
 def _byte_of_character() -> dict[str, int]:
