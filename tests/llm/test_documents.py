@@ -289,7 +289,7 @@ def test_alignment_finds_changed_notices_and_nothing_else():
     (hit,) = scanner.scan(text)
     assert hit[0] == "MIT" and hit[1] > 0.8 and text[hit[2] : hit[3]].startswith("Permission is hereby")
     assert not list(scanner.scan("The license of the software was under discussion; permission is what people wanted. " * 20))
-    assert licenses.patience(list("abcde"), list("xbcye")) == 3
+    assert licenses.patience(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
 
 
 def test_shards_are_even_and_slots_have_no_gaps(spark):
@@ -308,3 +308,12 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
 def test_tokens_digest_is_that_of_the_packed_ids(odd_docs):
     row = bpe.tokenize_documents(odd_docs).filter("doc_id = 5").first()
     assert hashlib.sha256(row["token_ids"]).digest() and row["n_tokens"] * 4 == len(row["token_ids"])
+
+
+def test_copies_of_a_text_train_the_language_model_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "LanguageModel", lambda rows, langs: seen.append(len(rows)))
+    copies = spark.range(3000).selectExpr("'the same text again' AS text", "'en' AS lang")
+    others = spark.range(40).selectExpr("concat('text number ', id) AS text", "'en' AS lang")
+    language.fit_languages(copies.union(others), training_rows=1000)
+    assert seen == [41]

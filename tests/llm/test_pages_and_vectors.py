@@ -95,3 +95,12 @@ def test_unusable_vectors_stay_alone(spark):
     got = sorted((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in vectors.near_duplicate_vectors(frame).collect())
     assert got == [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), *((k, 0, k, True) for k in range(3, 11)), (11, 3, 1, False)]
     assert vectors.near_duplicate_vectors(frame.filter("vec_id = 0")).collect() == []
+
+
+def test_packages_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.range(60).selectExpr("id AS page_id", "'http://a' AS url", "repeat(string(id), 50) AS html").repartition(5)
+    packages = warc.write_packages(pages, str(tmp_path))
+    assert packages.count() > 1
+    records = warc.read_packages(packages, str(tmp_path))
+    assert records.rdd.getNumPartitions() == packages.count()
+    assert records.count() == 60

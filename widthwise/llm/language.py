@@ -125,23 +125,24 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", training_rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """A model from about ``training_rows`` rows in all, spread evenly over the languages; None if no row has a letter and a language.
+    """A model from about ``training_rows`` distinct texts in all, spread evenly over the languages; None if no row has a letter and a language.
 
-    Which rows take part depends on a hash of their text alone.
+    Which texts take part depends on a hash of them alone, and copies of a text count once.
     """
 
     @F.pandas_udf("binary")
     def profile(texts: pd.Series) -> pd.Series:
         return pd.Series([letter_profile(t).tobytes() if has_letter(t) else None for t in texts], dtype=object)
 
-    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark")).filter("lang is not null and text is not null")
+    sizes = {r["lang"]: max(1, r["texts"]) for r in known.groupBy("lang").agg(F.approx_count_distinct("mark", 0.02).alias("texts")).collect()}
     if not sizes:
         return None
     each = max(2, training_rows // len(sizes))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    rows = known.filter(draw < share[F.col("lang")]).select("lang", profile("text").alias("profile")).filter("profile is not null").collect()
+    draw = F.shiftrightunsigned("mark", 11) / F.lit(float(1 << 53))
+    drawn = known.filter(draw < share[F.col("lang")]).dropDuplicates(["lang", "mark"])
+    rows = drawn.select("lang", profile("text").alias("profile")).filter("profile is not null").collect()
     if not rows:
         return None
     return LanguageModel(np.array([np.frombuffer(r["profile"], np.float32) for r in rows]), [r["lang"] for r in rows])

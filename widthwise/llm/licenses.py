@@ -1,10 +1,14 @@
 """License notices in documents, found by patience alignment with templates.
 
-A document is aligned with a template around words that occur once in both: the
-longest run of them in the same order holds the two texts together, and the gaps
-between are aligned in the same way.  The share of the template's words that find a
-partner is its coverage.  Only stretches that hold enough of a template's rarer words
-to reach the wanted coverage are aligned, so most documents cost one set comparison.
+A stretch of a document is aligned with a template around words that occur once in
+both: the longest run of them in the same order holds the two texts together, and the
+gaps between are aligned in the same way.  The share of the template's words that find
+a partner is its coverage.
+
+Related licenses differ in a few words, such as a version number or "Lesser".  Those
+stand in braces in the template and must all find their partner, side by side if they
+are so in the template.  Where notices overlap, the one with most words found is reported.  Only the surroundings of a
+template's rarest word in braces are aligned, so most documents cost one set comparison.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,32 +25,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_COVERAGE = 0.8
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-_COMMON = frozenset("a an and any as at be by for from in is it no not of on or that the this to under with".split())
+MENTION = "-"
+_WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+_VERSION = re.compile(r"^v(?=\d)|(?<=\d)(?:\.0)+$")
 
 
 def load_templates(path: str | None = None) -> list[tuple[str, str]]:
-    """(license, notice) pairs from a file of ``[license]`` lines with the notice under each; a license may have several."""
+    """(license, notice) pairs from a file of ``[license]`` lines with the notice under each; a license may have several.
+
+    Words in braces decide: without them the notice is another license's.  A ``*`` in
+    the name and the notice stands for each of the versions that follow the name.  The
+    name ``-`` marks a passage that mentions licenses without granting one.
+    """
     text = Path(path or Path(__file__).with_name("license_notices.txt")).read_text("utf-8")
     parts = re.split(r"^\[(.+)\]$", text, flags=re.M)[1:]
-    return [(name, notice.strip()) for name, notice in zip(parts[::2], parts[1::2])]
+    found = []
+    for title, notice in zip(parts[::2], parts[1::2]):
+        name, *versions = title.split()
+        found += [(name.replace("*", v), notice.strip().replace("*", v)) for v in versions or [""]]
+    return found
+
+
+def _plain(word: str) -> str:
+    """The word in lower case, versions without their ``v`` and closing zeros: v2.0 is 2."""
+    return _VERSION.sub("", word.lower()) if word[-1:].isdigit() else word.lower()
 
 
-def patience(a: list[str], b: list[str]) -> int:
-    """How many words of ``b`` find a partner in ``a``, both in order."""
-    matched, todo = 0, [(0, len(a), 0, len(b))]
+def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places (in ``a``, in ``b``) of the words of ``b`` that find a partner in ``a``, both in order."""
+    matched, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         a0, a1, b0, b1 = todo.pop()
         while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            a0, b0, matched = a0 + 1, b0 + 1, matched + 1
+            matched.append((a0, b0))
+            a0, b0 = a0 + 1, b0 + 1
         while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1, matched = a1 - 1, b1 - 1, matched + 1
+            a1, b1 = a1 - 1, b1 - 1
+            matched.append((a1, b1))
         anchors = _anchors(a, b, a0, a1, b0, b1)
         if anchors:
-            matched += len(anchors)
+            matched += anchors
             edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
             todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if i + 1 < k and j + 1 < m]
-    return matched
+    return sorted(matched)
 
 
 def _anchors(a: list[str], b: list[str], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
@@ -74,44 +96,80 @@ def _anchors(a: list[str], b: list[str], a0: int, a1: int, b0: int, b1: int) ->
     return run[::-1]
 
 
+class Template:
+    """A notice as plain words, with the places of those that decide."""
+
+    def __init__(self, name: str, notice: str, least_coverage: float):
+        self.name = name
+        marked = [(m[2], bool(m[1])) for m in re.finditer(rf"(\{{?)({_WORD.pattern})", notice)]
+        self.words = [_plain(w) for w, _ in marked]
+        self.decisive = [k for k, (_, braced) in enumerate(marked) if braced]
+        if not self.decisive:
+            raise ValueError(f"the notice of {name!r} has no word in braces")
+        self.joined = [k for k in self.decisive if k + 1 in self.decisive]
+        self.required = frozenset(self.words[k] for k in self.decisive)
+        self.kinds = frozenset(self.words)
+        self.missing = math.floor(len(self.words) * (1 - least_coverage) + 1e-9)
+
+    def align(self, words: list[str], low: int, high: int) -> list[int] | None:
+        """Places of the template's words between ``low`` and ``high``, or None if too few or not those that decide are there."""
+        low, high = max(0, low), min(len(words), high)
+        window = words[low:high]
+        if len(self.kinds.difference(window)) > self.missing:
+            return None
+        pairs = patience(window, self.words)
+        partner = {j: i for i, j in pairs}
+        if len(pairs) + self.missing < len(self.words) or not partner.keys() >= set(self.decisive):
+            return None
+        if any(partner[k + 1] != partner[k] + 1 for k in self.joined):
+            return None
+        return [low + i for i, _ in pairs]
+
+
 class Scanner:
-    """Finds notices in single texts; every template needs a fifth or more of rarer words."""
+    """Finds notices in single texts.
+
+    Besides the given notices, each license is known by its ``SPDX-License-Identifier``.
+    """
 
     def __init__(self, templates: list[tuple[str, str]], least_coverage: float):
-        self.least = least_coverage
-        self.templates = []
-        for name, text in templates:
-            words = _WORD.findall(text.lower())
-            rare = set(words) - _COMMON
-            needed = sum(w in rare for w in words) - math.floor((1 - least_coverage) * len(words))
-            if needed < 1:
-                raise ValueError(f"the notice {name!r} has too few words that are not common ones")
-            self.templates.append((name, words, rare, needed))
-        self.rare = frozenset().union(*(t[2] for t in self.templates))
-
-    def scan(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """(license, coverage, start, end) of every notice, with offsets in characters."""
-        if self.rare.isdisjoint(_WORD.findall(text.lower())):
-            return
+        tags = [(name, "{SPDX} {License} {Identifier} " + _WORD.sub(r"{\g<0>}", name)) for name in dict.fromkeys(n for n, _ in templates) if name != MENTION]
+        self.templates = [Template(name, notice, least_coverage) for name, notice in [*templates, *tags]]
+
+    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
+        """(license, coverage, start, end) of every notice in order, with offsets in characters; none overlap."""
+        present = set(map(_plain, set(_WORD.findall(text.lower()))))
+        likely = [t for t in self.templates if t.required <= present]
+        if not likely:
+            return []
         found = list(_WORD.finditer(text))
-        words = [m.group().lower() for m in found]
-        known = [k for k, w in enumerate(words) if w in self.rare]
-        for name, wanted, rare, needed in self.templates:
-            hits = [k for k in known if words[k] in rare]
-            reach, first = math.ceil(1.5 * len(wanted)) + 2, 0
-            while first + needed <= len(hits):
-                if hits[first + needed - 1] - hits[first] >= reach:
-                    first += 1
-                    continue
-                margin = len(wanted) - needed
-                low, high = max(0, hits[first] - margin), min(len(words), hits[first] + reach)
-                covered = patience(words[low:high], wanted) / len(wanted)
-                if covered < self.least:
-                    first += 1
-                    continue
-                last = max(k for k in hits if k < min(high, hits[first] + len(wanted) + margin))
-                yield name, covered, found[hits[first]].start(), found[last].end()
-                first = bisect_left(hits, last + 1)
+        words = [_plain(m.group()) for m in found]
+        places: dict[str, list[int]] = defaultdict(list)
+        for k, word in enumerate(words):
+            places[word].append(k)
+        hits = []
+        for template in likely:
+            hits += [(len(at), len(at) / len(template.words), at[0], at[-1], template.name) for at in self._places(template, words, places)]
+        kept: list[tuple[int, int, str, float]] = []
+        for _, covered, first, last, name in sorted(hits, key=lambda h: (-h[0], -h[1], h[2:])):
+            k = bisect_left(kept, (first,))
+            if (k == 0 or kept[k - 1][1] < first) and (k == len(kept) or kept[k][0] > last):
+                kept.insert(k, (first, last, name, covered))
+        return [(name, covered, found[first].start(), found[last].end()) for first, last, name, covered in kept if name != MENTION]
+
+    @staticmethod
+    def _places(template: Template, words: list[str], places: dict[str, list[int]]) -> Iterator[list[int]]:
+        """Every place where the template is found: as it stands first, then with up to half as many words between."""
+        size, done = len(template.words), -1
+        at = min(template.decisive, key=lambda k: len(places[template.words[k]]))
+        for k in places.get(template.words[at], ()):
+            if k <= done:
+                continue
+            start, slack = k - at, size // 2 + 1
+            aligned = template.align(words, start, start + size) or template.align(words, start - slack, start + size + slack)
+            if aligned:
+                done = aligned[-1]
+                yield aligned
 
 
 def scan_licenses(

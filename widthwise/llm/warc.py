@@ -34,6 +34,7 @@ from .frames import numbered, settled, stored, unused_name
 WARC_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.jsonl"
 PACKAGE_BYTES = 64 << 20
+READING_TASKS = 20_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 
@@ -233,7 +234,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     Digests and sizes of responses are computed from what was read; a revisit has
     those of the record that it refers to, and no payload.
     """
-    return packages.select("path").repartition("path").mapInArrow(
+    # A stated number of partitions is kept; adaptive execution would merge the short list of paths into one task.
+    tasks = max(1, min(packages.count(), READING_TASKS))
+    return packages.select("path").repartition(tasks).mapInArrow(
         _index_reader(folder),
         "page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary",
     )
