@@ -239,7 +239,8 @@ def privacy_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s["kind"]), s["start"], s["end"])), ",")
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     more = F.transform("words", lambda w: F.struct(w["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), w["end"].alias("end")))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     report = marks.select(F.col("row").alias(row), *counts, listed(base).alias("base_spans"), listed(F.array_sort(F.concat(base, more))).alias("spans"))
     return rows.select(row, F.col(id_col)).join(report, row).drop(row)
 
