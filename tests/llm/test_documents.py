@@ -3,15 +3,15 @@
 import hashlib
 import os
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 
 from widthwise.llm import bpe, language, licenses, mixing, privacy, quality, shards, simhash
 
+from plain import slow_fingerprint, slow_groups, slow_spans
+
 WHOLE = {
     "near duplicates": simhash.simhash_groups,
     "quality": quality.quality_report,
@@ -40,34 +40,15 @@ def test_stages_keep_all_columns(stage, odd_docs, no_docs):
     assert stage(no_docs).collect() == []
 
 
-def _slow_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
-    shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
-    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def _groups(prints, distance):
-    root = list(range(len(prints)))
-    changed = True
-    while changed:
-        changed = False
-        for i, a in enumerate(prints):
-            for j, b in enumerate(prints):
-                if (a ^ b).bit_count() <= distance and root[i] > root[j]:
-                    root[i], changed = root[j], True
-    return root
-
-
 def test_fingerprints_and_groups_match_brute_force(spark):
     rng = random.Random(5)
     base = [" ".join(rng.choices("ab Ba c É d e".split(), k=rng.choice([0, 1, 2, 9, 60]))) for _ in range(60)]
     texts = base + [t + " end" for t in base] + base[:9]
     rows = [(k, t) for k, t in enumerate(texts)]
     got = {r["doc_id"]: r for r in simhash.simhash_groups(spark.createDataFrame(rows, "doc_id long, text string"), max_distance=6).collect()}
-    prints = [_slow_fingerprint(t) for t in texts]
+    prints = [slow_fingerprint(t) for t in texts]
     assert [got[k]["fingerprint"] for k in range(len(texts))] == [f"{p:016x}" for p in prints]
-    assert [got[k]["component_id"] for k in range(len(texts))] == _groups(prints, 6)
+    assert [got[k]["component_id"] for k in range(len(texts))] == slow_groups(prints, 6)
 
 
 def test_links_match_brute_force_at_two_bits_with_the_top_one(spark):
@@ -143,34 +124,11 @@ def test_encoding_equals_the_tokenizers_library(odd_docs):
     assert all(r["decoded"] == (r["text"] or "") for r in bpe.tokenize_documents(odd_docs.withColumnRenamed("doc_id", "n"), id_col="n").join(odd_docs.withColumnRenamed("doc_id", "n"), "n").collect())
 
 
-def _slow_spans(text):
-    patterns = {
-        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-        "card": r"[0-9]([\x20-]?[0-9])+",
-        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    }
-    found = []
-    for k, (kind, pattern) in enumerate(patterns.items()):
-        for m in re.finditer(pattern, text):
-            digits = re.sub("[^0-9]", "", m.group())
-            luhn = sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(digits))) % 10 == 0
-            good = {
-                "email": lambda: True,
-                "ip": lambda: all(int(p) <= 255 for p in m.group().split(".")),
-                "card": lambda: 12 <= len(digits) <= 19 and luhn,
-                "phone": lambda: 9 <= len(digits) <= 15,
-            }
-            if good[kind]():
-                found.append((m.start(), k, m.end()))
-    return sorted(found)
-
-
 def test_personal_data_matches_the_plain_patterns():
     rng = random.Random(4)
     for _ in range(4000):
         text = "".join(rng.choices("a.b@@c-1 2+3(4)5.6.7_%é", k=70))
-        assert privacy.personal_spans(text) == _slow_spans(text)
+        assert privacy.personal_spans(text) == slow_spans(text)
 
 
 def test_a_word_that_only_stands_by_one_address_goes_with_it(spark, tmp_path):
@@ -194,6 +152,14 @@ def test_a_disclosing_name_goes_from_texts_without_the_address(spark):
     assert all(clean[k] == t for k, t in rows[20:])
 
 
+def test_ordinary_words_beside_a_common_address_stay(spark):
+    # Made-up contact line for the test, in a third of all texts.
+    texts = [f"we went to town {k}" + (" write to desk@example.org" if k % 3 == 0 else "") for k in range(120)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(got[k] == t for k, t in enumerate(texts) if k % 3)
+    assert all("to town" in got[k] and "desk@" not in got[k] for k in range(0, 120, 3))
+
+
 def test_a_name_beside_a_single_address_goes_everywhere(spark):
     # All names, addresses and texts are made up for this test.
     filler = "the of and to in is that for it with house water"

@@ -9,7 +9,9 @@ every found value and the words around it.  What a word leaves unknown about a v
 
 bits, where ``word`` counts the documents with the word and ``both`` those where it stands
 next to the value; one more document is assumed to have the word.  This does not depend
-on the size of the corpus.  Words that leave little more than a bit and a half are generalised, those that
+on the size of the corpus.  A value that stands in more than a sixth of all documents, such as
+the contact address of a large site, is hardly news: the share above that is added in bits, so
+that ordinary words beside it stay.  Words that leave little more than a bit and a half are generalised, those that
 leave less than half a bit are removed, wherever they occur.
 """
 
@@ -35,6 +37,8 @@ TERM = "term"
 CONTEXT_WORDS = 6
 GENERALISE_BITS = 1.6
 REMOVE_BITS = 0.5
+COMMON_SHARE = 1 / 6
+SPARE_DOCUMENTS = 10
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -154,13 +158,25 @@ def _sketch(words: DataFrame) -> bytes:
     return out.tobytes()
 
 
+def _common_values(found: DataFrame) -> DataFrame:
+    """(kind, value, excess) of values in more than COMMON_SHARE of the documents, with how many times that share they have.
+
+    SPARE_DOCUMENTS more are assumed to be without the value, so that small tables have no common ones by chance.
+    """
+    usual = COMMON_SHARE * (found.count() + SPARE_DOCUMENTS)
+    values = F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"))))
+    return found.select(F.inline(values)).groupBy("kind", "value").agg((F.count(F.lit(1)) / usual).alias("excess")).filter("excess > 1")
+
+
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(word, bits) for words that reveal a value they stand next to, with the least that they leave unknown of any.
 
     ``docs`` has the column ``text``; ``found`` is what :func:`find_personal_data` returns for it.
     """
     near = settled(_near(found).distinct())
-    most = near.groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).groupBy("word").agg(F.max("both").alias("both"))
+    common = settled(_common_values(found))
+    both = near.groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("both")).join(common, ["kind", "value"], "left")
+    most = both.groupBy("word").agg(F.max(F.col("both") / F.coalesce("excess", F.lit(1.0))).alias("both"))
     around = near.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("around"))
     left = lambda word_docs: -F.log2(F.col("both") / (F.col(word_docs) + 1))
     # Words next to many values are too common to reveal one; only the others are counted in all texts.
