@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +38,22 @@ def encode_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.select(F.concat(*[encode_field(f) for f in layout.fields]).alias("value"))
 
 
-def export_extracts(spark: SparkSession, lines_dir: str | CuratedTables, root: str) -> DataFrame:
-    """Write a folder of CRLF-ended lines per record type under ``root``; returns the lines as written."""
-    written = None
-    for lay in DOMAINS.values():
+def export_extracts(spark: SparkSession, lines_dir: str | CuratedTables, root: str, parallel_types: int = 9) -> DataFrame:
+    """Write a folder of CRLF-ended lines per record type under ``root``; returns the lines as written.
+
+    Record types are independent, so their jobs are submitted together.
+    """
+
+    def export(lay: Layout) -> DataFrame:
         rows = curated(spark, lines_dir, lay.domain)
         if lay.rule == SCD2:
             rows = rows.filter("is_current")
         folder = f"{root.rstrip('/')}/{lay.table_name}"
         encode_lines(rows, lay).write.option("lineSep", "\r\n").text(folder)
-        lines = spark.read.option("lineSep", "\r\n").text(folder).select(F.lit(lay.domain).alias("domain"), "value")
-        written = lines if written is None else written.unionByName(lines)
-    return written
+        return spark.read.option("lineSep", "\r\n").text(folder).select(F.lit(lay.domain).alias("domain"), "value")
+
+    with ThreadPoolExecutor(max_workers=parallel_types) as pool:
+        return reduce(DataFrame.unionByName, pool.map(export, DOMAINS.values()))
 
 
 def export_curated_extracts(spark: SparkSession, lines_dir: str | CuratedTables) -> DataFrame:
