@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from widthwise.functions.decode import decode_date, decode_decimal, decode_integer, decode_text, decode_identifier
+from widthwise.domains import DOMAINS
+from widthwise.functions.decode import decode_date, decode_decimal, decode_frame, decode_identifier, decode_integer, decode_text
 from widthwise.layouts import Layout, parse_spec
 from widthwise.operators.framing import fixed_width_scan
 
@@ -162,3 +163,9 @@ def test_tables_widen_for_new_columns_and_refuse_changed_types(spark):
     # rows arrive aligned by name, whatever their column order
     write_table(spark.createDataFrame([("z", "d", 4)], "extra string, k string, n int"), table, path, mode="append")
     assert ("d", 4, "z") in {tuple(r) for r in spark.table(table).collect()}
+
+
+def test_a_line_is_walked_once_for_several_fields(spark):
+    lay = DOMAINS["MEDICAL_CLAIMS"]
+    plan = decode_frame(spark.range(1).select(F.col("id").cast("string").alias("value")), lay)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("substring(value#") < len(lay.columns) / 3
