@@ -109,6 +109,18 @@ def test_clean_texts_of_more_languages_are_kept(spark):
     assert {r["doc_id"]: r["failed_rules"] for r in found} == {k: [] for k in range(5)}
 
 
+def test_words_encoded_side_by_side_equal_plain_merging():
+    encoder = bpe.WordEncoder(open(bpe.default_vocabulary(), "rb").read())
+    draw = random.Random(5)
+    words = {"".join(draw.choices(" aeinorst\u00e9\u4e2d\U0001f600", k=draw.randint(1, 11))) for _ in range(3000)}
+    short = [w for w in sorted(words) if len(w.encode()) <= 40]
+    encoder._learn_short(short, [w.encode() for w in short])
+    for word in short:
+        ids = np.frombuffer(encoder.words[word], "<u4").tolist()
+        assert ids == encoder.merged(word.encode())
+        assert encoder.decode(encoder.words[word]) == word
+
+
 def test_encoding_equals_the_tokenizers_library(odd_docs):
     from tokenizers import Tokenizer
 
