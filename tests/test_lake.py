@@ -98,3 +98,13 @@ def test_a_file_is_read_by_the_layout_of_its_date(spark, tmp_path):
 @pytest.mark.parametrize("query,sql", [(lake.withdraw_landed_drop, lake.WITHDRAW_LANDED_DROP_SQL), (repair.late_file_history_repair, repair.LATE_FILE_HISTORY_REPAIR_SQL)])
 def test_results_equal_the_reference_sql(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck_connection(odd_dir), sql)
+
+
+def test_clean_files_cost_no_write_of_rejects(spark):
+    own = lake.Lake(Workspace(spark), BILLS)
+    names = ["X_20240101_S000.TXT", "X_20240102_S000.TXT"]
+    landed = [lines_of(spark, [("20240101", 1, ["a  P1n1"])]), lines_of(spark, [("20240102", 2, ["b  P1n1", "   P1n1", "far too long"])])]
+    loaded = [own.load(lines, [name]) for lines, name in zip(landed, names)]
+    assert loaded == [lake.LoadedRows(1, 0, 0, 1), lake.LoadedRows(3, 1, 1, 1)]
+    for table in (own.rejects, own.quarantine):
+        assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {table.table}").collect()] == [f"landed_file={names[1]}"]
